@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from holdshort.operators.slicing import SAMPLE_ROWS_PER_RANGE, Sample
+from holdshort.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 # A key gets one more salt for every so many of its rows in the sample.
@@ -70,6 +71,13 @@ class Lookup:
         return df
 
 
+def rows_sharing_key(df: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The rows of `df` whose keys occur in `others`: a semi join that copes with busy keys."""
+    present = others.select(*keys, F.lit(True).alias("_present")).distinct()
+    lookup = Lookup(materialize(present, "keys"), keys)
+    return lookup.join(df, row_id).where("_present").select(*df.columns)
+
+
 def _bytes(field: StructField) -> Column:
     if isinstance(field.dataType, StringType):
         return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))

@@ -5,13 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.operators.lookups import Lookup
+from holdshort.operators.lookups import rows_sharing_key
 from holdshort.plans.cleaning.rules import ROUTE
 from holdshort.plans.features import context
 from holdshort.plans.maintenance import corrections, feature_store
 from holdshort.plans.maintenance.corrections import CHANGE_ORDER
 from holdshort.plans.maintenance.feature_store import RECORD_COLUMNS
-from holdshort.sources.folders import materialize
+from holdshort.sources.folders import materialize, scratch_scope
 from holdshort.sources.keyed_table import KeyedTable
 from holdshort.sources.outputs import OutputFolder
 from holdshort.sources.schemas import CHANGE_FIELDS, FLIGHT_FIELDS
@@ -41,6 +41,7 @@ class RouteHistory:
         if not self.table.exists():
             self.table.upsert(corrections.as_uncorrected(feature_store.build_rows(raw, FEATURES)))
 
+    @scratch_scope()
     def refresh(self, log: DataFrame) -> None:
         """Apply a log of corrections.
 
@@ -53,11 +54,9 @@ class RouteHistory:
         new = materialize(feature_store.typed_records(changes, CHANGE_ORDER), "corrected-flights")
 
         old = stored.join(new, "row_id", "left_semi")
-        routes = old.unionByName(new, allowMissingColumns=True).where("usable")
-        routes = routes.select(*ROUTE, F.lit(True).alias("_touched")).distinct()
-        touched = Lookup(materialize(routes, "touched-routes"), ROUTE)
-        neighbours = touched.join(stored.where("usable"), "row_id").where("_touched")
-        neighbours = neighbours.drop("_touched").join(new, "row_id", "left_anti")
+        touched = old.unionByName(new, allowMissingColumns=True).where("usable")
+        on_touched_routes = rows_sharing_key(stored.where("usable"), touched, ROUTE, "row_id")
+        neighbours = on_touched_routes.join(new, "row_id", "left_anti")
 
         rows = neighbours.unionByName(new.where("usable"), allowMissingColumns=True)
         revised = feature_store.revised_rows(rows, FEATURES)

@@ -9,7 +9,7 @@ from holdshort.plans.cleaning.rules import CODES
 from holdshort.plans.features import context
 from holdshort.plans.maintenance import feature_store
 from holdshort.plans.maintenance.feature_store import RECORD_COLUMNS
-from holdshort.sources.folders import materialize
+from holdshort.sources.folders import materialize, scratch_scope
 from holdshort.sources.keyed_table import KeyedTable
 from holdshort.sources.outputs import OutputFolder
 
@@ -39,6 +39,7 @@ class TrafficHistory:
         if not self.table.exists():
             self.table.upsert(feature_store.build_rows(raw, FEATURES))
 
+    @scratch_scope()
     def append(self, reports: DataFrame) -> None:
         """Add the reported flights that are not stored yet, and revise the rows that follow them.
 

@@ -3,11 +3,16 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
@@ -34,16 +39,27 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once, for several readers, in a way that survives the loss of executors.
 
     It is written to a new folder as Parquet, so readers can still prune columns and files. That
-    folder is removed when the application ends.
+    folder is removed at the end of the enclosing `scratch_scope`, or else of the application.
     """
     spark = df.sparkSession
     folder = new_folder(spark, purpose)
     df.write.parquet(folder)
     filesystem, path = _resolve(spark, folder)
-    filesystem.deleteOnExit(path)
+    if scope := _scope.get():
+        scope.callback(filesystem.delete, path, True)
+    else:
+        filesystem.deleteOnExit(path)
     return spark.read.schema(df.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the tables that `materialize` makes inside the block as soon as the block ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
     """The names of the subfolders that hold a file called `marker`."""
     filesystem, pattern = _resolve(spark, posixpath.join(folder, "*", marker))
