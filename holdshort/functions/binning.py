@@ -6,6 +6,7 @@ Spark's own `width_bucket` and `Bucketizer` close bins on the left.
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from decimal import Decimal
 from fractions import Fraction
 from itertools import count, pairwise
 
@@ -21,7 +22,7 @@ def fixed_bins(value: Column, edges: Sequence[float], labels: Sequence) -> Colum
     return label
 
 
-def cuts_below(value: Column, cuts: Sequence[float]) -> Column:
+def cuts_below(value: Column, cuts: Sequence[float | Decimal]) -> Column:
     """How many of the cuts lie strictly below the value."""
     return sum(((value > cut).cast("int") for cut in cuts), F.when(value.isNotNull(), 0))
 
@@ -67,12 +68,13 @@ class EqualWidthBins:
 
     def number(self, value: Column) -> Column:
         """The value's bin, from 1. Values outside the range go to the nearest bin."""
-        comparable = math.floor if isinstance(self.low, int) else float
-        return cuts_below(value, [comparable(edge) for edge in self.edges[1:-1]]) + 1
+        whole = isinstance(self.low, int)
+        cuts = [Decimal(math.floor(edge)) if whole else float(edge) for edge in self.edges[1:-1]]
+        return cuts_below(value, cuts) + 1
 
     def label(self, value: Column) -> Column:
         """The text of the value's bin."""
-        return F.element_at(F.lit(self.labels), self.number(value))
+        return F.get(F.lit(self.labels), self.number(value) - 1)
 
 
 def _plain_decimal(number: Fraction, places: int) -> str:

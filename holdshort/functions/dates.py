@@ -23,7 +23,7 @@ def is_weekend(day: Column) -> Column:
 
 def season(day: Column) -> Column:
     """The name of the date's quarter."""
-    return F.element_at(F.lit(SEASONS), F.quarter(day))
+    return F.get(F.lit(SEASONS), F.quarter(day) - 1)
 
 
 def within_hours(hour: Column, first: int, last: int) -> Column:

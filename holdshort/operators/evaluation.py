@@ -130,7 +130,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     first threshold that its score no longer exceeds; the rest are running sums of 101 rows.
     """
     steps = _class_counts(scored, [*by, grid_step(F.col("score"), 100).alias("step")])
-    by_step = F.map_from_entries(F.collect_list(F.struct("step", F.struct("negatives", "positives"))))
+    entry = F.struct("step", F.struct("negatives", "positives"))
     rising = Window.partitionBy(*by).orderBy("threshold_pct")
     higher = rising.rowsBetween(1, Window.unboundedFollowing)
 
@@ -141,7 +141,7 @@ def threshold_sweep(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     best_first = Window.partitionBy(*by).orderBy(F.desc("f1"), "threshold_pct")
     return (
         steps.groupBy(*by)
-        .agg(by_step.alias("by_step"))
+        .agg(F.map_from_entries(F.collect_list(entry)).alias("by_step"))
         .withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
         .select(
             *by,

@@ -71,7 +71,9 @@ class Lookup:
         return df
 
 
-def rows_sharing_key(df: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+def rows_sharing_key(
+    df: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str
+) -> DataFrame:
     """The rows of `df` whose keys occur in `others`: a semi join that copes with busy keys."""
     present = others.select(*keys, F.lit(True).alias("_present")).distinct()
     lookup = Lookup(materialize(present, "keys"), keys)

@@ -125,7 +125,7 @@ def _neighbours(count: Column, percent: Column) -> tuple[Column, Column, Column]
 
 
 def _interpolate(value_at: Callable[[Column], Column], count: Column, percent: Column) -> Column:
-    """An aggregate over rows of which `value_at` is non-null only where a row holds the position."""
+    """The quantile as an aggregate. `value_at` is null except on the row that holds a position."""
     lower, upper, fraction = _neighbours(count, percent)
     below, above = F.max(value_at(lower)), F.max(value_at(upper))
     return F.when(below == above, below).otherwise(below + (above - below) * F.max(fraction))

@@ -18,6 +18,9 @@ def stack_columns(
     Each row has `keep`, the column's name and its value as `dtype`. A mapping gives each column
     the name of its key instead.
     """
+    if not columns:
+        nothing = [F.lit(None).cast(kind) for kind in ("string", dtype)]
+        return df.select(*keep, *nothing).toDF(*keep, *names).limit(0)
     labelled = columns.items() if isinstance(columns, Mapping) else zip(columns, columns)
     pairs = ", ".join(f"'{label}', CAST(`{column}` AS {dtype})" for label, column in labelled)
     return df.select(*keep, F.expr(f"stack({len(columns)}, {pairs})").alias(*names))

@@ -35,14 +35,16 @@ class Slice:
     """One slice's rows. It sorts them, and encodes each key column, once for all series."""
 
     def __init__(self, table: pa.Table, order: list[str]):
-        self.table = table
-        self.timeline = pc.sort_indices(
-            table.select(order).combine_chunks(),
-            [(name, "ascending") for name in order],
-            null_placement="at_start",
-        ).to_numpy()
+        self.table, self.order = table, order
         self._codes: dict[str, np.ndarray] = {}
 
+    @cached_property
+    def timeline(self) -> np.ndarray:
+        """The row numbers in time order."""
+        ascending = [(name, "ascending") for name in self.order]
+        columns = self.table.select(self.order).combine_chunks()
+        return pc.sort_indices(columns, ascending, null_placement="at_start").to_numpy()
+
     def codes(self, name: str) -> np.ndarray:
         """Each row's rank among the column's distinct values, or -1 for null."""
         if name not in self._codes:
@@ -154,13 +156,14 @@ class Runs:
 class Carry:
     """What the other slices know about the runs numbered `shared`, one table row for each."""
 
-    def __init__(self, runs: Runs, shared: np.ndarray, table: pa.Table):
-        self.runs, self.shared, self.table = runs, shared, table
+    def __init__(self, runs: Runs, table: pa.Table | None = None, shared: np.ndarray | None = None):
+        self.runs, self.table, self.shared = runs, table, shared
 
     def per_run(self, field: str, otherwise: np.ndarray | float) -> np.ndarray:
         """A field of the carry, with `otherwise` for runs that no other slice speaks of."""
         numbers = np.full(len(self.runs.starts), np.nan)
-        numbers[self.shared] = self.table[field].to_numpy()
+        if self.table is not None:
+            numbers[self.shared] = self.table[field].to_numpy()
         return np.where(np.isnan(numbers), otherwise, numbers)
 
     def per_row(self, field: str, otherwise: np.ndarray | float) -> np.ndarray:
@@ -168,6 +171,9 @@ class Carry:
 
     @cached_property
     def _tails(self) -> np.ndarray:
+        """Per run, the values before it, newest first, padded with at least one NaN."""
+        if self.table is None:
+            return np.full((len(self.runs.starts), 1), np.nan)
         tails = self.table["_tail"].combine_chunks()
         lengths = pc.list_value_length(tails).fill_null(0).to_numpy()
         owner, age = np.nonzero(np.arange(lengths.max(initial=0)) < lengths[:, None])

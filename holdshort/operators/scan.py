@@ -9,12 +9,15 @@ Here the work is a parallel prefix scan over slices of even size:
    know about the others. This is the carry.
 4. Each slice meets its carry in a cogroup and finishes its own rows. Steps 2 and 4 read the same
    shuffle files.
+
+Steps 2 and 3 are left out when no key is divided between slices.
 """
 
 import math
 import sys
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -71,17 +74,23 @@ def add_statistics(
     slicer = Slicer.fit(sample, _unique([lead, *order]))
     slices = slicer.cut(df.select(*_unique([*keep, lead, *order, *inputs])), tie_breakers=inputs)
     values = [one.value for one in series if one.value]
-    task = _SliceTask(_unique([*order, *values]), lead, lead_keys, series, dict(statistics))
-    carry = slicer.distribute(_carry(slices, task))
+    by_lead = [one for one in series if lead_keys <= set(one.keys)]
+    task = _SliceTask(
+        order=_unique([*order, *values]),
+        lead=lead,
+        statistics=dict(statistics),
+        spanning=[one for one in series if one not in by_lead],
+        at_edges=[] if slicer.keeps_together(lead) else by_lead,
+    )
 
     added = StructType.fromDDL(", ".join(f"`{n}` {s.dtype}" for n, s in statistics.items()))
     schema = StructType([*df.select(*keep).schema.toNullable(), *added])
-    arrow_schema = to_arrow_schema(schema)
-    return (
-        slices.groupBy(RANGE, SLICE)
-        .cogroup(carry.groupBy(RANGE, SLICE))
-        .applyInArrow(lambda rows, carried: task.finish(rows, carried, arrow_schema), schema)
-    )
+    finish = partial(task.finish, to_arrow_schema(schema))
+    grouped = slices.groupBy(RANGE, SLICE)
+    if not task.carried:
+        return grouped.applyInArrow(lambda rows: finish(rows, None), schema)
+    carry = slicer.distribute(_carry(slices, task)).groupBy(RANGE, SLICE)
+    return grouped.cogroup(carry).applyInArrow(lambda rows, carry: finish(rows, carry), schema)
 
 
 def _summaries(slices: DataFrame, task: "_SliceTask") -> DataFrame:
@@ -97,10 +106,10 @@ def _member_counts(slices: DataFrame, task: "_SliceTask", series: Series) -> Dat
     """Distinct members per key, by an aggregate, so that no task gathers a key's members."""
     by_member = Series((*series.keys, series.member))
     return (
-        _summaries(slices, replace(task, series=[by_member]))
+        _summaries(slices, task.only(series, by_member))
         .groupBy(*series.keys)
         .agg(F.count_distinct(series.member).alias("_members"))
-        .withColumn("_series", F.lit(task.series.index(series)))
+        .withColumn("_series", F.lit(task.carried.index(series)))
     )
 
 
@@ -118,12 +127,12 @@ def _carry(slices: DataFrame, task: "_SliceTask") -> DataFrame:
         "_low": F.min("_low").over(whole),
         "_high": F.max("_high").over(whole),
     }
-    if depth := max(map(task.depth, task.series)):
+    if depth := max(map(task.depth, task.carried)):
         tails = F.collect_list("_tail").over(in_time.rowsBetween(-depth, -1))
         state["_tail"] = F.slice(F.flatten(F.reverse(tails)), 1, depth)
 
     summaries = _summaries(slices, task)
-    for series in task.series:
+    for series in task.carried:
         if series.member:
             members = _member_counts(slices, task, series)
             summaries = summaries.unionByName(members, allowMissingColumns=True)
@@ -133,7 +142,7 @@ def _carry(slices: DataFrame, task: "_SliceTask") -> DataFrame:
     )
 
     fields = list(state)
-    if decays := [series.decay for series in task.series if series.decay]:
+    if decays := [series.decay for series in task.carried if series.decay]:
         first = F.first("_first", ignorenulls=True).over(whole)
         carry = _with_level(summaries.withColumns(state | {"_first": first}), same_key, max(decays))
         fields.append("_level")
@@ -176,38 +185,41 @@ def _with_level(carry: DataFrame, same_key: WindowSpec, slowest_decay: float) ->
 class _SliceTask:
     """Steps 2 and 4 for a single slice.
 
-    Slices are cut along `lead` first, which follows from the columns `lead_keys`. If a series has
-    those among its keys, only the runs at a slice's two edges can go on in another slice, and
-    only they are summarized.
+    Any run of a `spanning` series may go on in another slice. Slices are cut along `lead` first,
+    so if a series' keys determine the lead, that holds only for its runs `at_edges` of the slice,
+    or for none. Only runs that may go on are summarized.
     """
 
     order: list[str]
     lead: str
-    lead_keys: set[str]
-    series: list[Series]
     statistics: dict[str, Statistic]
+    spanning: list[Series]
+    at_edges: list[Series]
+
+    @property
+    def carried(self) -> list[Series]:
+        return [*self.spanning, *self.at_edges]
 
     @property
     def keys(self) -> list[str]:
-        return _unique(name for series in self.series for name in series.keys)
+        return _unique(name for series in self.carried for name in series.keys)
 
     def depth(self, series: Series) -> int:
         return max((s.depth for s in self.statistics.values() if s.series == series), default=0)
 
-    def _edges_only(self, series: Series) -> bool:
-        return self.lead_keys <= set(series.keys)
+    def only(self, series: Series, finer: Series) -> "_SliceTask":
+        """A task that summarizes `finer` over the rows for which this one summarizes `series`."""
+        if series in self.spanning:
+            return replace(self, spanning=[finer], at_edges=[])
+        return replace(self, spanning=[], at_edges=[finer])
 
     def summarize(self, rows: pa.Table, schema: pa.Schema) -> pa.Table:
         edges = pa.array(pc.min_max(rows[self.lead]).values(), rows[self.lead].type)
-        pieces = {
-            edges_only: Slice(
-                rows.filter(pc.is_in(rows[self.lead], edges)) if edges_only else rows, self.order
-            )
-            for edges_only in set(map(self._edges_only, self.series))
-        }
+        edge = Slice(rows.filter(pc.is_in(rows[self.lead], edges)), self.order)
+        whole = Slice(rows, self.order)
         summaries = []
-        for number, series in enumerate(self.series):
-            runs = Runs(pieces[self._edges_only(series)], series)
+        for number, series in enumerate(self.carried):
+            runs = Runs(whole if series in self.spanning else edge, series)
             run_count = len(runs.starts)
             heads = runs.piece.table.select([RANGE, SLICE, *series.keys])
             heads = heads.take(runs.rows[runs.starts])
@@ -228,16 +240,18 @@ class _SliceTask:
             summaries.append(_to_table(columns, run_count, schema))
         return pa.concat_tables(summaries)
 
-    def finish(self, rows: pa.Table, carried: pa.Table, schema: pa.Schema) -> pa.Table:
+    def finish(self, schema: pa.Schema, rows: pa.Table, carried: pa.Table | None) -> pa.Table:
         piece = Slice(rows, self.order)
         columns = dict(zip(rows.column_names, rows.columns, strict=True))
-        for number, series in enumerate(self.series):
+        for series in dict.fromkeys(statistic.series for statistic in self.statistics.values()):
             runs = Runs(piece, series)
-            everywhere = np.arange(len(runs.starts))
-            shared = runs.at_edges(self.lead) if self._edges_only(series) else everywhere
-            # Runs are numbered in key order, so the numbers of step 2 still line up.
-            own = carried.filter(pc.equal(carried["_series"], number))
-            carry = Carry(runs, shared, own.take(np.argsort(own["_run"].to_numpy())))
+            carry = Carry(runs)
+            if series in self.carried:
+                # Runs are numbered in key order, so the numbers of step 2 still line up.
+                own = carried.filter(pc.equal(carried["_series"], self.carried.index(series)))
+                own = own.take(np.argsort(own["_run"].to_numpy()))
+                spans = series in self.spanning
+                carry = Carry(runs, own, np.arange(len(own)) if spans else runs.at_edges(self.lead))
             for name, statistic in self.statistics.items():
                 if statistic.series == series:
                     columns[name] = np.full(len(rows), np.nan)
@@ -246,7 +260,7 @@ class _SliceTask:
 
 
 def _to_table(columns: Mapping[str, object], length: int, schema: pa.Schema) -> pa.Table:
-    """Lay out columns as `schema` asks. NaN in computed columns, and absent columns, become null."""
+    """Lay out columns as `schema` asks. Absent columns, and NaN in computed ones, are null."""
     arrays = []
     for field in schema:
         column = columns.get(field.name, pa.nulls(length))

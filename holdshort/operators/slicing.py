@@ -50,7 +50,7 @@ class Sample:
         return cls(df.sample(wanted / max(table_rows, wanted), seed=0), table_rows, ranges)
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Sample":
-        """The sample of the table after a row-by-row `step`, which only the sampled rows pay for."""
+        """The sample of the table after a row-by-row `step`, run on the sampled rows only."""
         return Sample(step(self.rows), self.table_rows, self.ranges)
 
 
@@ -68,34 +68,42 @@ class Slicer:
 
     @classmethod
     def fit(cls, sample: Sample, order: Sequence[str]) -> "Slicer":
-        """Take evenly spaced rows of the sorted sample, as JSON, for the cut points."""
-        cuts = []
+        """Take evenly spaced rows of the sorted sample, as JSON, for the cut points.
+
+        If the first order column alone gives even pieces, the others are left out of `order`.
+        """
+        cuts, first_column_repeats = [], False
         if sample.ranges > 1:
-            points = sample.rows.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
-            stride = F.size("points") / sample.ranges
-            picked = F.transform(
-                F.sequence(F.lit(1), F.lit(sample.ranges - 1)),
-                lambda number: F.to_json(
-                    F.get("points", (number * stride).cast("int")), _FULL_PRECISION
-                ),
+            point = f"get(points, int(({{}}) * size(points) / {sample.ranges}D))".format
+            first = f"{point('n')}.`{order[0]}` <=> {point('n - 0.5')}.`{order[0]}`"
+            numbers = f"sequence(1L, {sample.ranges - 1})"
+            picked = F.expr(f"array_compact(transform({numbers}, n -> {point('n')}))")
+            cuts, first_column_repeats = (
+                sample.rows.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
+                .select(
+                    F.transform(picked, lambda cut: F.to_json(cut, _FULL_PRECISION)),
+                    F.expr(f"exists({numbers}, n -> {first})"),
+                )
+                .collect()[0]
             )
-            cuts = points.select(F.array_compact(picked)).collect()[0][0]
         distinct = tuple(dict.fromkeys(cuts))
-        return cls(tuple(order), distinct, sample.table_rows <= (len(distinct) + 1) * SLICE_ROWS)
+        fits = sample.table_rows <= (len(distinct) + 1) * SLICE_ROWS
+        return cls(tuple(order[:1] if fits and not first_column_repeats else order), distinct, fits)
+
+    def keeps_together(self, column: str) -> bool:
+        """Whether rows with the same value of `column` are sure to share a slice."""
+        return self.range_fits_in_slice and self.order == (column,)
 
     def label_ranges(self, df: DataFrame) -> DataFrame:
         """Add `RANGE`, the number of cut points at or before the row, by binary search."""
-        df = df.withColumns({"_point": F.struct(*self.order), RANGE: F.lit(0)})
-        cuts = F.from_json(
-            F.lit(f"[{','.join(self.cuts)}]"),
-            ArrayType(df.schema["_point"].dataType),
-            _FULL_PRECISION,
-        )
+        fields = df.select(*self.order).schema.toNullable()
+        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(fields), _FULL_PRECISION)
+        point = F.struct(*self.order).cast(fields)
+        df = df.withColumns({"_point": point, "_cuts": cuts, RANGE: F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            further = F.col(RANGE) + 2**bit
-            reached = F.get(cuts, further - 1) <= F.col("_point")
-            df = df.withColumn(RANGE, F.when(reached, further).otherwise(F.col(RANGE)))
-        return df.drop("_point")
+            reached = f"get(_cuts, {RANGE} + {2**bit - 1}) <= _point"
+            df = df.withColumn(RANGE, F.expr(f"if({reached}, {RANGE} + {2**bit}, {RANGE})"))
+        return df.drop("_point", "_cuts")
 
     def distribute(self, df: DataFrame) -> DataFrame:
         """Give each `RANGE` its own partition. Two such tables meet without another shuffle."""

@@ -51,11 +51,13 @@ def prior_mean(value: str, by: Sequence[str]) -> Statistic:
 
 def lagged(value: str, by: Sequence[str], places: int = 1) -> Statistic:
     """The value of the row exactly `places` earlier."""
+    _require_positive(places)
     return Statistic(Series(tuple(by), value), "double", lambda _, carry: carry.lag(places), places)
 
 
 def rolling_mean(value: str, by: Sequence[str], places: int) -> Statistic:
     """The mean of the values in the previous `places` rows, or in as many as exist."""
+    _require_positive(places)
 
     def compute(_: Runs, carry: Carry) -> np.ndarray:
         return _mean(map(carry.lag, range(1, places + 1)))
@@ -65,6 +67,7 @@ def rolling_mean(value: str, by: Sequence[str], places: int) -> Statistic:
 
 def trend(value: str, by: Sequence[str], places: int) -> Statistic:
     """The mean of the last `places` steps between neighbouring earlier rows."""
+    _require_positive(places)
 
     def compute(_: Runs, carry: Carry) -> np.ndarray:
         lags = map(carry.lag, range(1, places + 2))
@@ -114,6 +117,11 @@ def group_distinct(member: str, by: Sequence[str]) -> Statistic:
     return Statistic(Series(tuple(by), member=member), "bigint", compute)
 
 
+def _require_positive(places: int) -> None:
+    if places < 1:
+        raise ValueError(f"places must be at least 1, not {places}")
+
+
 def _extreme(value: str, by: Sequence[str], field: str, pick: np.ufunc) -> Statistic:
     def compute(runs: Runs, carry: Carry) -> np.ndarray:
         return carry.per_row(field, runs.per_run(pick, runs.values))

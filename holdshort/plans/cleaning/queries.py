@@ -27,7 +27,7 @@ def clean_flights(spark: SparkSession, data_dir: str, output: str | None = None)
 def clean_flights_legacy(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Clean flights with the old reading of clock times (130 is 13:00), to reproduce old results."""
+    """Clean flights with the old clock reading (130 is 13:00), to reproduce old results."""
     flights = Flights.read(spark, data_dir, Rules(legacy_times=True))
     folder = output_folder(spark, output, "clean_flights_legacy")
     return folder.publish_table("clean_flights", flights.clean())

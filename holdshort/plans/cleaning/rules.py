@@ -1,7 +1,11 @@
-"""How a raw flight record is read and when it is usable. These rules also work on streams."""
+"""How a raw flight record is read and when it is usable. These rules also work on streams.
 
+Expressions are immutable and slow to build from Python, so the larger ones are built only once.
+"""
+
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +36,7 @@ CLEAN_COLUMNS = {
 }
 
 
+@cache
 def flight_date() -> Column:
     """The raw month and day as a date in `BASE_YEAR`, or null."""
     month, day = (parsing.prefixed_int(F.col(name)) for name in ("month_of_year", "day_of_month"))
@@ -59,17 +64,18 @@ class Rules:
     legacy_times: bool = False
     labelled: bool = True
 
+    @cache
     def departure(self) -> Column:
         """The raw departure time as valid HHMM, or null."""
         read = parsing.greedy_hhmm if self.legacy_times else parsing.valid_hhmm
         return read(F.col("dep_time"))
 
-    def typed_columns(self) -> dict[str, Column]:
-        """The typed reading of everything but the date."""
+    @cache
+    def typed_columns(self) -> Mapping[str, Column]:
+        """The typed reading of the time and the label."""
         label = F.col("dep_delayed_15min") if self.labelled else F.lit(None)
         return {
             "dep_time": parsing.clock_time(self.departure()),
-            **{name: F.col(name) for name in (*CODES, "distance")},
             "target": parsing.binary_label(label),
             "hour_of_day": parsing.clock_hour(self.departure()),
         }
@@ -85,6 +91,7 @@ class Rules:
             **({"missing_label": F.col("dep_delayed_15min")} if self.labelled else {}),
         }
 
+    @cache
     def is_complete(self) -> Column:
         """Whether a raw record has everything that is `required`."""
         return reduce(lambda a, b: a & b, (field.isNotNull() for field in self.required().values()))
@@ -95,7 +102,8 @@ class Rules:
         # with a generated column.
         day = F.explode(F.array(flight_date())).alias("flight_date")
         typed = (column.alias(name) for name, column in self.typed_columns().items())
-        return raw.select("row_id", day, *typed).where(F.col("flight_date").isNotNull())
+        rows = raw.select("row_id", day, *CODES, "distance", *typed)
+        return rows.where("flight_date IS NOT NULL")
 
     def usable(self, raw: DataFrame) -> DataFrame:
         """The `dated` rows that are also complete."""

@@ -54,8 +54,8 @@ def stratified_folds(spark: SparkSession, data_dir: str, folds: int = 2) -> Data
     def training(rows: DataFrame) -> DataFrame:
         return flights.with_dates(rows).where(DateSplit(flights).is_training())
 
-    sample = flights.sample.transform(training)
-    folded = splits.stratified_folds(training(flights.usable), "target", FLIGHT_ORDER, folds, sample)
+    rows, sample = training(flights.usable), flights.sample.transform(training)
+    folded = splits.stratified_folds(rows, "target", FLIGHT_ORDER, folds, sample)
     return folded.select("row_id", "target", "fold")
 
 

@@ -1,7 +1,8 @@
 WITH observations AS (
     SELECT feature, feature_value, NULL AS number, target
     FROM category_values
-    WHERE feature IN ('unique_carrier', 'origin', 'dest', 'season', 'distance_bins', 'carrier_month')
+    WHERE feature IN ('unique_carrier', 'origin', 'dest', 'season', 'distance_bins',
+                      'carrier_month')
     UNION ALL
     SELECT feature, number::VARCHAR, number, target
     FROM clean_flights

@@ -87,7 +87,7 @@ def single_feature_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_rate_baselines(
     spark: SparkSession, data_dir: str, features: Sequence[str] = BASELINE_FEATURES
 ) -> DataFrame:
-    """Judge plain past delay rates as predictions for the validation flights: the bar for models."""
+    """Judge past delay rates as predictions for the validation flights: the bar for models."""
     _, validation = _sides(Flights.read(spark, data_dir), features)
     metrics = _judge_as_scores(validation, features).drop("positives", "negatives", "log_loss")
     return metrics.na.fill(0, ["tn", "fp", "fn", "tp", "f1"])

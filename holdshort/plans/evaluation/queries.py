@@ -33,7 +33,7 @@ def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each model's errors over the thresholds 0% to 100%, and mark the one with the best F1."""
+    """Trace each model's errors over the thresholds 0% to 100%, and mark the best by F1."""
     return evaluation.threshold_sweep(_scores(spark, data_dir), ["model_id"]).drop("hard_label_auc")
 
 

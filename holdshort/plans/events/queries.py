@@ -1,4 +1,4 @@
-"""Jobs over the `events` table, which has many keys, real-valued measures, gaps and repeated rows."""
+"""Jobs over the `events` table: many keys, real-valued measures, gaps and repeated rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,6 +64,6 @@ def event_peer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events, with `copy`: a repeatable number by which even identical rows can be spread out."""
+    """The events, with `copy`: a repeatable number that lets identical rows be spread out."""
     place_in_file = F.xxhash64("_metadata.file_path", "_metadata.row_index")
     return read_table(spark, data_dir, "events").withColumn("copy", place_in_file)

@@ -121,10 +121,12 @@ def add_context(
     if weight:
         statistics |= {n: ADDITIVE[n].weighted(weight) for n in statistics if n in ADDITIVE}
 
-    flags = daypart_flags()
-    sample = sample and sample.transform(lambda rows: rows.withColumns(flags))
-    carried = list(dict.fromkeys([*keep, _HOUR]))
-    scanned = add_statistics(flights.withColumns(flags), FLIGHT_ORDER, statistics, carried, sample)
+    if not DAYPART_HISTORY.keys().isdisjoint(statistics):
+        flights = flights.withColumns(daypart_flags())
+        sample = sample and sample.transform(lambda rows: rows.withColumns(daypart_flags()))
+    compares_hours = _HOUR not in keep and {"first_hour", "last_hour"} & statistics.keys()
+    passed_on = [*keep, _HOUR] if compares_hours else keep
+    scanned = add_statistics(flights, FLIGHT_ORDER, statistics, passed_on, sample)
     return scanned.select(*keep, *features)
 
 

@@ -16,6 +16,7 @@ from holdshort.operators.profiling import fill_numeric
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import ROUTE, Rules
 from holdshort.plans.features import catalog, context, rowwise, sizes
+from holdshort.plans.features.rowwise import ENTITIES
 from holdshort.plans.features.schedule import schedule_features
 from holdshort.plans.features.sizes import SizeBasis
 from holdshort.plans.features.table import feature_table
@@ -53,7 +54,7 @@ def time_and_distance_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def carrier_distance_bins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cut the table's range of distances into five equal bins, and cross the bin with the carrier."""
+    """Cut the range of distances into five equal bins, and cross the bin with the carrier."""
     flights = Flights.read(spark, data_dir)
     bins = EqualWidthBins(*flights.distance_range)
     columns = {"bin_number": bins.number(F.col("distance")), **rowwise.carrier_distance(bins)}
@@ -106,7 +107,7 @@ def entity_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = sizes.count_by_entity(Flights.read(spark, data_dir).usable)
     counts = materialize(counts, "entity-sizes")
     for name, cuts in sizes.size_cuts(counts, SizeBasis.TOTAL).items():
-        of_kind = (F.when(F.col("entity_kind") == kind, cuts.get(kind)) for kind in rowwise.ENTITIES)
+        of_kind = (F.when(F.col("entity_kind") == kind, cuts.get(kind)) for kind in ENTITIES)
         counts = counts.withColumn(name, F.coalesce(*of_kind).cast("double"))
     return counts
 
@@ -183,7 +184,9 @@ def route_calendar_day_averages(spark: SparkSession, data_dir: str) -> DataFrame
         rates[f"delay_rate_{length}_days"] = F.sum("delayed").over(period) / flown
 
     dated = flights.with_dates(flights.usable)
-    daily = dated.groupBy(*keys).agg(F.count("*").alias("flights"), F.sum("target").alias("delayed"))
+    daily = dated.groupBy(*keys).agg(
+        F.count("*").alias("flights"), F.sum("target").alias("delayed")
+    )
     periods = daily.withColumns(counts | rates).drop("flights", "delayed")
     lookup = Lookup(materialize(periods, "route-days"), keys)
     return lookup.join(dated, "row_id").select("row_id", *counts, *rates)

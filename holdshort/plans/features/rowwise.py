@@ -1,4 +1,4 @@
-"""Features that follow from a flight's own fields. Each function maps column names to expressions."""
+"""Features that follow from a flight's own fields. Each function gives columns by name."""
 
 import math
 

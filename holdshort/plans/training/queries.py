@@ -82,7 +82,7 @@ def grid_search(
 ) -> DataFrame:
     """Tune learning rate and depth by two-fold cross-validation, and return each candidate's areas.
 
-    Publishes the `candidates`, the `best_parameters` with the tuning time, and the refitted `model`.
+    Publishes `candidates`, `best_parameters` with the tuning time, and the refitted `model`.
     """
     search = _sets(spark, data_dir).tune(settings)
     with output_folder(spark, output, "grid_search").publish() as version:

@@ -5,10 +5,10 @@ from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdshort.session import apply_defaults
 from holdshort.sources.schemas import TABLES, Columns, ddl
 
 
@@ -29,11 +29,13 @@ def conform(df: DataFrame, columns: Columns, source: str = "input") -> DataFrame
     ]
     if faults:
         raise SchemaMismatch(f"{source}: {'; '.join(faults)}")
-    return df.select(*(F.col(name).cast(dtype) for name, dtype in columns.items()))
+    zoned = {name for name, dtype in df.dtypes if dtype != columns.get(name)}
+    return df.select(*(df[name].cast(columns[name]) if name in zoned else name for name in columns))
 
 
 def read_source(spark: SparkSession, source: str, columns: Columns) -> DataFrame:
     """Read a Parquet path, or a catalog table if `source` does not look like a path."""
+    apply_defaults(spark)
     is_path = "/" in source or source.endswith(".parquet")
     df = spark.read.parquet(source) if is_path else spark.read.table(source)
     return conform(df, columns, source)

@@ -151,8 +151,8 @@ def stream_score_flights(
     shelf.stock(Flights.read(spark, data_dir), settings)
     table = KeyedTable(folder / "scores", SCORE_COLUMNS, ["row_id"])
     flights = feed.reported_flights(spark, data_dir)
-    scores = StreamRunner(folder, interval).maintain(table, flights, lambda new, _: shelf.score(new))
-    return scores.drop("model_version")
+    runner = StreamRunner(folder, interval)
+    return runner.maintain(table, flights, lambda new, _: shelf.score(new)).drop("model_version")
 
 
 def stream_periodic_retraining(

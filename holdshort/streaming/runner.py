@@ -1,20 +1,16 @@
 """Run streams into stored tables so that a restart neither loses nor repeats anything."""
 
 import posixpath
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from holdshort.sources.folders import scratch_scope
 from holdshort.sources.keyed_table import KeyedTable
 from holdshort.sources.outputs import OutputFolder
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -76,30 +72,12 @@ class StreamRunner:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         running = []
         try:
-            with _state_on_disk(self.folder.spark):
-                for name, writer in writers.items():
-                    checkpoint = posixpath.join(self.folder.path, "checkpoints", name)
-                    writer = writer.option("checkpointLocation", checkpoint)
-                    running.append(writer.trigger(**trigger).start())
+            for name, writer in writers.items():
+                checkpoint = posixpath.join(self.folder.path, "checkpoints", name)
+                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
             # Taking turns lets a failure of any one stream surface while the others still run.
             while not all([query.awaitTermination(1) for query in running]):
                 continue
         finally:
             for query in running:
                 query.stop()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Have streams started in the block keep their state in RocksDB, unless the user chose a store.
-
-    State that never expires would outgrow the default store, which lives on the heap.
-    """
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _STATE_ON_DISK)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE_SETTING)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from holdshort.operators import slicing
+from tests.odd_tables import write_odd_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +14,8 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        # Tables this small are finished before the JVM's optimizing compiler could pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -35,6 +38,11 @@ def medium_data() -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def odd_data(tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
 @pytest.fixture
 def tiny_slices(monkeypatch):
     """Cut even a few hundred rows the way a huge table is cut: full ranges of many slices."""

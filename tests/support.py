@@ -1,15 +1,18 @@
 """Helpers to build small tables and to compare results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame
 
 from holdshort.definitions import definition
+from holdshort.sources import folders, outputs
 from holdshort.sources.schemas import TABLES
 
 ARROW_TYPES = {
@@ -62,6 +65,26 @@ def run_definition(name: str, data_dir: str) -> pa.Table:
         return database.sql(definition(name)).to_arrow_table()
 
 
+@contextmanager
+def stop_at_next_publish(completed: bool) -> Iterator[None]:
+    """Expect the block to die at its first published version, just before or after the marker."""
+
+    def stop(*arguments):
+        if completed:
+            folders.create_marker(*arguments)
+        raise RuntimeError("stopped by the test")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(outputs, "create_marker", stop)
+        yield
+
+
+def area_under_curve(scored: DataFrame) -> float:
+    rows = scored.select("target", "score").toPandas()
+    delayed = rows.target == 1
+    return (rows.score.rank()[delayed].mean() - (delayed.sum() + 1) / 2) / (~delayed).sum()
+
+
 def column(df: DataFrame, name: str, order: str = "row_id") -> list:
     return [row[name] for row in sorted(df.collect(), key=lambda row: row[order])]
 
