@@ -16,8 +16,13 @@ def whole_number(text: Column, dtype: str = "int", padding: str = r"\s") -> Colu
 
 
 def prefixed_int(text: Column, token: str = "c-") -> Column:
-    """Read a number such as `c-8`, after deleting every `token` in it."""
-    return whole_number(F.replace(text, F.lit(token), F.lit("")))
+    """Read a number such as `c-8`, after deleting every `token` in it.
+
+    The usual spellings of months and days are recognized at once and spared the pattern match.
+    """
+    bare = F.replace(text, F.lit(token), F.lit(""))
+    usual = text.isin([f"{token}{number}" for number in range(1, 32)])
+    return F.when(usual, bare.cast("int")).otherwise(whole_number(bare))
 
 
 def date_from_parts(year: int, month: Column, day: Column) -> Column:

@@ -114,7 +114,7 @@ def _member_counts(slices: DataFrame, task: "_SliceTask", series: Series) -> Dat
 
 
 def _carry(slices: DataFrame, task: "_SliceTask") -> DataFrame:
-    """One row per summary, holding its key's state before that slice and over all slices."""
+    """For each summary of a key found in several slices, its state before that one and overall."""
     # The hash comes first because Spark's sort compares its first column much faster.
     same_key = Window.partitionBy("_key_hash", "_series", *task.keys)
     in_time = same_key.orderBy(RANGE, SLICE)
@@ -142,13 +142,13 @@ def _carry(slices: DataFrame, task: "_SliceTask") -> DataFrame:
     )
 
     fields = list(state)
+    state["_first"] = F.first("_first", ignorenulls=True).over(whole)
+    state["_slices"] = F.count(RANGE).over(whole)
+    carry = summaries.withColumns(state).where(f"_slices > 1 AND {RANGE} IS NOT NULL")
     if decays := [series.decay for series in task.carried if series.decay]:
-        first = F.first("_first", ignorenulls=True).over(whole)
-        carry = _with_level(summaries.withColumns(state | {"_first": first}), same_key, max(decays))
+        carry = _with_level(carry, same_key, max(decays))
         fields.append("_level")
-    else:
-        carry = summaries.withColumns(state)
-    return carry.where(F.col(RANGE).isNotNull()).select(*_ADDRESS, *fields)
+    return carry.select(*_ADDRESS, *fields)
 
 
 def _with_level(carry: DataFrame, same_key: WindowSpec, slowest_decay: float) -> DataFrame:
@@ -247,11 +247,11 @@ class _SliceTask:
             runs = Runs(piece, series)
             carry = Carry(runs)
             if series in self.carried:
-                # Runs are numbered in key order, so the numbers of step 2 still line up.
                 own = carried.filter(pc.equal(carried["_series"], self.carried.index(series)))
-                own = own.take(np.argsort(own["_run"].to_numpy()))
-                spans = series in self.spanning
-                carry = Carry(runs, own, np.arange(len(own)) if spans else runs.at_edges(self.lead))
+                # Step 2 numbered the runs that it saw in key order, as they are here.
+                seen = own["_run"].to_numpy()
+                shared = seen if series in self.spanning else runs.at_edges(self.lead)[seen]
+                carry = Carry(runs, own, shared)
             for name, statistic in self.statistics.items():
                 if statistic.series == series:
                     columns[name] = np.full(len(rows), np.nan)

@@ -47,7 +47,7 @@ class Flights:
         Dates are parsed after grouping, once per spelling rather than once per flight.
         """
         distance = F.when(self.rules.is_complete(), F.col("distance"))
-        return (
+        days = (
             self.raw.groupBy("month_of_year", "day_of_month")
             .agg(
                 F.count(distance).alias("flights"),
@@ -60,9 +60,8 @@ class Flights:
                 F.min("shortest").alias("shortest"),
                 F.max("longest").alias("longest"),
             )
-            .agg(F.collect_list(F.when(F.col("day").isNotNull(), F.struct("*"))))
-            .collect()[0][0]
         )
+        return [row for row in days.collect() if row.day is not None]
 
     @cached_property
     def year_starts(self) -> list[date]:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.operators import splits
-from holdshort.operators.categories import category_lookup, look_up_categories
+from holdshort.operators.categories import CategoryTable
 from holdshort.operators.profiling import fill_numeric, value_counts
 from holdshort.operators.scan import add_statistics
 from holdshort.operators.statistics import prior_mean
@@ -76,8 +76,7 @@ def category_dictionary(spark: SparkSession, data_dir: str, output: str | None =
     )
     with output_folder(spark, output, "category_dictionary").publish() as version:
         dictionary = version.write("dictionary", dictionary)
-        codes = category_lookup(dictionary, "category_code")
-        coded = look_up_categories(rows, codes, CATEGORICAL, "row_id")
+        coded = CategoryTable(dictionary, "category_code").replace(rows, CATEGORICAL, "row_id")
         version.write("flight_codes", coded.select("row_id", *CATEGORICAL))
     return dictionary
 

@@ -15,7 +15,7 @@ from holdshort.models.spec import Boosting, FeatureSpec
 from holdshort.sources.readers import small_table
 from tests.support import area_under_curve, column
 
-SPEC = FeatureSpec(("colour", "size", "noise", "blank"), ("colour",), "target", "day", "row_id")
+SPEC = FeatureSpec(("colour",), ("size", "noise", "blank"), "target", "day", "row_id")
 SMALL = Boosting(tree_depth=2, round_limit=3, min_leaf_rows=5)
 
 
@@ -62,7 +62,7 @@ def test_a_label_is_in_no_encoding_of_its_own_or_an_earlier_day(table):
     def encoded(rows):
         calendar = TrainingCalendar.of(rows, SPEC)
         encoder = CategoryEncoder.fit(rows, SPEC, calendar)
-        return column(encoder.encode(rows, calendar.period("day")), "colour")
+        return column(encoder.encode(rows, ["row_id"], calendar.period("day")), "features")
 
     flipped = F.when(F.col("row_id") >= 605, 1 - F.col("target")).otherwise(F.col("target"))
     before, after = encoded(table), encoded(table.withColumn("target", flipped))
@@ -89,7 +89,7 @@ def test_a_loaded_model_scores_exactly_as_the_saved_one(spark, trainer, sides, t
 
 
 def test_a_table_without_categories_can_be_learned(sides):
-    with Trainer(FeatureSpec(("size",), (), "target", "day", "row_id"), sides[0]) as trainer:
+    with Trainer(FeatureSpec((), ("size",), "target", "day", "row_id"), sides[0]) as trainer:
         assert area_under_curve(trainer.fit(SMALL).score(sides[1], ["target"])) > 0.55
 
 
