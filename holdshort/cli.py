@@ -83,7 +83,7 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", help="run one job on a data folder")
     run.add_argument("job", choices=all_jobs(), metavar="job")
-    run.add_argument("source", metavar="data_dir", help="folder with the tables as <name>.parquet")
+    run.add_argument("source", metavar="data_dir", help="folder of tables, or catalog:<database>")
     run.add_argument("--features", nargs="+", help="the features that a report covers")
     run.add_argument("--interval", help='keep a stream running, with a batch every e.g. "1 minute"')
     run.add_argument("--model-path", help="score with this saved model instead of training one")

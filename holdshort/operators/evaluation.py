@@ -4,8 +4,12 @@ Every function takes rows with a `target` of 0 or 1 and a non-null `score`, and
 columns `by`, which must not be null.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import islice
 
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -22,6 +26,7 @@ from holdshort.sources.folders import materialize
 
 # Keeps an interval around an area valid in spite of floating-point rounding.
 _ROUNDING_MARGIN = 1e-12
+_BATCHES_COUNTED_TOGETHER = 20
 
 
 def classification_metrics(scored: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:
@@ -38,43 +43,41 @@ def score_metrics(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """The exact `roc_auc`, with `log_loss`, class counts, confusion matrix and `error_rates`.
 
     The area is the share of positive-negative pairs in which the positive scores higher, ties
-    counting half, and null if a class is absent. Equal scores are merged first. The distinct ones
-    are spread over ranges, each range counts the pairs within it, and the pairs across ranges
-    follow from the ranges' totals, so no group is ever sorted by one task.
+    counting half, and null if a class is absent.
     """
-    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
-    flagged = hard_prediction(score)
-    additive = {
-        "positives": positives,
-        "negatives": negatives,
-        "loss": positives * surprise(score) + negatives * surprise(1 - score),
-        "tp": positives * flagged,
-        "fp": negatives * flagged,
-    }
-    sums = [F.sum(name).alias(name) for name in (*additive, "wins")]
-    in_range = Window.partitionBy(*by, "part").orderBy("score")
-    across_ranges = Window.partitionBy(*by).orderBy("part")
-    return (
-        _class_counts(scored, [*by, "score"])
-        .repartitionByRange(*by, "score")
-        .withColumns({"part": F.spark_partition_id(), **additive})
-        .withColumn("wins", _wins(in_range, tie_share=0.5))
-        .groupBy(*by, "part")
-        .agg(*sums)
-        .withColumn("wins", F.col("wins") + _wins(across_ranges, tie_share=0.0))
-        .groupBy(*by)
-        .agg(*sums)
-        .withColumns({"tn": negatives - F.col("fp"), "fn": positives - F.col("tp")})
-        .select(
-            *by,
-            positives,
-            negatives,
-            *CONFUSION_CELLS,
-            *(rate.alias(name) for name, rate in error_rates().items()),
-            _share_of_pairs(F.col("wins")).alias("roc_auc"),
-            (F.col("loss") / (positives + negatives)).alias("log_loss"),
-        )
+    return _metrics_of_counts(_class_counts(scored, [*by, "score"]), by)
+
+
+def column_metrics(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The `score_metrics` of each of many numeric columns taken as a score, by `feature`.
+
+    Most columns have few values, so each task counts those first instead of making a row out of
+    every cell.
+    """
+
+    def count_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while some := list(islice(batches, _BATCHES_COUNTED_TOGETHER)):
+            rows = pa.Table.from_batches(some)
+            for number, column in enumerate(columns):
+                by_value = rows.group_by(column, use_threads=False)
+                counts = by_value.aggregate([("target", "sum"), ("target", "count")])
+                yield from pa.table(
+                    {
+                        "column": pa.repeat(pa.scalar(number, pa.int32()), len(counts)),
+                        "score": counts[column].cast(pa.float64(), safe=False),
+                        "positives": counts["target_sum"],
+                        "negatives": pc.subtract(counts["target_count"], counts["target_sum"]),
+                    }
+                ).to_batches()
+
+    counts = (
+        df.select("target", *columns)
+        .mapInArrow(count_values, "column int, score double, positives bigint, negatives bigint")
+        .groupBy("column", "score")
+        .agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
     )
+    feature = F.get(F.lit(list(columns)), "column").alias("feature")
+    return _metrics_of_counts(counts, ["column"]).select(feature, "*").drop("column")
 
 
 def approx_roc_auc(
@@ -169,6 +172,58 @@ def calibration(scored: DataFrame, by: Sequence[str], bins: int = 10) -> DataFra
     )
 
 
+def _metrics_of_counts(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """`score_metrics` from the `positives` and `negatives` at each distinct score.
+
+    The scores are spread over ranges. Each range counts the pairs within it as its sorted rows
+    stream by, and the pairs across ranges follow from the ranges' totals, so no group is ever
+    sorted by one task.
+    """
+    score, positives, negatives = F.col("score"), F.col("positives"), F.col("negatives")
+    additive = {
+        "positives": positives,
+        "negatives": negatives,
+        "loss": positives * surprise(score) + negatives * surprise(1 - score),
+        "tp": positives * hard_prediction(score),
+        "fp": negatives * hard_prediction(score),
+        "wins": 0.5 * positives * negatives,
+    }
+    keys = [*by, "part"]
+
+    def merge(ascending: pd.DataFrame) -> pd.DataFrame:
+        lower = ascending.groupby(keys).negatives.cumsum() - ascending.negatives
+        wins = ascending.wins + ascending.positives * lower.astype(float)
+        return ascending.assign(wins=wins).groupby(keys, as_index=False).sum()
+
+    def merge_range(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        if merged := [merge(batch) for batch in batches]:
+            yield merge(pd.concat(merged, ignore_index=True))
+
+    ranges = (
+        counts.repartitionByRange(*by, "score")
+        .sortWithinPartitions("score")
+        .withColumns({"part": F.spark_partition_id(), **additive})
+        .select(*keys, *additive)
+    )
+    across_ranges = Window.partitionBy(*by).orderBy("part")
+    return (
+        ranges.mapInPandas(merge_range, ranges.schema)
+        .withColumn("wins", F.col("wins") + _wins(across_ranges, tie_share=0.0))
+        .groupBy(*by)
+        .agg(*(F.sum(name).alias(name) for name in additive))
+        .withColumns({"tn": negatives - F.col("fp"), "fn": positives - F.col("tp")})
+        .select(
+            *by,
+            positives,
+            negatives,
+            *CONFUSION_CELLS,
+            *(rate.alias(name) for name, rate in error_rates().items()),
+            _share_of_pairs(F.col("wins")).alias("roc_auc"),
+            (F.col("loss") / (positives + negatives)).alias("log_loss"),
+        )
+    )
+
+
 def _class_counts(scored: DataFrame, by: Sequence[str | Column], *extra: Column) -> DataFrame:
     return scored.groupBy(*by).agg(
         F.count_if(F.col("target") == 1).alias("positives"),

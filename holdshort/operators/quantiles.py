@@ -15,6 +15,8 @@ from holdshort.sources.readers import small_table
 
 RANK_ERROR = 0.0005
 
+# Ranges that are only counted can be smaller than those that become tasks.
+_RANGES_PER_SLICE = 8
 _ALL_ROWS = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 
@@ -28,8 +30,8 @@ def exact_quantiles(df: DataFrame, columns: Sequence[str], percents: Sequence[in
     def stacked(rows: DataFrame) -> DataFrame:
         return stack_columns(rows, columns, "double").na.drop(subset="value")
 
-    sample = Sample.draw(df, fan_out=len(columns)).transform(stacked)
-    values = Slicer.fit(sample, ["feature", "value"]).label_ranges(stacked(df))
+    sample = Sample.draw(df, fan_out=len(columns), fineness=_RANGES_PER_SLICE)
+    values = Slicer.fit(sample.transform(stacked), ["feature", "value"]).label_ranges(stacked(df))
 
     ranges = Window.partitionBy("feature").orderBy(RANGE)
     lower, upper, _ = _neighbours(F.col("total"), F.col("quantile_pct"))

@@ -1,7 +1,9 @@
-"""Turn columns into rows, and keep the latest rows of each key."""
+"""Turn columns into rows, and thin out the rows of each key."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +28,20 @@ def stack_columns(
     return df.select(*keep, F.expr(f"stack({len(columns)}, {pairs})").alias(*names))
 
 
+def drop_copies(stream: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, for a stream in which rows with the same key are copies.
+
+    On a stream, `dropDuplicates` shuffles every copy. Each task therefore first drops those that
+    it sees side by side, so that a flood of one record does not all go to the same task.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(first_of_each, stream.schema).dropDuplicates([key])
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in `order`, in which null comes first.
 

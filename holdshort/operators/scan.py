@@ -13,9 +13,8 @@ Here the work is a parallel prefix scan over slices of even size:
 Steps 2 and 3 are left out when no key is divided between slices.
 """
 
-import math
 import sys
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,28 +22,21 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from holdshort.operators.carry import ADDRESS, SUMMARY_FIELDS, carry_across_slices
 from holdshort.operators.runs import Carry, Runs, Series, Slice
 from holdshort.operators.slicing import RANGE, SLICE, Sample, Slicer
 from holdshort.operators.statistics import Statistic
+from holdshort.sources.schemas import ddl
 
 # Task code travels with the job, so executors need not have this package installed.
 for _module in (__name__, Runs.__module__, Statistic.__module__):
     cloudpickle.register_pickle_by_value(sys.modules[_module])
 
-# A slice whose share in an exponential level has decayed below this is no longer added in.
-NEGLIGIBLE_WEIGHT = 1e-40
-
-_ADDRESS = [RANGE, SLICE, "_series", "_run"]
-_SUMMARY_FIELDS = f"""
-    {RANGE} int, {SLICE} int, _series int, _run int, _count bigint, _total double, _low double,
-    _high double, _tail array<double>, _decay double, _first double, _gain double
-"""
-
 
 def add_statistics(
     df: DataFrame,
@@ -83,7 +75,7 @@ def add_statistics(
         at_edges=[] if slicer.keeps_together(lead) else by_lead,
     )
 
-    added = StructType.fromDDL(", ".join(f"`{n}` {s.dtype}" for n, s in statistics.items()))
+    added = StructType.fromDDL(ddl({name: one.dtype for name, one in statistics.items()}))
     schema = StructType([*df.select(*keep).schema.toNullable(), *added])
     finish = partial(task.finish, to_arrow_schema(schema))
     grouped = slices.groupBy(RANGE, SLICE)
@@ -93,9 +85,20 @@ def add_statistics(
     return grouped.cogroup(carry).applyInArrow(lambda rows, carry: finish(rows, carry), schema)
 
 
+def _carry(slices: DataFrame, task: "_SliceTask") -> DataFrame:
+    summaries = _summaries(slices, task)
+    for series in task.carried:
+        if series.member:
+            members = _member_counts(slices, task, series)
+            summaries = summaries.unionByName(members, allowMissingColumns=True)
+    depth = max(map(task.depth, task.carried))
+    decay = max((series.decay for series in task.carried if series.decay), default=None)
+    return carry_across_slices(summaries, task.keys, depth, decay)
+
+
 def _summaries(slices: DataFrame, task: "_SliceTask") -> DataFrame:
     keys = slices.select(*task.keys).schema.toNullable()
-    schema = StructType([*keys, *StructType.fromDDL(_SUMMARY_FIELDS)])
+    schema = StructType([*keys, *StructType.fromDDL(ddl(ADDRESS | SUMMARY_FIELDS))])
     arrow_schema = to_arrow_schema(schema)
     return slices.groupBy(RANGE, SLICE).applyInArrow(
         lambda rows: task.summarize(rows, arrow_schema), schema
@@ -104,7 +107,7 @@ def _summaries(slices: DataFrame, task: "_SliceTask") -> DataFrame:
 
 def _member_counts(slices: DataFrame, task: "_SliceTask", series: Series) -> DataFrame:
     """Distinct members per key, by an aggregate, so that no task gathers a key's members."""
-    by_member = Series((*series.keys, series.member))
+    by_member = Series(tuple(_unique([*series.keys, series.member])))
     return (
         _summaries(slices, task.only(series, by_member))
         .groupBy(*series.keys)
@@ -113,74 +116,6 @@ def _member_counts(slices: DataFrame, task: "_SliceTask", series: Series) -> Dat
     )
 
 
-def _carry(slices: DataFrame, task: "_SliceTask") -> DataFrame:
-    """For each summary of a key found in several slices, its state before that one and overall."""
-    # The hash comes first because Spark's sort compares its first column much faster.
-    same_key = Window.partitionBy("_key_hash", "_series", *task.keys)
-    in_time = same_key.orderBy(RANGE, SLICE)
-    earlier = in_time.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    state = {
-        "_count_before": F.coalesce(F.sum("_count").over(earlier), F.lit(0)),
-        "_total_before": F.sum("_total").over(earlier),
-        "_count": F.sum("_count").over(whole),
-        "_low": F.min("_low").over(whole),
-        "_high": F.max("_high").over(whole),
-    }
-    if depth := max(map(task.depth, task.carried)):
-        tails = F.collect_list("_tail").over(in_time.rowsBetween(-depth, -1))
-        state["_tail"] = F.slice(F.flatten(F.reverse(tails)), 1, depth)
-
-    summaries = _summaries(slices, task)
-    for series in task.carried:
-        if series.member:
-            members = _member_counts(slices, task, series)
-            summaries = summaries.unionByName(members, allowMissingColumns=True)
-            state["_members"] = F.max("_members").over(whole)
-    summaries = summaries.withColumns(
-        {"_key_hash": F.xxhash64("_series", *task.keys), "_own_count": F.col("_count")}
-    )
-
-    fields = list(state)
-    state["_first"] = F.first("_first", ignorenulls=True).over(whole)
-    state["_slices"] = F.count(RANGE).over(whole)
-    carry = summaries.withColumns(state).where(f"_slices > 1 AND {RANGE} IS NOT NULL")
-    if decays := [series.decay for series in task.carried if series.decay]:
-        carry = _with_level(carry, same_key, max(decays))
-        fields.append("_level")
-    return carry.select(*_ADDRESS, *fields)
-
-
-def _with_level(carry: DataFrame, same_key: WindowSpec, slowest_decay: float) -> DataFrame:
-    """Add `_level`, the key's exponential level on entering the slice.
-
-    The level after n values is the first value, decayed n times, plus what each slice has gained,
-    decayed once for every value since the end of that slice.
-    """
-
-    def decayed(amount: Column, since: Column) -> Column:
-        return amount * F.pow("_decay", F.col("_seen") - since)
-
-    by_values_seen = same_key.orderBy("_seen")
-    reach = math.ceil(math.log(NEGLIGIBLE_WEIGHT, slowest_decay))
-    has_values = F.col("_own_count") > 0
-    gain = F.when(has_values & F.col("_gain").isNotNull(), F.struct("_seen", "_gain"))
-    closing = F.aggregate(
-        "_gains",
-        decayed(F.col("_first"), F.lit(0)),
-        lambda level, one: level + decayed(one["_gain"], one["_seen"]),
-    )
-    last_closing = F.last("_closing").over(
-        by_values_seen.rangeBetween(Window.unboundedPreceding, -1)
-    )
-    return (
-        carry.withColumn("_seen", F.col("_count_before") + F.col("_own_count"))
-        .withColumn("_gains", F.collect_list(gain).over(by_values_seen.rangeBetween(-reach, 0)))
-        .withColumn("_closing", closing)
-        .withColumn("_level", F.when(has_values, last_closing).otherwise(F.col("_closing")))
-    )
-
-
 @dataclass(frozen=True)
 class _SliceTask:
     """Steps 2 and 4 for a single slice.
@@ -270,5 +205,5 @@ def _to_table(columns: Mapping[str, object], length: int, schema: pa.Schema) ->
     return pa.Table.from_arrays(arrays, schema=schema)
 
 
-def _unique(names) -> list[str]:
+def _unique(names: Iterable[str]) -> list[str]:
     return list(dict.fromkeys(names))

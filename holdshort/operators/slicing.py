@@ -7,6 +7,7 @@ query, and each task that is run again, puts a row in the same piece. `repartiti
 anew for every branch and cannot promise that.
 """
 
+import json
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -26,6 +27,11 @@ MAX_RANGES = 8_192
 SAMPLE_ROWS_PER_RANGE = 512
 MAX_SAMPLE_ROWS = 1_000_000
 
+_FULL_PRECISION = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class Sample:
@@ -36,16 +42,17 @@ class Sample:
     ranges: int
 
     @classmethod
-    def draw(cls, df: DataFrame, fan_out: int = 1) -> "Sample":
+    def draw(cls, df: DataFrame, fan_out: int = 1, fineness: int = 1) -> "Sample":
         """Count the table and pick about `SAMPLE_ROWS_PER_RANGE` of its rows for each range.
 
-        `fan_out` says how many rows each one is going to be turned into before the cut.
+        `fan_out` says how many rows each one is going to be turned into before the cut, and
+        `fineness` asks for that many times the usual number of ranges.
         """
         spark, table_rows = df.sparkSession, df.count() * fan_out
         cores = spark.sparkContext.defaultParallelism
         full_waves = cores * math.ceil(table_rows / SLICE_ROWS / cores)
         limit = max(MAX_RANGES, int(spark.conf.get("spark.sql.shuffle.partitions")))
-        ranges = max(1, min(full_waves, table_rows // MIN_RANGE_ROWS, limit))
+        ranges = max(1, min(full_waves * fineness, table_rows // MIN_RANGE_ROWS, limit))
         wanted = min(ranges * SAMPLE_ROWS_PER_RANGE, MAX_SAMPLE_ROWS)
         return cls(df.sample(wanted / max(table_rows, wanted), seed=0), table_rows, ranges)
 
@@ -72,38 +79,36 @@ class Slicer:
 
         If the first order column alone gives even pieces, the others are left out of `order`.
         """
-        cuts, first_column_repeats = [], False
+        half_steps = []
         if sample.ranges > 1:
-            point = f"get(points, int(({{}}) * size(points) / {sample.ranges}D))".format
-            first = f"{point('n')}.`{order[0]}` <=> {point('n - 0.5')}.`{order[0]}`"
-            numbers = f"sequence(1L, {sample.ranges - 1})"
-            picked = F.expr(f"array_compact(transform({numbers}, n -> {point('n')}))")
-            cuts, first_column_repeats = (
-                sample.rows.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
-                .select(
-                    F.transform(picked, lambda cut: F.to_json(cut, _FULL_PRECISION)),
-                    F.expr(f"exists({numbers}, n -> {first})"),
-                )
-                .collect()[0]
-            )
-        distinct = tuple(dict.fromkeys(cuts))
-        fits = sample.table_rows <= (len(distinct) + 1) * SLICE_ROWS
-        return cls(tuple(order[:1] if fits and not first_column_repeats else order), distinct, fits)
+            half_steps = _evenly_spaced(sample.rows, order, 2 * sample.ranges)
+        cuts = tuple(dict.fromkeys(half_steps[1::2]))
+        fits = sample.table_rows <= (len(cuts) + 1) * SLICE_ROWS
+        # Only a value that fills at least half a range turns up twice.
+        first_values = {json.loads(point).get(order[0]) for point in half_steps}
+        first_is_enough = fits and len(first_values) == len(half_steps)
+        return cls(tuple(order[:1] if first_is_enough else order), cuts, fits)
 
     def keeps_together(self, column: str) -> bool:
         """Whether rows with the same value of `column` are sure to share a slice."""
         return self.range_fits_in_slice and self.order == (column,)
 
     def label_ranges(self, df: DataFrame) -> DataFrame:
-        """Add `RANGE`, the number of cut points at or before the row, by binary search."""
+        """Add `RANGE`, the number of cut points at or before the row.
+
+        This is a binary search in generated code. Each step finds one more bit of the number, and
+        holds only the cut points that it can be asked about.
+        """
         fields = df.select(*self.order).schema.toNullable()
-        cuts = F.from_json(F.lit(f"[{','.join(self.cuts)}]"), ArrayType(fields), _FULL_PRECISION)
-        point = F.struct(*self.order).cast(fields)
-        df = df.withColumns({"_point": point, "_cuts": cuts, RANGE: F.lit(0)})
+        rows = df.withColumns({"_point": F.struct(*self.order).cast(fields), "_bits": F.lit(0)})
         for bit in reversed(range(len(self.cuts).bit_length())):
-            reached = f"get(_cuts, {RANGE} + {2**bit - 1}) <= _point"
-            df = df.withColumn(RANGE, F.expr(f"if({reached}, {RANGE} + {2**bit}, {RANGE})"))
-        return df.drop("_point", "_cuts")
+            listed = ",".join(self.cuts[2**bit - 1 :: 2 ** (bit + 1)])
+            cuts = F.from_json(F.lit(f"[{listed}]"), ArrayType(fields), _FULL_PRECISION)
+            reached = F.when(F.get(cuts, "_bits") <= rows["_point"], 1).otherwise(0)
+            rows = rows.withColumn("_bits", 2 * rows["_bits"] + reached)
+        # The optimizer traces join keys back through projections, and would double the expression
+        # at every step. It stops at a generated column.
+        return rows.select(*df.columns, F.explode(F.array("_bits")).alias(RANGE))
 
     def distribute(self, df: DataFrame) -> DataFrame:
         """Give each `RANGE` its own partition. Two such tables meet without another shuffle."""
@@ -122,7 +127,11 @@ class Slicer:
         return ranges.withColumn(SLICE, ((place - 1) / SLICE_ROWS).cast("int"))
 
 
-_FULL_PRECISION = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
+def _evenly_spaced(sample: DataFrame, order: Sequence[str], parts: int) -> list[str]:
+    """The points, as JSON, that cut the sorted sample into equal parts; none if it is empty."""
+    points = sample.agg(F.sort_array(F.collect_list(F.struct(*order))).alias("points"))
+    picked = F.expr(
+        f"transform(sequence(1L, {parts - 1}), n -> get(points, int(n * size(points) div {parts})))"
+    )
+    as_json = F.transform(F.array_compact(picked), lambda point: F.to_json(point, _FULL_PRECISION))
+    return points.select(as_json).collect()[0][0]

@@ -3,7 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.functions.parsing import clock_text, greedy_hhmm, prefixed_int, valid_hhmm
+from holdshort.functions.parsing import (
+    clock_text,
+    clock_time,
+    greedy_hhmm,
+    prefixed_int,
+    valid_hhmm,
+)
 from holdshort.operators.numbering import number_rows
 from holdshort.operators.slicing import Sample
 from holdshort.plans.cleaning import checks, exports
@@ -92,14 +98,17 @@ def continuous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all raw records from 1 by month, day and time, with unreadable values last."""
     fields = ["month_of_year", "day_of_month", "dep_time"]
-    gaps = {f"no_{field}": F.col(field).isNull() for field in fields}
-    order = [*(name for field in fields for name in (f"no_{field}", field)), "row_id"]
+    numbers = {name: prefixed_int(F.col(name)) for name in fields[:2]}
+    numbers["dep_time"] = Rules().departure()
+    keys = {f"{name}_key": F.coalesce(number, F.lit(2**31)) for name, number in numbers.items()}
 
     def sortable(raw: DataFrame) -> DataFrame:
-        return _parsed_fields(raw).select("row_id", *fields).withColumns(gaps)
+        return raw.withColumns(keys | numbers).select("row_id", *fields, *keys)
 
     raw = read_table(spark, data_dir, "flights")
-    numbered = number_rows(sortable(raw), order, sample=Sample.draw(raw).transform(sortable))
+    sample = Sample.draw(raw).transform(sortable)
+    numbered = number_rows(sortable(raw), [*keys, "row_id"], sample=sample)
+    numbered = numbered.withColumn("dep_time", clock_time(F.col("dep_time")))
     return numbered.select("row_id", *fields, F.col("position").alias("flight_position"))
 
 

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.operators import profiling, quantiles
-from holdshort.operators.evaluation import score_metrics
-from holdshort.operators.reshaping import stack_columns
+from holdshort.operators.evaluation import column_metrics
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import CODES
 from holdshort.plans.datasets.split import DateSplit
@@ -144,7 +143,6 @@ def _sides(flights: Flights, features: Sequence[str]) -> tuple[DataFrame, DataFr
 
 
 def _judge_as_scores(rows: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The `score_metrics` of each feature; all null if there are no rows."""
-    scored = stack_columns(rows, features, "double", ["target"], names=("feature", "score"))
+    """The `column_metrics` of each feature; all null if there are no rows."""
     listed = small_table(rows.sparkSession, zip(features), {"feature": "string"})
-    return listed.join(score_metrics(scored, ["feature"]), "feature", "left")
+    return listed.join(column_metrics(rows, features), "feature", "left")

@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.functions import dates
+from holdshort.operators.slicing import Sample
 from holdshort.operators.splits import rows_per_day
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import CLEAN_COLUMNS, CODES, Rules, flight_date
 from holdshort.plans.features import context
-from holdshort.sources.folders import materialize
 from holdshort.sources.schemas import Columns
 
 RECORD_COLUMNS = {
@@ -46,13 +46,15 @@ def build_rows(raw: DataFrame, features: Sequence[str]) -> DataFrame:
     return usable.withColumn("usable", F.lit(True)).unionByName(others, allowMissingColumns=True)
 
 
-def revised_rows(rows: DataFrame, features: Sequence[str], weight: str | None = None) -> DataFrame:
+def revised_rows(
+    rows: DataFrame, features: Sequence[str], sample: Sample, weight: str | None = None
+) -> DataFrame:
     """Work out the features of usable rows again, and keep the rows for which they now differ.
 
-    New rows come in with null features, and always differ as long as one feature is a count.
+    New rows come in with null features, and always differ as long as one feature is never null.
     """
     before = rows.withColumn("_before", F.struct(*features)).drop(*features)
-    after = context.add_context(materialize(before, "open-rows"), features, weight=weight)
+    after = context.add_context(before, features, sample=sample, weight=weight)
     return after.where(F.struct(*features) != F.col("_before")).drop("_before")
 
 

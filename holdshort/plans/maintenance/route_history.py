@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.operators.lookups import rows_sharing_key
+from holdshort.operators.slicing import Sample
 from holdshort.plans.cleaning.rules import ROUTE
 from holdshort.plans.features import context
 from holdshort.plans.maintenance import corrections, feature_store
@@ -58,8 +59,10 @@ class RouteHistory:
         on_touched_routes = rows_sharing_key(stored.where("usable"), touched, ROUTE, "row_id")
         neighbours = on_touched_routes.join(new, "row_id", "left_anti")
 
-        rows = neighbours.unionByName(new.where("usable"), allowMissingColumns=True)
-        revised = feature_store.revised_rows(rows, FEATURES)
+        arrivals = new.where("usable")
+        rows = neighbours.unionByName(arrivals, allowMissingColumns=True)
+        sample = Sample.draw(on_touched_routes.unionByName(arrivals, allowMissingColumns=True))
+        revised = feature_store.revised_rows(rows, FEATURES, sample)
         self.table.upsert(revised.unionByName(new.where("NOT usable"), allowMissingColumns=True))
 
     def read(self) -> DataFrame:

@@ -1,10 +1,12 @@
 """Stored carrier and airport history features, extended as flights are reported."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.operators.slicing import Sample
 from holdshort.plans.cleaning.rules import CODES
 from holdshort.plans.features import context
 from holdshort.plans.maintenance import feature_store
@@ -51,19 +53,21 @@ class TrafficHistory:
         new = materialize(reported.join(stored, "row_id", "left_anti"), "new-flights")
         first_day = new.where("usable").agg(F.min("flight_date")).collect()[0][0]
 
-        changes = stored.limit(0).unionByName(new.where("NOT usable"), allowMissingColumns=True)
-        if first_day is not None:
-            flights = stored.unionByName(new, allowMissingColumns=True).where("usable")
-            settled = F.col("flight_date") < first_day
-            totals = context.opening_totals(flights.where(settled), CODES, "flights")
-            open_rows = flights.where(~settled).withColumn("flights", F.lit(1))
-            rows = open_rows.unionByName(totals, allowMissingColumns=True)
-            revised = feature_store.revised_rows(rows, FEATURES, weight="flights")
-            revised = revised.where("row_id IS NOT NULL").drop("flights")
-            changes = changes.unionByName(revised.withColumn("target", F.col("target").cast("int")))
-        self.table.upsert(changes)
+        changes = stored.limit(0) if first_day is None else _replay(stored, new, first_day)
+        self.table.upsert(changes.unionByName(new.where("NOT usable"), allowMissingColumns=True))
 
     def read(self) -> DataFrame:
         """The features of every usable flight."""
         flights = feature_store.usable_rows(self.table.read())
         return flights.select("row_id", "continuous_date", *FEATURES)
+
+
+def _replay(stored: DataFrame, new: DataFrame, first_day: date) -> DataFrame:
+    """The usable flights from `first_day` on that are new or whose features have changed."""
+    flights = stored.unionByName(new, allowMissingColumns=True).where("usable")
+    settled = F.col("flight_date") < first_day
+    totals = context.opening_totals(flights.where(settled), CODES, "flights")
+    replayed = flights.where(~settled).withColumn("flights", F.lit(1))
+    rows = replayed.unionByName(totals, allowMissingColumns=True)
+    revised = feature_store.revised_rows(rows, FEATURES, Sample.draw(replayed), weight="flights")
+    return revised.where("row_id IS NOT NULL").withColumn("target", F.col("target").cast("int"))

@@ -26,14 +26,14 @@ from holdshort.plans.training.job import train_delay_model
 from holdshort.plans.training.sets import ClassCounts, FlightSets
 from holdshort.sources.folders import scratch_scope
 from holdshort.sources.outputs import output_folder
-from holdshort.sources.readers import read_table, small_table, table_path
+from holdshort.sources.readers import read_table, small_table, table_source
 
 
 def delay_model_job(
     spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Run the whole job, from raw flights to a tuned classifier with its metrics and reports."""
-    return train_delay_model(spark, table_path(data_dir, "flights"), output, settings)
+    return train_delay_model(spark, table_source(data_dir, "flights"), output, settings)
 
 
 @scratch_scope()

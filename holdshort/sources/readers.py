@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from holdshort.session import apply_defaults
 from holdshort.sources.schemas import TABLES, Columns, ddl
 
+CATALOG_PREFIX = "catalog:"
+
 
 class SchemaMismatch(ValueError):
     """An input lacks a declared column or has it with another type."""
@@ -41,25 +43,31 @@ def read_source(spark: SparkSession, source: str, columns: Columns) -> DataFrame
     return conform(df, columns, source)
 
 
-def table_path(data_dir: str, name: str) -> str:
-    """Where a data folder keeps a table: `<name>.parquet`, a file or a folder of files."""
+def table_source(data_dir: str, name: str) -> str:
+    """Where a table is found: `<data_dir>/<name>.parquet`, which is a file or a folder of files.
+
+    In place of a folder, `catalog:<database>` names the tables of that database.
+    """
+    if _in_catalog(data_dir):
+        return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
     return posixpath.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the `TABLES` from a data folder."""
-    return read_source(spark, table_path(data_dir, name), TABLES[name])
+    """Read one of the `TABLES`."""
+    return read_source(spark, table_source(data_dir, name), TABLES[name])
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1_000
 ) -> DataFrame:
     """Read one of the `TABLES` as a stream that picks up files as they land, oldest first."""
-    read_table(spark, data_dir, name)
+    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    columns = read_table(spark, data_dir, name).columns
+    if _in_catalog(data_dir):
+        return reader.table(table_source(data_dir, name)).select(*columns)
     # Spark streams only from folders and patterns. As a pattern, the name also finds a lone file.
-    pattern = posixpath.join(data_dir, f"{{{name}}}.parquet")
-    reader = spark.readStream.schema(ddl(TABLES[name]))
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+    return reader.schema(ddl(TABLES[name])).parquet(table_source(data_dir, f"{{{name}}}"))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns) -> DataFrame:
@@ -67,3 +75,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: Columns)
     schema = StructType.fromDDL(ddl(columns))
     records = [dict(zip(columns, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def _in_catalog(data_dir: str) -> bool:
+    return str(data_dir).startswith(CATALOG_PREFIX)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from holdshort.models.spec import Boosting
 from holdshort.models.tuning import settings_grid
 from holdshort.operators.evaluation import classification_metrics
-from holdshort.operators.reshaping import stack_columns
+from holdshort.operators.reshaping import drop_copies, stack_columns
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import CLEAN_COLUMNS, ROUTE, Rules
 from holdshort.plans.evaluation.scores import usable_scores
@@ -35,7 +35,7 @@ def stream_clean_flights(
     reports = stream_table(spark, data_dir, "flight_feed")
     streams = {
         "clean_flights": feed.clean_reports(reports).select(*CLEAN_COLUMNS),
-        "quarantine": Rules().rejected(reports).dropDuplicates(["row_id"]),
+        "quarantine": drop_copies(Rules().rejected(reports), "row_id"),
     }
     return runner.append(streams)["clean_flights"]
 

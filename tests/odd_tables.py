@@ -7,7 +7,7 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-from holdshort.sources.schemas import FLIGHT_FIELDS
+from holdshort.sources.schemas import FLIGHT_FIELDS, TABLES
 from tests.support import flight, write_rows
 
 ODD_NUMBERS = [
@@ -32,7 +32,8 @@ ODD_LINES = [
     *(None, "", "   ", "\t", "Month,DayofMonth,DayOfWeek", " Month,,,,,,,,", ",,,,,,,,"),
     *("c-1;c-2;c-3;900;C1;X;Y;700;N", "c-1,c-2,c-3,900,C1,X,Y,700,N,", "c-1,c-2,c-3"),
     *('c-1,c-2,c-3,900,"C,1",X,Y,700,N', " c-1 , ,c-3, 0715 ,c1 ,X,Y,  , tRuE "),
-    *(f"c-1,c-2,c-3,{n},C1,X,Y,700,y" for n in ("19:34", "+7", "-0", "\t7", "7.0", 2**63, -(2**63))),
+    *(f"c-1,c-2,c-3,{n},C1,X,Y,700,y" for n in ("19:34", "+7", "-0", "\t7", "7.0")),
+    *(f"c-1,c-2,c-3,900,C1,X,Y,{n},FALSE" for n in (2**63, -(2**63))),
     *(f"c-1,c-2,c-3,900,C1,X,Y,{rest}" for rest in ("412 mi,N", "7,maybe", "7,falſe", "7,N\n")),
 ]
 
@@ -56,7 +57,8 @@ def write_odd_tables(data_dir: Path) -> str:
             distance=pick.randint(100, 1500),
             dep_delayed_15min=delayed,
         )
-        return fields | {n: pick.choice(odd) for n, odd in ODD_VALUES.items() if pick.random() < 0.06}
+        spoiled = [name for name in ODD_VALUES if pick.random() < 0.06]
+        return fields | {name: pick.choice(ODD_VALUES[name]) for name in spoiled}
 
     def moment() -> datetime | None:
         return pick.choice([None, *(datetime(2001, 1, day) for day in (1, 2, 3))])
@@ -85,9 +87,10 @@ def write_odd_tables(data_dir: Path) -> str:
         }
         for _ in range(900)
     ]
-    scores += [row | {"model_id": twin} for row in scores if row["model_id"] == 2 for twin in (4, 5)]
+    scores += [row | {"model_id": n} for row in scores if row["model_id"] == 2 for n in (4, 5)]
     scores.append({"row_id": ids[2], "model_id": 6, "fold": 0, "target": 0, "score": 0.1})
-    trials = [(1, 0.1, 4), (2, 0.1, 6), (3, 0.1, 10), (4, None, 6), (5, 0.01, None), (6, 1, 1), (7, 1, 1)]
+    trials = [(1, 0.1, 4), (2, 0.1, 6), (3, 0.1, 10), (4, None, 6), (5, 0.01, None)]
+    trials += [(6, 0.3, 6), (7, 0.3, 8)]
     odd_values = [None, None, float("nan"), float("inf"), -3.5, 1e15]
     events = [
         {
@@ -95,7 +98,7 @@ def write_odd_tables(data_dir: Path) -> str:
             "ts": pick.choice([moment(), datetime(2001, 1, 1) + timedelta(days=2 * pick.random())]),
             "user_id": pick.choice([1, 1, 2, pick.randint(3, 40), None]),
             "event_type": pick.choice(["view", "view", "View", "", None]),
-            "value": pick.choice([100 * pick.random(), 100 * pick.random(), pick.choice(odd_values)]),
+            "value": pick.choice([pick.random(), 100 * pick.random(), pick.choice(odd_values)]),
         }
         for _ in range(400)
     ]
@@ -112,9 +115,7 @@ def write_odd_tables(data_dir: Path) -> str:
             for n, text in enumerate(ODD_LINES * 2)
         ],
         "flight_scores": scores,
-        "model_trials": [
-            dict(zip(["model_id", "learning_rate", "tree_depth"], row, strict=True)) for row in trials
-        ],
+        "model_trials": [dict(zip(TABLES["model_trials"], row, strict=True)) for row in trials],
         "events": events + [copied | {"value": 2.5}] * 130 + [copied] * 70,
     }
     for name, rows in tables.items():

@@ -74,9 +74,10 @@ def stop_at_next_publish(completed: bool) -> Iterator[None]:
             folders.create_marker(*arguments)
         raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(outputs, "create_marker", stop)
-        yield
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
 
 
 def area_under_curve(scored: DataFrame) -> float:

@@ -122,8 +122,8 @@ def test_noise_is_uniform_and_follows_only_id_and_seed(evaluate):
 
 def test_error_rates(spark):
     cells = dict.fromkeys(metrics.CONFUSION_CELLS, "bigint")
-    rates = small_table(spark, [(5, 1, 2, 2), (3, 0, 0, 0)], cells).withColumns(metrics.error_rates())
-    both_classes, one_class = rates.drop(*cells).collect()
+    counts = small_table(spark, [(5, 1, 2, 2), (3, 0, 0, 0)], cells)
+    both_classes, one_class = counts.withColumns(metrics.error_rates()).drop(*cells).collect()
     assert tuple(both_classes) == pytest.approx((1 / 6, 1 / 2, 2 / 3, 4 / 7))
     assert tuple(one_class) == (0.0, None, None, 0.0)
 

@@ -22,7 +22,7 @@ def area_by_pairs(rows):
 
 def test_exact_quantiles(spark, tiny_slices):
     pick = random.Random(1)
-    rows = [(pick.choice([7.0, pick.gauss(0, 9), None]), pick.randint(0, 3), None) for _ in range(300)]
+    rows = [(pick.choice([7.0, pick.gauss(0, 9), None]), n % 4, None) for n in range(300)]
     table = small_table(spark, rows, {"x": "double", "n": "int", "empty": "double"})
     percents = [0, 25, 33, 80, 100]
     found = {
@@ -38,7 +38,7 @@ def test_exact_quantiles(spark, tiny_slices):
 
 @pytest.mark.parametrize("sizes", [[1, 3, 4], [2], [1, 1, 2, 2, 9, 9, 40], [5, 5, 5]])
 def test_quantiles_of_group_sizes(spark, sizes):
-    table = small_table(spark, [("k", size) for size in sizes], {"kind": "string", "size": "bigint"})
+    table = small_table(spark, [("k", n) for n in sizes], {"kind": "string", "size": "bigint"})
     percents = {"low": 25, "high": 90}
     total = quantiles.size_quantiles(table, "kind", "size", percents).first()
     so_far = quantiles.running_size_quantiles(table, "kind", "size", percents).first()
@@ -57,7 +57,7 @@ def test_the_split_day_is_a_quantile_over_rows():
 
 
 def test_folds_are_consecutive_and_even_in_each_class(spark):
-    rows = spark.range(11).select(F.col("id").alias("row_id"), (F.col("id") > 6).cast("int").alias("y"))
+    rows = spark.range(11).selectExpr("id AS row_id", "int(id > 6) AS y")
     folds = splits.stratified_folds(rows, "y", ["row_id"], folds=3)
     assert column(folds, "fold") == [0, 0, 0, 1, 1, 2, 2, 0, 0, 1, 2]
 

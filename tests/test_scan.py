@@ -1,5 +1,6 @@
 """The sliced statistics against a row-by-row calculation."""
 
+import json
 import math
 import random
 from collections import Counter
@@ -143,7 +144,8 @@ def test_huge_values_of_one_key_do_not_blur_another(spark):
 
 
 def test_totals_can_stand_in_for_old_rows(spark):
-    rows = small_table(spark, [(0, None, "p", 4, 3.0), (1, 1, "p", 1, 0.0), (2, 2, "p", 1, 1.0)], COLUMNS)
+    three_of_four = (0, None, "p", 4, 3.0)
+    rows = small_table(spark, [three_of_four, (1, 1, "p", 1, 0.0), (2, 2, "p", 1, 1.0)], COLUMNS)
     means = add_statistics(rows, ORDER, {"mean": S.prior_mean("x", ["a"]).weighted("b")})
     assert column(means, "mean") == [None, 3 / 4, 3 / 5]
 
@@ -155,13 +157,19 @@ def test_a_look_back_of_nothing_is_refused(statistic):
 
 
 def test_ranges_stay_even_when_rows_differ_only_in_id(spark):
-    copies = spark.range(60_000).withColumn("day", F.when(F.col("id") % 2 == 0, 3).otherwise(F.col("id") % 11))
+    copies = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 3, id % 11) AS day")
     sample = Sample.draw(copies)
     sizes = Slicer.fit(sample, ["day", "id"]).cut(copies).groupBy(RANGE).count().collect()
     assert len(sizes) == sample.ranges
     assert max(row["count"] for row in sizes) < 1.3 * 60_000 / sample.ranges
 
 
+def test_rows_find_their_place_among_thousands_of_cut_points(spark):
+    cuts = tuple(json.dumps({"id": 3 * number}) for number in range(1, 5000))
+    labelled = Slicer(("id",), cuts, range_fits_in_slice=True).label_ranges(spark.range(15_000))
+    assert labelled.where(f"{RANGE} <> id div 3").isEmpty()
+
+
 def test_slices_stay_bounded_when_all_rows_tie(spark, tiny_slices):
     ties = spark.range(500).withColumn("day", F.lit(1))
     slices = Slicer.fit(Sample.draw(ties), ["day"]).cut(ties).select(RANGE, SLICE).collect()

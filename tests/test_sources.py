@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from holdshort.sources.folders import materialize, scratch_scope, shared_folder
 from holdshort.sources.keyed_table import KeyedTable
 from holdshort.sources.outputs import OutputFolder
-from holdshort.sources.readers import SchemaMismatch, conform, read_source, read_table, small_table
+from holdshort.sources.readers import SchemaMismatch, conform, read_table, small_table
 from holdshort.sources.schemas import TABLES
+from holdshort.streaming.queries import stream_model_metrics
+from tests.support import assert_same_rows, run_definition
 
 PAIRS = {"key": "int", "value": "string"}
 
@@ -22,9 +24,11 @@ def test_missing_and_mistyped_columns_are_all_named(spark, small_data):
 
 
 def test_a_catalog_table_is_read_without_its_extra_columns(spark, small_data):
-    flights = read_table(spark, small_data, "flights")
-    flights.withColumn("note", F.lit("x")).createOrReplaceTempView("raw_flights")
-    assert read_source(spark, "raw_flights", TABLES["flights"]).columns == flights.columns
+    scores = read_table(spark, small_data, "flight_scores")
+    scores.withColumn("note", F.lit("x")).write.saveAsTable("flight_scores")
+    assert read_table(spark, "catalog:default", "flight_scores").columns == scores.columns
+    metrics = stream_model_metrics(spark, "catalog:default")
+    assert_same_rows(metrics, run_definition("stream_model_metrics", small_data))
 
 
 def test_a_stopped_write_stays_invisible(spark, tmp_path):
