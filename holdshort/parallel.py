@@ -1,4 +1,4 @@
-"""Run independent fits side by side, so that one's short jobs fill the pauses of another."""
+"""Submit independent Spark work side by side, so that one job fills the pauses of another."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -8,7 +8,7 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-MAX_CONCURRENT_FITS = 8
+MAX_AT_ONCE = 12
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -18,7 +18,7 @@ def side_by_side(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
     """`work` for each item, in order. The threads keep the caller's job group and scratch scope."""
-    with ThreadPoolExecutor(MAX_CONCURRENT_FITS) as pool:
+    with ThreadPoolExecutor(MAX_AT_ONCE) as pool:
         started = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
             for item in items

@@ -111,8 +111,6 @@ def add_context(
     labelled flights in the `ADDITIVE` statistics; see `opening_totals`.
     """
     keep = list(flights.columns if keep is None else keep)
-    if not names:
-        return flights.select(*keep)
     statistics, features = {}, []
     for name in names:
         formula, inputs = FORMULAS.get(name, (lambda statistic: statistic, [name]))

@@ -1,10 +1,12 @@
 """Assemble any choice of features for every usable flight."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 
 from holdshort.functions.binning import EqualWidthBins
+from holdshort.parallel import side_by_side
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import date_columns
 from holdshort.plans.features import catalog, context, rowwise, sizes
@@ -27,14 +29,20 @@ def feature_table(
     keep = flights.usable.columns
     if _FROM_OWN_FIELDS.isdisjoint(columns):
         keep = [name for name in keep if name == "row_id" or name in columns]
-    rows = flights.usable
-    if names := context_needed(columns, basis):
-        rows = context.add_context(rows, names, keep, flights.sample)
-    return finish_features(rows, columns, flights, flights.continuous_date, basis)
+
+    def with_context() -> DataFrame:
+        if names := context_needed(columns, basis):
+            return context.add_context(flights.usable, names, keep, flights.sample)
+        return flights.usable
+
+    # Both halves start with short passes over the table, and neither needs the other's.
+    halves = [with_context, lambda: row_features(columns, flights, flights.continuous_date, basis)]
+    rows, steps = side_by_side(flights.raw.sparkSession, operator.call, halves)
+    return apply_steps(rows, steps).select(*columns)
 
 
 def context_needed(columns: Sequence[str], basis: SizeBasis) -> list[str]:
-    """The features to ask `add_context` for, so that `finish_features` can give `columns`."""
+    """The features to ask `add_context` for, so that `row_features` can give `columns`."""
     names = [name for name in columns if name in context.STATISTICS or name in context.FORMULAS]
     if _SIZED.intersection(columns):
         names += basis.size_columns.values()
@@ -43,34 +51,37 @@ def context_needed(columns: Sequence[str], basis: SizeBasis) -> list[str]:
     return list(dict.fromkeys(names))
 
 
-def finish_features(
-    rows: DataFrame,
+def row_features(
     columns: Sequence[str],
     history: Flights,
     day: Callable[[], Column],
     basis: SizeBasis = SizeBasis.TOTAL,
-) -> DataFrame:
-    """Add the row-by-row features to flights that have their context, and select `columns`.
+) -> list[dict[str, Column]]:
+    """The row-by-row steps that give `columns` to flights that already have their context.
 
     Bin edges and size cuts are those of `history`. `day` gives each row's continuous date and is
     only called if a column needs it.
     """
-    wanted = set(columns)
-    if wanted & _DATED:
-        rows = rows.withColumns(date_columns(day()))
-    if wanted & _SIZED:
-        rows = rows.withColumns(sizes.size_flags(history.usable, basis))
-    if "carrier_distance" in wanted:
-        rows = rows.withColumns(rowwise.carrier_distance(EqualWidthBins(*history.distance_range)))
-    families = [
+
+    def carrier_distance() -> dict[str, Column]:
+        return rowwise.carrier_distance(EqualWidthBins(*history.distance_range))
+
+    steps = [
+        (_DATED, lambda: date_columns(day())),
         (catalog.CALENDAR, rowwise.calendar),
         (catalog.CROSSES, rowwise.crosses),
         (catalog.TIME_AND_DISTANCE, rowwise.daypart_flags),
         (catalog.TIME_AND_DISTANCE, rowwise.distance_terms),
+        (["carrier_distance"], carrier_distance),
+        (_SIZED, lambda: sizes.size_flags(history.usable, basis)),
         (["small_airline_delay_impact"], sizes.small_airline_impact),
         ([catalog.NOISE], rowwise.noise),
     ]
-    for names, family in families:
-        if wanted.intersection(names):
-            rows = rows.withColumns(family())
-    return rows.select(*columns)
+    return [step() for needed_by, step in steps if set(needed_by).intersection(columns)]
+
+
+def apply_steps(rows: DataFrame, steps: Iterable[dict[str, Column]]) -> DataFrame:
+    """Add each step's columns in turn, so that a step may use those of the steps before it."""
+    for step in steps:
+        rows = rows.withColumns(step)
+    return rows

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from holdshort.functions.metrics import CONFUSION_CELLS, error_rates
 from holdshort.models.boosting import best_round
 from holdshort.models.classifier import Classifier, Trainer
-from holdshort.models.parallel import side_by_side
 from holdshort.models.selection import eliminate_features
 from holdshort.models.spec import Boosting
 from holdshort.operators.evaluation import classification_metrics, score_metrics
 from holdshort.operators.splits import class_weights, quantile_day
+from holdshort.parallel import side_by_side
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.features.catalog import NOISE
 from holdshort.plans.features.schedule import schedule_features
