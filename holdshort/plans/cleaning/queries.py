@@ -97,13 +97,16 @@ def continuous_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chronological_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number all raw records from 1 by month, day and time, with unreadable values last."""
-    fields = ["month_of_year", "day_of_month", "dep_time"]
-    numbers = {name: prefixed_int(F.col(name)) for name in fields[:2]}
-    numbers["dep_time"] = Rules().departure()
-    keys = {f"{name}_key": F.coalesce(number, F.lit(2**31)) for name, number in numbers.items()}
+    fields = {
+        "month_of_year": prefixed_int(F.col("month_of_year")),
+        "day_of_month": prefixed_int(F.col("day_of_month")),
+        "dep_time": Rules().departure(),
+    }
+    above_any_int = F.lit(2**31)
+    keys = {f"{name}_key": F.coalesce(number, above_any_int) for name, number in fields.items()}
 
     def sortable(raw: DataFrame) -> DataFrame:
-        return raw.withColumns(keys | numbers).select("row_id", *fields, *keys)
+        return raw.withColumns(keys | fields).select("row_id", *fields, *keys)
 
     raw = read_table(spark, data_dir, "flights")
     sample = Sample.draw(raw).transform(sortable)

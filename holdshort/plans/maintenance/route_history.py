@@ -50,6 +50,7 @@ class RouteHistory:
         their rows that changed are written.
         """
         stored = self.table.read()
+        # A withdrawn flight stays as an empty record: unusable, and closing no gap.
         erased = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in FLIGHT_FIELDS}
         changes = corrections.effective_changes(log, stored).withColumns(erased)
         new = materialize(feature_store.typed_records(changes, CHANGE_ORDER), "corrected-flights")

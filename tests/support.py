@@ -47,7 +47,10 @@ def write_rows(data_dir: Path, name: str, rows: Iterable[Mapping]) -> str:
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     file = folder / f"part-{len(list(folder.iterdir())):04d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), schema), file)
+    # A running stream must never see half a file.
+    unfinished = folder / ".unfinished"
+    pq.write_table(pa.Table.from_pylist(list(rows), schema), unfinished)
+    unfinished.rename(file)
     return str(data_dir)
 
 

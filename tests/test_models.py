@@ -110,3 +110,11 @@ def test_a_search_judges_every_candidate_on_every_fold(sides):
     assert [sum(trial.fold_rows) for trial in search.trials] == [900, 900]
     assert search.best.mean_auc == max(trial.mean_auc for trial in search.trials) > 0.65
     assert max(tree.depth for tree in search.model.trees.trees) == search.best.settings.tree_depth
+
+
+def test_a_drift_in_the_label_rate_does_not_mislead_a_search(table):
+    late_and_lucky = (F.col("row_id") > 900) & (F.col("noise") < 0.6)
+    drifting = table.withColumn("target", F.when(late_and_lucky, 1).otherwise(F.col("target")))
+    spec = FeatureSpec(("colour",), ("size", "time"), "target", "day", "row_id")
+    timed = drifting.withColumn("time", F.col("row_id"))
+    assert tuning.search(spec, timed, None, [SMALL], ["row_id"]).best.mean_auc > 0.6

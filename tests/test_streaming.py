@@ -1,5 +1,8 @@
 """Streams give the same tables whatever the order of arrival, the batches and the restarts."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from holdshort.models.spec import Boosting
@@ -59,6 +62,25 @@ def test_every_reported_flight_ends_in_one_table_once(spark, odd_data, tmp_path)
     assert {"bad_date", "bad_time", "missing_label"} <= set(column(quarantine, "reason"))
 
 
+def test_a_stream_with_an_interval_keeps_taking_in_files(spark, odd_data, tmp_path):
+    rows = read_rows(odd_data, "flight_scores")
+    data = write_rows(tmp_path, "flight_scores", rows[:300])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(queries.stream_model_metrics, spark, data, interval="1 second")
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        for stream in spark.streams.active:
+            try:
+                stream.processAllAvailable()
+                write_rows(tmp_path, "flight_scores", rows[300:])
+                # The first wait may end on a listing that began before the file was there.
+                stream.processAllAvailable()
+                stream.processAllAvailable()
+            finally:
+                stream.stop()
+    assert_same_rows(job.result(), run_definition("stream_model_metrics", odd_data))
+
+
 def test_scores_depend_on_neither_labels_nor_batches(spark, tmp_path):
     folder, output = tmp_path / "data", str(tmp_path / "output")
     history = [
