@@ -113,8 +113,11 @@ def test_a_search_judges_every_candidate_on_every_fold(sides):
 
 
 def test_a_drift_in_the_label_rate_does_not_mislead_a_search(table):
-    late_and_lucky = (F.col("row_id") > 900) & (F.col("noise") < 0.6)
-    drifting = table.withColumn("target", F.when(late_and_lucky, 1).otherwise(F.col("target")))
-    spec = FeatureSpec(("colour",), ("size", "time"), "target", "day", "row_id")
-    timed = drifting.withColumn("time", F.col("row_id"))
-    assert tuning.search(spec, timed, None, [SMALL], ["row_id"]).best.mean_auc > 0.6
+    # Positives thin out over time, so their fold border comes well before that of the negatives.
+    chance = 0.55 + 0.35 * (F.col("size") > 0.5).cast("int") - 0.5 * F.col("row_id") / 1200
+    # A split sees only a third of the features; with many copies it always has both to pick from.
+    copies = {f"{name}_{n}": F.col(name) for name in ("size", "row_id") for n in range(15)}
+    drifting = table.withColumns({"target": (F.col("noise") < chance).cast("int"), **copies})
+    spec = FeatureSpec((), tuple(copies), "target", "day", "row_id")
+    stump = Boosting(tree_depth=1, round_limit=1, min_leaf_rows=5)
+    assert min(tuning.search(spec, drifting, None, [stump], ["row_id"]).best.fold_aucs) > 0.6
