@@ -6,6 +6,7 @@ only learn to copy, and few pieces of any one source.
 
 import math
 from bisect import bisect_left, insort
+from collections import Counter
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -31,8 +32,9 @@ def pack(
 
     A document is cut only if it exceeds a bin, into full pieces and a rest. Pieces are dealt at
     random into shards of about `shard_pieces`, whatever their source or cluster, and each shard is
-    packed longest piece first, ties by id. A bin takes at most `per_source` pieces of one source
-    and one piece of a cluster; a null source or cluster conflicts with nothing.
+    packed hardest piece first: those of its largest clusters, then the longest, ties by id. A bin
+    takes at most `per_source` pieces of one source and one piece of a cluster; a null source or
+    cluster conflicts with nothing.
 
     Returns one row per piece: `bin_id`, its `bin_offset` there, `doc_id` and `variant`, `copy`,
     `doc_offset`, `n_tokens`, `source` and `cluster`. Repeated rows are packed once each, as copies
@@ -64,6 +66,9 @@ def pack(
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by(order)
+        clusters = list(_bits(shard["cluster"]))
+        sizes = Counter(filter(None, clusters))
+        shard = shard.take(sorted(range(len(shard)), key=lambda row: -sizes.get(clusters[row], 1)))
         wanted = zip(shard["n_tokens"].to_pylist(), _bits(shard["source"]), _bits(shard["cluster"]))
         bins, starts = zip(*best_fit(wanted, capacity, per_source))
         first = shard["shard"][0].as_py()
@@ -83,7 +88,7 @@ def packed_texts(placements: DataFrame, docs: DataFrame, separator: str = "\n\n"
     texts = keyed_texts(docs).dropDuplicates(KEY)
     words = F.regexp_extract_all(F.col("text").cast("string"), F.lit(WORD), 0)
     piece = F.struct("bin_id", "bin_offset", "doc_id", "doc_offset", "n_tokens")
-    wanted = placements.dropna(subset="bin_id").groupBy(*KEY, "copy")
+    placed = placements.dropna(subset="bin_id").withColumn("doc", key_columns()[0])
 
     def with_text(piece: Column) -> Column:
         start, length = (piece.doc_offset + 1).cast("int"), piece.n_tokens.cast("int")
@@ -91,7 +96,8 @@ def packed_texts(placements: DataFrame, docs: DataFrame, separator: str = "\n\n"
 
     content = F.sort_array(F.collect_list(F.struct("bin_offset", "doc_id", "text")))
     return (
-        wanted.agg(F.collect_list(piece).alias("pieces"))
+        placed.groupBy(*KEY, "copy")
+        .agg(F.collect_list(piece).alias("pieces"))
         .join(texts, KEY)
         .select("pieces", words.alias("words"))
         .select(F.inline(F.transform("pieces", with_text)))
