@@ -10,7 +10,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +24,8 @@ from holdshort.llm.staging import salted_join, shuffle_partitions, stage, staged
 
 _EXPECTED_DEPTH, _MAX_DEPTH = 4, 24
 _PROBES = 4
+# The part of the allowed misses that may be due to unlucky signatures.
+_SIGNATURE_RISK = 0.01
 
 
 @dataclass(frozen=True)
@@ -41,9 +43,10 @@ class PathSettings:
 
     @property
     def least_agreement(self) -> float:
-        """Signatures pass for similar down to four standard deviations below the threshold."""
-        spread = math.sqrt(self.threshold * (1 - self.threshold) / SIGNATURE_TOKENS)
-        return self.threshold - 4 * spread
+        """The share of equal tokens that a pair at the threshold all but surely reaches."""
+        p, n = self.threshold, SIGNATURE_TOKENS
+        at_most = accumulate(math.comb(n, k) * p**k * (1 - p) ** (n - k) for k in range(n + 1))
+        return sum(chance <= _SIGNATURE_RISK * (1 - self.recall) for chance in at_most) / n
 
     def survival(self, depth: int) -> float:
         """The chance that a pair at the threshold shares a bucket at this depth of one tree."""
@@ -62,9 +65,10 @@ def candidate_links(sets: DataFrame, settings: PathSettings) -> DataFrame:
     A bucket gives at most one link per member, never one per pair.
     """
     links, n_trees, missed, depth = [], 0, 1.0, _EXPECTED_DEPTH
-    while missed > 1 - settings.recall:
+    allowed = (1 - _SIGNATURE_RISK) * (1 - settings.recall)
+    while missed > allowed:
         more = 1
-        while missed * (1 - settings.survival(depth)) ** more > 1 - settings.recall:
+        while missed * (1 - settings.survival(depth)) ** more > allowed:
             more += 1
         found, depth = _grow_trees(sets, range(n_trees, n_trees + more), settings)
         links.append(found)
