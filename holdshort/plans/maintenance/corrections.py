@@ -41,7 +41,7 @@ def effective_changes(log: DataFrame, stored: DataFrame) -> DataFrame:
 
 def apply_corrections(table: KeyedTable, log: DataFrame) -> None:
     """Update, insert and withdraw flights. Applying a log again changes nothing."""
-    table.upsert(effective_changes(log, table.read()))
+    table.upsert(effective_changes(log, table.read(near=log)))
 
 
 def current_flights(table: KeyedTable) -> DataFrame:

@@ -49,13 +49,15 @@ class RouteHistory:
         Only the routes that a corrected flight leaves or joins are worked out again, and only
         their rows that changed are written.
         """
-        stored = self.table.read()
+        stored, nearby = self.table.read(), self.table.read(near=log)
         # A withdrawn flight stays as an empty record: unusable, and closing no gap.
         erased = {name: F.when(~F.col("withdrawn"), F.col(name)) for name in FLIGHT_FIELDS}
-        changes = corrections.effective_changes(log, stored).withColumns(erased)
+        changes = corrections.effective_changes(log, nearby).withColumns(erased)
         new = materialize(feature_store.typed_records(changes, CHANGE_ORDER), "corrected-flights")
+        if new.isEmpty():
+            return
 
-        old = stored.join(new, "row_id", "left_semi")
+        old = nearby.join(new, "row_id", "left_semi")
         touched = old.unionByName(new, allowMissingColumns=True).where("usable")
         on_touched_routes = rows_sharing_key(stored.where("usable"), touched, ROUTE, "row_id")
         neighbours = on_touched_routes.join(new, "row_id", "left_anti")

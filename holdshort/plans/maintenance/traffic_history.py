@@ -34,7 +34,7 @@ class TrafficHistory:
     @property
     def table(self) -> KeyedTable:
         columns = {**RECORD_COLUMNS, **feature_store.feature_columns(FEATURES)}
-        return KeyedTable(self.folder / "history", columns, ["row_id"])
+        return KeyedTable(self.folder / "history", columns, ["row_id"], day="flight_date")
 
     def build(self, raw: DataFrame) -> None:
         """Store the features of a raw flight table, unless the table exists already."""

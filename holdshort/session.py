@@ -1,4 +1,7 @@
-"""Spark settings that the jobs rely on. A value that the user has set is never changed."""
+"""Spark settings that suit the jobs. A value that the user has set is never changed."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -7,15 +10,23 @@ DEFAULTS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Any lower value has Spark measure the batch after every row. The row limit still applies.
     "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    # Stream state that never expires would outgrow the default store, which lives on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    """Set those of the `DEFAULTS` that the session leaves open. The table readers call this."""
-    for setting, value in DEFAULTS.items():
-        if spark.conf.get(setting, None) is None:
-            spark.conf.set(setting, value)
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str] = DEFAULTS) -> list[str]:
+    """Set those settings that the session leaves open, and name them. They only affect speed."""
+    unset = [setting for setting in defaults if spark.conf.get(setting, None) is None]
+    for setting in unset:
+        spark.conf.set(setting, defaults[setting])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Like `apply_defaults`, but only until the block ends."""
+    applied = apply_defaults(spark, defaults)
+    try:
+        yield
+    finally:
+        for setting in applied:
+            spark.conf.unset(setting)

@@ -1,10 +1,11 @@
 """Folders on the storage that all machines of the cluster share."""
 
+import json
 import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names in `spark.checkpoint.dir`.
 
-    Only a local session may leave it unset, and then gets a temporary folder.
+    Only a local session may leave it unset, and then gets a temporary folder until it ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -25,6 +26,8 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.split("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="holdshort-")
+        filesystem, path = _resolve(spark, folder)
+        filesystem.deleteOnExit(path)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -38,18 +41,26 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
     """Compute a table once, for several readers, in a way that survives the loss of executors.
 
-    It is written to a new folder as Parquet, so readers can still prune columns and files. That
-    folder is removed at the end of the enclosing `scratch_scope`, or else of the application.
+    It is written to a `scratch_folder` as Parquet, so readers can still prune columns and files.
+    """
+    with scratch_folder(df.sparkSession, purpose) as folder:
+        df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new path for the block to write to.
+
+    What it writes is removed at the end of the enclosing `scratch_scope`, or of the application.
     """
-    spark = df.sparkSession
     folder = new_folder(spark, purpose)
-    df.write.parquet(folder)
+    yield folder
     filesystem, path = _resolve(spark, folder)
     if scope := _scope.get():
         scope.callback(filesystem.delete, path, True)
     else:
         filesystem.deleteOnExit(path)
-    return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
@@ -60,10 +71,24 @@ def scratch_scope() -> Iterator[None]:
         yield
 
 
-def subfolders_with(spark: SparkSession, folder: str, marker: str) -> list[str]:
-    """The names of the subfolders that hold a file called `marker`."""
-    filesystem, pattern = _resolve(spark, posixpath.join(folder, "*", marker))
-    return [found.getPath().getParent().getName() for found in filesystem.globStatus(pattern) or []]
+def folders_with(spark: SparkSession, pattern: str, marker: str) -> list[str]:
+    """The paths, without a scheme, of the folders that match a pattern and hold a file `marker`."""
+    filesystem, files = _resolve(spark, posixpath.join(pattern, marker))
+    found = filesystem.globStatus(files) or []
+    return [posixpath.dirname(file.getPath().toUri().getPath()) for file in found]
+
+
+def write_json(spark: SparkSession, file: str, content: dict) -> None:
+    """Write a small file, which must not exist yet."""
+    filesystem, path = _resolve(spark, file)
+    with closing(filesystem.create(path, False)) as stream:
+        stream.write(json.dumps(content).encode())
+
+
+def read_json(spark: SparkSession, file: str) -> dict:
+    filesystem, path = _resolve(spark, file)
+    with closing(filesystem.open(path)) as stream:
+        return json.loads(stream.readAllBytes())
 
 
 def create_marker(spark: SparkSession, folder: str, marker: str) -> None:

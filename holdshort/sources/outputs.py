@@ -9,33 +9,31 @@ write to an output folder.
 import logging
 import posixpath
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from holdshort.sources.folders import create_marker, new_folder, subfolders_with
+from holdshort.sources.folders import create_marker, folders_with, new_folder, read_json, write_json
 
 COMPLETE = "_COMPLETE"
+_NOTE = "_note.json"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Version:
-    """One set of tables, in a subfolder named `<number>.<label>.<attempt>`."""
+    """One set of tables, in a subfolder named `<number>/<attempt>`."""
 
     spark: SparkSession
     folder: str
 
     @property
     def number(self) -> int:
-        return int(posixpath.basename(self.folder).split(".")[0])
-
-    @property
-    def label(self) -> str:
-        return posixpath.basename(self.folder).split(".")[1]
+        return int(self.folder.split("/")[-2])
 
     def path(self, name: str) -> str:
         return posixpath.join(self.folder, name)
@@ -43,11 +41,24 @@ class Version:
     def write(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Write a table and return it as read back, so that it is not computed again."""
         df.write.parquet(self.path(name), partitionBy=partition_by)
-        return self.spark.read.schema(df.schema).parquet(self.path(name)).select(*df.columns)
+        stored = self.spark.read.schema(df.schema).parquet(self.path(name))
+        return stored.select(*df.columns) if partition_by else stored
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def write_note(self, note: dict) -> None:
+        """Store a few facts beside the tables, which can be read without a Spark job."""
+        write_json(self.spark, self.path(_NOTE), note)
+
+    def read_note(self) -> dict:
+        return read_json(self.spark, self.path(_NOTE))
+
+    def complete(self) -> None:
+        """Show this version to readers."""
+        create_marker(self.spark, self.folder, COMPLETE)
+        _log.info("Published %s", self.folder)
+
 
 @dataclass(frozen=True)
 class OutputFolder:
@@ -59,32 +70,49 @@ class OutputFolder:
     def __truediv__(self, name: str) -> "OutputFolder":
         return OutputFolder(self.spark, posixpath.join(self.path, name))
 
+    def exists(self) -> bool:
+        return self.version(1) is not None
+
+    def version(self, number: int) -> Version | None:
+        return next(iter(self._matching(f"{number:09d}")), None)
+
     def versions(self) -> list[Version]:
         """The complete versions, oldest first."""
-        names = sorted(subfolders_with(self.spark, self.path, COMPLETE))
-        return [Version(self.spark, posixpath.join(self.path, name)) for name in names]
+        return self._matching("[0-9]" * 9)
 
     def latest(self) -> Version:
-        versions = self.versions()
-        if not versions:
+        if not (version := self.version(self._count())):
             raise FileNotFoundError(f"{self.path} holds no complete output")
-        return versions[-1]
+        return version
+
+    def draft(self) -> Version:
+        """The next version, which counts only once it is `complete`."""
+        attempt = posixpath.join(self.path, f"{self._count() + 1:09d}", uuid.uuid4().hex[:8])
+        return Version(self.spark, attempt)
 
     @contextmanager
-    def publish(self, label: str = "run") -> Iterator[Version]:
+    def publish(self) -> Iterator[Version]:
         """Write the next version, which becomes visible if the block ends without an error."""
-        number = max((version.number for version in self.versions()), default=0) + 1
-        name = f"{number:09d}.{label}.{uuid.uuid4().hex[:8]}"
-        version = Version(self.spark, posixpath.join(self.path, name))
+        version = self.draft()
         yield version
-        create_marker(self.spark, version.folder, COMPLETE)
-        _log.info("Published %s", version.folder)
+        version.complete()
 
     def publish_table(self, name: str, df: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Publish a version with a single table, and return that table as read back."""
         with self.publish() as version:
             return version.write(name, df, partition_by)
 
+    def _count(self) -> int:
+        """Versions are numbered from 1 without gaps, so bisection finds the last without a list."""
+        absent = 1
+        while self.version(absent):
+            absent *= 2
+        return bisect_left(range(1, absent), True, absent // 2, key=lambda n: not self.version(n))
+
+    def _matching(self, number: str) -> list[Version]:
+        found = sorted(folders_with(self.spark, posixpath.join(self.path, number, "*"), COMPLETE))
+        return [Version(self.spark, posixpath.join(self.path, *f.split("/")[-2:])) for f in found]
+
 
 def output_folder(spark: SparkSession, path: str | None, job: str) -> OutputFolder:
     """The folder at `path`, or a new one on shared storage if the caller has named none."""

@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from holdshort.session import apply_defaults
 from holdshort.sources.schemas import TABLES, Columns, ddl
 
 CATALOG_PREFIX = "catalog:"
@@ -35,12 +34,15 @@ def conform(df: DataFrame, columns: Columns, source: str = "input") -> DataFrame
     return df.select(*(df[name].cast(columns[name]) if name in zoned else name for name in columns))
 
 
-def read_source(spark: SparkSession, source: str, columns: Columns) -> DataFrame:
-    """Read a Parquet path, or a catalog table if `source` does not look like a path."""
-    apply_defaults(spark)
+def open_source(spark: SparkSession, source: str) -> DataFrame:
+    """All columns of a Parquet path, or of a catalog table if `source` is no path."""
     is_path = "/" in source or source.endswith(".parquet")
-    df = spark.read.parquet(source) if is_path else spark.read.table(source)
-    return conform(df, columns, source)
+    return spark.read.parquet(source) if is_path else spark.read.table(source)
+
+
+def read_source(spark: SparkSession, source: str, columns: Columns) -> DataFrame:
+    """The declared columns of a path or a catalog table."""
+    return conform(open_source(spark, source), columns, source)
 
 
 def table_source(data_dir: str, name: str) -> str:

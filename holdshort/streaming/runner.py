@@ -7,10 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from holdshort.sources.folders import scratch_scope
-from holdshort.sources.keyed_table import KeyedTable
+from holdshort.session import temporary_defaults
+from holdshort.sources.folders import read_json, scratch_scope
+from holdshort.sources.keyed_table import Batch, KeyedTable
 from holdshort.sources.outputs import OutputFolder
 
+# Stream state that never expires would outgrow the default store, which lives on the heap.
+_STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+}
+
 
 @dataclass(frozen=True)
 class StreamRunner:
@@ -41,40 +49,47 @@ class StreamRunner:
         stream: DataFrame,
         changed_rows: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
-        """Upsert each batch, or else `changed_rows(batch, stored rows)`, and return the table."""
+        """Upsert each batch, or else `changed_rows(batch, stored rows)`, and return the table.
+
+        Only the partitions that a batch's rows fall into are read as its stored rows.
+        """
 
-        def upsert(batch: DataFrame, change: str) -> None:
-            if not table.has_applied(change):
-                table.upsert(changed_rows(batch, table.read()) if changed_rows else batch, change)
+        def upsert(rows: DataFrame, batch: Batch) -> None:
+            if not table.has_applied(batch):
+                changes = changed_rows(rows, table.read(near=rows)) if changed_rows else rows
+                table.upsert(changes, batch)
 
         self.for_each_batch(stream, upsert)
         return table.read()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> None:
-        """Call `handle` with each batch's new or updated rows, and a name for that batch.
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, Batch], None]) -> None:
+        """Call `handle` with each batch's new or updated rows. After a stop one may come again."""
+        metadata = posixpath.join(self._checkpoint("batches"), "metadata")
 
-        After a stop the last batch may come again, under the same name.
-        """
-
-        def process(batch: DataFrame, number: int) -> None:
+        def process(rows: DataFrame, number: int) -> None:
             # Counting runs the batch exactly once and in full, which commits the stream's state.
-            batch.persist()
+            rows.persist()
             try:
-                if batch.count():
+                if rows.count():
                     with scratch_scope():
-                        handle(batch, f"batch{number}")
+                        handle(rows, Batch(read_json(self.folder.spark, metadata)["id"], number))
             finally:
-                batch.unpersist()
+                rows.unpersist()
 
         self._run({"batches": stream.writeStream.outputMode("update").foreachBatch(process)})
 
+    def _checkpoint(self, name: str) -> str:
+        return posixpath.join(self.folder.path, "checkpoints", name)
+
     def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         running = []
         try:
-            for name, writer in writers.items():
-                checkpoint = posixpath.join(self.folder.path, "checkpoints", name)
-                running.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+            # A query keeps the settings that it was started with.
+            with temporary_defaults(self.folder.spark, _STATE_STORE):
+                for name, writer in writers.items():
+                    writer = writer.trigger(**trigger)
+                    running.append(writer.start(checkpointLocation=self._checkpoint(name)))
             # Taking turns lets a failure of any one stream surface while the others still run.
             while not all([query.awaitTermination(1) for query in running]):
                 continue

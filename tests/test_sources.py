@@ -2,16 +2,17 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from holdshort.sources.folders import materialize, scratch_scope, shared_folder
-from holdshort.sources.keyed_table import KeyedTable
+from holdshort.sources.keyed_table import AppendedTable, Batch, ForeignStream, KeyedTable
 from holdshort.sources.outputs import OutputFolder
 from holdshort.sources.readers import SchemaMismatch, conform, read_table, small_table
 from holdshort.sources.schemas import TABLES
 from holdshort.streaming.queries import stream_model_metrics
-from tests.support import assert_same_rows, run_definition
+from tests.support import assert_same_rows, column, run_definition
 
 PAIRS = {"key": "int", "value": "string"}
 
@@ -45,17 +46,55 @@ def test_a_stopped_write_stays_invisible(spark, tmp_path):
     assert folder.latest().number == 2
 
 
-def test_upserts_replace_rows_by_key_across_full_copies(spark, tmp_path):
-    table = KeyedTable(OutputFolder(spark, str(tmp_path)), PAIRS, ["key"], max_changes=2)
+def test_reading_leaves_the_session_as_it_was(spark, small_data):
+    fresh = spark.newSession()
+    before = fresh.conf.getAll
+    read_table(fresh, small_data, "flights")
+    assert fresh.conf.getAll == before
+
+
+def test_upserts_replace_rows_by_key_across_merged_layers(spark, tmp_path):
+    table = KeyedTable(OutputFolder(spark, str(tmp_path)), PAIRS, ["key"], max_layers=2)
     assert table.read().count() == 0
     expected = {}
     for step in range(6):
         rows = {0: f"step {step}", step + 1: None, step + 2: "early"}
-        table.upsert(small_table(spark, rows.items(), PAIRS), f"step{step}")
+        table.upsert(small_table(spark, rows.items(), PAIRS), Batch("stream", step))
         expected |= rows
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert table.has_applied("step1") and not table.has_applied("step6")
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+    assert table.has_applied(Batch("stream", 1)) and not table.has_applied(Batch("stream", 6))
+    assert len(table.read(near=small_table(spark, [(0, "")], PAIRS)).inputFiles()) <= 2
+
+
+def test_small_batches_rewrite_and_read_only_what_they_touch(spark, tmp_path, monkeypatch):
+    def rows(low: int, high: int, value: int):
+        day = "date_add(date '2000-01-06', int(id div 1000) * 7) AS day"
+        return spark.range(low, high, 1, 1).selectExpr("id AS key", day, f"{value} AS value")
+
+    folder = OutputFolder(spark, str(tmp_path))
+    table = KeyedTable(folder, dict(rows(0, 0, 0).dtypes), ["key"], day="day")
+    table.upsert(rows(0, 5_000, 0))
+    first_files = set(table.read().inputFiles())
+    monkeypatch.delattr(OutputFolder, "versions")
+    for step in range(1, 41):
+        table.upsert(rows(step, step + 2, step))
+    table.upsert(rows(0, 0, 0))
+
+    assert folder.latest().number == 41
+    assert first_files < set(table.read().inputFiles())
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) < 5_300
+    assert column(table.read(), "value", "key") == [*range(41), 40] + [0] * 4_958
+    (file,) = table.read(near=rows(3_000, 3_001, 0)).inputFiles()
+    assert "2000-01-27" in file and file in first_files
+
+
+def test_an_appended_table_takes_each_batch_of_one_stream_once(spark, tmp_path):
+    table = AppendedTable(OutputFolder(spark, str(tmp_path)), PAIRS)
+    for number in (0, 1, 1):
+        table.append(small_table(spark, [(number, "a")], PAIRS), Batch("stream", number))
+    assert column(table.read(), "key", "key") == [0, 1] and table.count() == 2
+    with pytest.raises(ForeignStream):
+        table.append(table.read(), Batch("another stream", 0))
 
 
 def test_scratch_tables_are_shared_and_end_with_their_scope(spark):
