@@ -4,12 +4,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from holdshort.operators.lookups import Lookup
 
@@ -22,40 +18,12 @@ class CategoryTable:
     payload: str
 
     def replace(self, df: DataFrame, features: Sequence[str], row_id: str) -> DataFrame:
-        """Replace each feature by its value's payload; null and unknown values give null.
-
-        A large table takes a join per feature. If it is small enough to broadcast, all features
-        are looked up in one step instead, as a dozen joins would copy every row a dozen times.
-        """
-        if not features:
-            return df
-        keys = [F.expr(f"'{name}=' || string(`{name}`)") for name in features]
-        if self._lookup.is_small:
-            found = self._look_up_together(features, keys).alias("_found")
-            others = df.drop(*features).columns
-            return df.select(*others, found).select(*others, "_found.*")
-        interim = {f"_found_{name}": name for name in features}
-        joined = self._lookup.fetch(df, dict(zip(interim, keys, strict=True)), row_id)
-        return joined.drop(*features).withColumnsRenamed(interim)
+        """Replace each feature by its value's payload; null and unknown values give null."""
+        keys = {f"_found_{name}": F.expr(f"'{name}=' || string(`{name}`)") for name in features}
+        joined = self._lookup.fetch(df, keys, row_id)
+        return joined.drop(*features).withColumnsRenamed(dict(zip(keys, features, strict=True)))
 
     @cached_property
     def _lookup(self) -> Lookup:
         columns = ["feature || '=' || feature_value AS _category", f"`{self.payload}` AS _payload"]
         return Lookup(self.table.selectExpr(*columns), ["_category"])
-
-    @cached_property
-    def _broadcast(self) -> Broadcast:
-        entries = self._lookup.table.toArrow().combine_chunks()
-        return self.table.sparkSession.sparkContext.broadcast(entries)
-
-    def _look_up_together(self, names: Sequence[str], keys: Sequence[Column]) -> Column:
-        entries, payload_type = self._broadcast, self.table.schema[self.payload].dataType
-
-        @F.arrow_udf(StructType([StructField(name, payload_type) for name in names]))
-        def look_up(*columns: pa.Array) -> pa.Array:
-            places = pc.index_in(pa.concat_arrays(columns), entries.value["_category"])
-            found, rows = entries.value["_payload"].take(places).combine_chunks(), len(columns[0])
-            parts = [found.slice(number * rows, rows) for number in range(len(columns))]
-            return pa.StructArray.from_arrays(parts, names)
-
-        return look_up(*keys)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
 from holdshort.operators.slicing import SAMPLE_ROWS_PER_RANGE, Sample
+from holdshort.parallel import side_by_side
 from holdshort.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -56,6 +57,15 @@ class Lookup:
         copies = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
         return rows.join(copies.hint("merge"), [*self.keys, "_salt"], "left").drop("_salt")
 
+    @staticmethod
+    def join_all(df: DataFrame, lookups: Sequence["Lookup"], row_id: str) -> DataFrame:
+        """Join several tables in turn, finding the busy keys of all of them in one sample."""
+        small = side_by_side(df.sparkSession, lambda lookup: lookup.is_small, lookups)
+        sample = None if all(small) else Sample.draw(df)
+        for lookup in lookups:
+            df = lookup.join(df, row_id, sample)
+        return df
+
     def fetch(self, df: DataFrame, wanted: Mapping[str, Column], row_id: str) -> DataFrame:
         """Look up several expressions in a table of one key and one value, naming each result.
 
@@ -71,6 +81,12 @@ class Lookup:
         return df
 
 
+def totals_by(df: DataFrame, keys: Sequence[str], **aggregates: Column) -> Lookup:
+    """Named aggregates per key, stored so that they can be rolled up further and joined back."""
+    totals = df.groupBy(*keys).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return Lookup(materialize(totals, "totals"), keys)
+
+
 def rows_sharing_key(
     df: DataFrame, others: DataFrame, keys: Sequence[str], row_id: str
 ) -> DataFrame:

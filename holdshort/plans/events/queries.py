@@ -1,12 +1,15 @@
 """Jobs over the `events` table: many keys, real-valued measures, gaps and repeated rows."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.functions.interactions import share_of_others
 from holdshort.functions.parsing import finite
 from holdshort.operators import statistics as S
+from holdshort.operators.lookups import Lookup, totals_by
 from holdshort.operators.scan import add_statistics
+from holdshort.sources.folders import materialize
 from holdshort.sources.readers import read_table
 
 
@@ -38,32 +41,40 @@ def event_peer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Events without a type or a time get no features.
     """
-    clock = {"day": F.to_date("ts"), "hour": F.hour("ts")}
+    events = _events(spark, data_dir).withColumns({"day": F.to_date("ts"), "hour": F.hour("ts")})
     group = ["event_type", "day"]
-    own_columns = ["event_id", "user_id", "event_type", "ts"]
-    return add_statistics(
-        _events(spark, data_dir).withColumns(clock),
-        order=["user_id", "copy"],
-        statistics={
-            "hour_rows": S.group_count([*group, "hour"]),
-            "group_rows": S.group_count(group),
-            "user_rows": S.group_count([*group, "user_id"]),
-            "distinct_users": S.group_distinct("user_id", group),
-            "first_hour": S.group_min("hour", group),
-            "last_hour": S.group_max("hour", group),
-        },
-        keep=own_columns,
-    ).select(
-        *own_columns,
+    cells = totals_by(events, [*group, "hour", "user_id"], rows=F.count("*")).table
+    hours = totals_by(cells, [*group, "hour"], hour_rows=F.sum("rows"))
+    users = totals_by(cells, [*group, "user_id"], user_rows=F.sum("rows"))
+    groups = totals_by(
+        cells,
+        group,
+        group_rows=F.sum("rows"),
+        distinct_users=F.count_distinct("user_id"),
+        first_hour=F.min("hour"),
+        last_hour=F.max("hour"),
+    )
+    return Lookup.join_all(events, [groups, hours, users], "copy").select(
+        "event_id",
+        "user_id",
+        "event_type",
+        "ts",
         (F.col("hour_rows") - 1).alias("same_hour_peers"),
         "distinct_users",
         share_of_others(F.col("user_rows"), F.col("group_rows")).alias("user_share"),
-        (clock["hour"] == F.col("first_hour")).alias("is_first_hour"),
-        (clock["hour"] == F.col("last_hour")).alias("is_last_hour"),
+        (F.col("hour") == F.col("first_hour")).alias("is_first_hour"),
+        (F.col("hour") == F.col("last_hour")).alias("is_last_hour"),
     )
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The events, with `copy`: a repeatable number that lets identical rows be spread out."""
+    """The events, with `copy`: a repeatable number that lets identical rows be spread out.
+
+    It is a row's place in its Parquet file. Any other source, such as a view, is stored first.
+    """
+    events = read_table(spark, data_dir, "events")
     place_in_file = F.xxhash64("_metadata.file_path", "_metadata.row_index")
-    return read_table(spark, data_dir, "events").withColumn("copy", place_in_file)
+    try:
+        return events.withColumn("copy", place_in_file)
+    except AnalysisException:
+        return materialize(events, "events").withColumn("copy", place_in_file)

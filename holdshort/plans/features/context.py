@@ -111,11 +111,7 @@ def add_context(
     labelled flights in the `ADDITIVE` statistics; see `opening_totals`.
     """
     keep = list(flights.columns if keep is None else keep)
-    statistics, features = {}, []
-    for name in names:
-        formula, inputs = FORMULAS.get(name, (lambda statistic: statistic, [name]))
-        statistics |= {needed: STATISTICS[needed] for needed in inputs}
-        features.append(formula(*map(F.col, inputs)).alias(name))
+    statistics = {needed: STATISTICS[needed] for name in names for needed in _recipe(name)[1]}
     if weight:
         statistics |= {n: ADDITIVE[n].weighted(weight) for n in statistics if n in ADDITIVE}
 
@@ -125,7 +121,13 @@ def add_context(
     compares_hours = _HOUR not in keep and {"first_hour", "last_hour"} & statistics.keys()
     passed_on = [*keep, _HOUR] if compares_hours else keep
     scanned = add_statistics(flights, FLIGHT_ORDER, statistics, passed_on, sample)
-    return scanned.select(*keep, *features)
+    return scanned.select(*keep, *map(from_statistics, names))
+
+
+def from_statistics(name: str) -> Column:
+    """A feature, for rows that have the statistics which it is made of."""
+    formula, inputs = _recipe(name)
+    return formula(*map(F.col, inputs)).alias(name)
 
 
 def opening_totals(flights: DataFrame, keys: Sequence[str], weight: str) -> DataFrame:
@@ -136,3 +138,7 @@ def opening_totals(flights: DataFrame, keys: Sequence[str], weight: str) -> Data
     return flights.groupBy(*keys).agg(
         F.count("target").alias(weight), F.sum("target").alias("target")
     )
+
+
+def _recipe(name: str) -> tuple[Callable[..., Column], list[str]]:
+    return FORMULAS.get(name, (lambda statistic: statistic, [name]))

@@ -15,7 +15,7 @@ from holdshort.operators.lookups import Lookup
 from holdshort.operators.profiling import fill_numeric
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import ROUTE, Rules
-from holdshort.plans.features import catalog, context, rowwise, sizes
+from holdshort.plans.features import catalog, context, peers, rowwise, sizes
 from holdshort.plans.features.rowwise import ENTITIES
 from holdshort.plans.features.schedule import schedule_features
 from holdshort.plans.features.sizes import SizeBasis
@@ -74,7 +74,7 @@ def noise_feature(spark: SparkSession, data_dir: str, seed: int = rowwise.NOISE_
 
 def congestion_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the other flights of the same day, and of the same departure hour at each airport."""
-    return _per_flight(spark, data_dir, catalog.CONGESTION)
+    return peers.congestion(Flights.read(spark, data_dir).usable)
 
 
 def airport_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,12 +94,12 @@ def airport_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def route_competition(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the carriers on a flight's route that day, and its carrier's share of the others."""
-    return _per_flight(spark, data_dir, catalog.COMPETITION)
+    return peers.competition(Flights.read(spark, data_dir).usable)
 
 
 def first_last_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the flights in a carrier's first and last departure hour at an airport each day."""
-    return _per_flight(spark, data_dir, catalog.FIRST_AND_LAST)
+    return peers.first_and_last(Flights.read(spark, data_dir).usable)
 
 
 def entity_sizes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.evaluation import queries as evaluation
+from holdshort.plans.events.queries import event_peer_features
 from holdshort.plans.features import queries as features
 from holdshort.plans.features.route_state import latest_flights
 
@@ -17,7 +18,7 @@ def executed_plan(df: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
-@pytest.mark.parametrize("job", [features.flight_features, features.route_competition])
+@pytest.mark.parametrize("job", [features.flight_features, features.route_delay_history])
 def test_flights_are_read_and_shuffled_once_however_they_are_sliced(
     spark, odd_data, tiny_slices, capsys, job
 ):
@@ -27,10 +28,24 @@ def test_flights_are_read_and_shuffled_once_however_they_are_sliced(
 
 
 def test_nothing_is_carried_when_no_key_is_divided(spark, medium_data, capsys):
-    plan = executed_plan(features.first_last_flights(spark, medium_data), capsys)
+    plan = executed_plan(features.carrier_previous_flight(spark, medium_data), capsys)
     assert plan.count("Exchange") == 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        features.congestion_features,
+        features.route_competition,
+        features.first_last_flights,
+        event_peer_features,
+    ],
+)
+def test_peer_features_need_neither_python_nor_an_order(spark, small_data, capsys, job):
+    plan = executed_plan(job(spark, small_data), capsys)
+    assert not re.search("Python|Arrow|Pandas|Window|Sort", plan)
+
+
 def test_row_features_need_no_shuffle_and_push_their_filters_down(spark, small_data, capsys):
     plan = executed_plan(features.category_crosses(spark, small_data), capsys)
     assert "Exchange" not in plan and "PushedFilters: [IsNotNull(unique_carrier)" in plan
