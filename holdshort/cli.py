@@ -17,6 +17,7 @@ from holdshort.plans.features import queries as features
 from holdshort.plans.maintenance import queries as maintenance
 from holdshort.plans.training import queries as training
 from holdshort.plans.training.job import train_delay_model
+from holdshort.session import apply_defaults
 from holdshort.sources.outputs import OutputFolder
 from holdshort.streaming import queries as streaming
 
@@ -32,7 +33,7 @@ _MODULES = (
     streaming,
 )
 # Options that are handed to a job under their own name.
-_JOB_OPTIONS = ("features", "interval", "model_path", "strict", "legacy")
+_JOB_OPTIONS = ("features", "interval", "model_path", "strict", "legacy", "extra_columns")
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -68,6 +69,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("holdshort").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"holdshort {job.__name__}").getOrCreate()
+    apply_defaults(spark)
     if "output" in accepted:
         result = job(spark, options.source, output=options.output, **given)
     else:
@@ -91,6 +93,7 @@ def _parser() -> argparse.ArgumentParser:
     train = commands.add_parser("train", help="from raw flights to a tuned model and its reports")
     train.add_argument("source", help="catalog table or Parquet path with the raw flights")
     train.add_argument("--legacy", action="store_true", help="use old clock times and size flags")
+    train.add_argument("--extra-columns", action="store_true", help="use all other numeric columns")
 
     for command in (run, train):
         command.add_argument("output", help="folder for the job's tables")

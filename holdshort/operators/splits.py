@@ -45,31 +45,6 @@ def stratified_folds(
     return number_rows(df, order, [label], sample).select(*df.columns, fold.alias("fold"))
 
 
-def between_class_cuts(folded: DataFrame, label: str, order: Sequence[str]) -> Column:
-    """Whether a row lies where one class has moved on to the next fold and another has not yet.
-
-    Classes are cut at different places, and in between a row's fold gives its label away. The
-    result has one such stretch for each border between the `stratified_folds` of `folded`.
-    """
-    place, types = F.struct(*order), dict(folded.dtypes)
-    as_text = ", ".join(f"`{name}`: string" for name in order)
-    stretches = (
-        folded.where("fold > 0")
-        .groupBy("fold", label)
-        .agg(F.min(place).alias("cut"))
-        .groupBy("fold")
-        .agg(*(end("cut").cast(f"struct<{as_text}>") for end in (F.min, F.max)))
-    )
-
-    def point(texts: Sequence[str]) -> Column:
-        return F.struct(*(F.lit(text).cast(types[n]).alias(n) for n, text in zip(order, texts)))
-
-    inside = F.lit(False)
-    for _, first, last in stretches.collect():
-        inside |= (place >= point(first)) & (place < point(last))
-    return inside
-
-
 def class_weights(df: DataFrame, label: str) -> DataFrame:
     """For the labels 0 and 1, the `class_weight` that gives both classes equal total weight."""
 

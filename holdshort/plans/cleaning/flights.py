@@ -1,6 +1,8 @@
 """A raw flight table together with the few whole-table facts that jobs need about it."""
 
-from dataclasses import dataclass
+import math
+from collections.abc import Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import cached_property
 
@@ -8,10 +10,11 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from holdshort.functions import dates
-from holdshort.operators.profiling import missing_counts
+from holdshort.operators.profiling import numeric_columns
 from holdshort.operators.slicing import Sample
-from holdshort.plans.cleaning.rules import CLEAN_COLUMNS, Rules, date_columns, flight_date
-from holdshort.sources.readers import read_table
+from holdshort.plans.cleaning.rules import CLEAN_COLUMNS, CODES, Rules, date_columns, flight_date
+from holdshort.sources.readers import conform, read_table, small_table
+from holdshort.sources.schemas import TABLES
 
 
 @dataclass(frozen=True)
@@ -20,12 +23,28 @@ class Flights:
 
     raw: DataFrame
     rules: Rules = Rules()
+    extra_sources: tuple[str, ...] = ()
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, rules: Rules = Rules()) -> "Flights":
         """The `flights` table of a data folder."""
         return cls(read_table(spark, data_dir, "flights"), rules)
 
+    @classmethod
+    def with_extras(cls, source: DataFrame, rules: Rules = Rules()) -> "Flights":
+        """Raw flights that keep all undeclared numeric columns of their source, with NaN as null.
+
+        Those are renamed `extra_0`, `extra_1` and so on, so that no name can clash with ours.
+        """
+        declared = TABLES["flights"]
+        found = tuple(name for name in numeric_columns(source) if name not in declared)
+        own = {name: f"extra_{place}" for place, name in enumerate(found)}
+        source = source.drop(*(name for name in source.columns if name not in {*declared, *found}))
+        source = source.toDF(*(own.get(name, name) for name in source.columns))
+        types = {name: dtype for name, dtype in source.dtypes if name not in declared}
+        raw = conform(source, {**declared, **types}).replace(math.nan, None)
+        return cls(raw, replace(rules, extras=tuple(own.values())), found)
+
     @cached_property
     def usable(self) -> DataFrame:
         """Typed, complete rows, dated in the base year.
@@ -42,23 +61,26 @@ class Flights:
 
     @cached_property
     def _calendar(self) -> list[Row]:
-        """One row per real date in the table, so at most 366, describing its usable flights.
+        """One row per real date in the table, so at most 366: its flights and filled fields.
 
         Dates are parsed after grouping, once per spelling rather than once per flight.
         """
         distance = F.when(self.rules.is_complete(), F.col("distance"))
+        fields = {name: F.col(name) for name in (*CODES, "distance", *self.rules.extras)}
+        fields |= {name: self.rules.typed_columns()[name] for name in ("hour_of_day", "target")}
+        counted = {"records": F.lit(1), "flights": distance, **fields}
         days = (
             self.raw.groupBy("month_of_year", "day_of_month")
             .agg(
-                F.count(distance).alias("flights"),
                 F.min(distance).alias("shortest"),
                 F.max(distance).alias("longest"),
+                *(F.count(value).alias(name) for name, value in counted.items()),
             )
             .groupBy(flight_date().alias("day"))
             .agg(
-                F.sum("flights").alias("flights"),
                 F.min("shortest").alias("shortest"),
                 F.max("longest").alias("longest"),
+                *(F.sum(name).alias(name) for name in counted),
             )
         )
         return [row for row in days.collect() if row.day is not None]
@@ -96,9 +118,22 @@ class Flights:
 
     def clean(self) -> DataFrame:
         """The clean table: usable flights with their continuous dates."""
-        return self.with_dates(self.usable).select(*CLEAN_COLUMNS)
+        return self.with_dates(self.usable).select(*CLEAN_COLUMNS, *self.rules.extras)
+
+    def missing_values(self, names: Mapping[str, str] | None = None) -> DataFrame:
+        """Nulls per column of the clean table, over all dated records, complete or not.
 
-    def missing_values(self) -> DataFrame:
-        """Nulls per column of the clean table, over all dated records, complete or not."""
-        dated = self.with_dates(self.rules.dated(self.raw))
-        return missing_counts(dated.select(*CLEAN_COLUMNS).drop("row_id"))
+        `names` says under which names to list the further columns.
+        """
+        records = sum(day.records for day in self._calendar)
+
+        def missing(column: str) -> int:
+            field = "hour_of_day" if column == "dep_time" else column
+            return sum(day.records - day[field] for day in self._calendar if field in day)
+
+        columns = [name for name in (*CLEAN_COLUMNS, *self.rules.extras) if name != "row_id"]
+        return small_table(
+            self.raw.sparkSession,
+            [((names or {}).get(name, name), missing(name), records) for name in columns],
+            {"column_name": "string", "missing_rows": "bigint", "total_rows": "bigint"},
+        )

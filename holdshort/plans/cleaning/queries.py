@@ -15,6 +15,7 @@ from holdshort.operators.slicing import Sample
 from holdshort.plans.cleaning import checks, exports
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import Rules, flight_date
+from holdshort.sources.folders import materialize
 from holdshort.sources.outputs import output_folder
 from holdshort.sources.readers import read_table
 
@@ -44,7 +45,7 @@ def load_flight_files(spark: SparkSession, data_dir: str, output: str | None = N
 
     Returns every line that was loaded or set aside, with its status.
     """
-    parsed = exports.parse_lines(read_table(spark, data_dir, "flight_lines"))
+    parsed = materialize(exports.parse_lines(read_table(spark, data_dir, "flight_lines")), "lines")
     exports.store_lines(parsed, output_folder(spark, output, "load_flight_files"))
     return parsed.drop("line_text")
 

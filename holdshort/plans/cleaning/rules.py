@@ -59,10 +59,12 @@ class Rules:
 
     `legacy_times` reads unpadded clock times from the left, which misreads most times before
     02:40 and exists to reproduce results made that way. Flights not yet flown are not `labelled`.
+    `extras` are further columns, which are passed on and must not be null.
     """
 
     legacy_times: bool = False
     labelled: bool = True
+    extras: tuple[str, ...] = ()
 
     @cache
     def departure(self) -> Column:
@@ -89,6 +91,7 @@ class Rules:
             "missing_dest": F.col("dest"),
             "missing_distance": F.col("distance"),
             **({"missing_label": F.col("dep_delayed_15min")} if self.labelled else {}),
+            **{f"missing_{name}": F.col(name) for name in self.extras},
         }
 
     @cache
@@ -102,7 +105,7 @@ class Rules:
         # with a generated column.
         day = F.explode(F.array(flight_date())).alias("flight_date")
         typed = (column.alias(name) for name, column in self.typed_columns().items())
-        rows = raw.select("row_id", day, *CODES, "distance", *typed)
+        rows = raw.select("row_id", day, *CODES, "distance", *typed, *self.extras)
         return rows.where("flight_date IS NOT NULL")
 
     def usable(self, raw: DataFrame) -> DataFrame:

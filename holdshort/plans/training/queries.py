@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from holdshort.functions.metrics import CONFUSION_CELLS, error_rates
 from holdshort.models.boosting import best_round
 from holdshort.models.classifier import Classifier, Trainer
+from holdshort.models.explanation import explain
 from holdshort.models.selection import eliminate_features
-from holdshort.models.spec import Boosting
+from holdshort.models.spec import TRIAL_ROUND_LIMIT, Boosting
 from holdshort.operators.evaluation import classification_metrics, score_metrics
 from holdshort.operators.splits import class_weights, quantile_day
 from holdshort.parallel import side_by_side
@@ -28,9 +29,11 @@ from holdshort.sources.folders import scratch_scope
 from holdshort.sources.outputs import output_folder
 from holdshort.sources.readers import read_table, small_table, table_source
 
+_TRIALS = Boosting(round_limit=TRIAL_ROUND_LIMIT)
+
 
 def delay_model_job(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = _TRIALS
 ) -> DataFrame:
     """Run the whole job, from raw flights to a tuned classifier with its metrics and reports."""
     return train_delay_model(spark, table_source(data_dir, "flights"), output, settings)
@@ -49,10 +52,7 @@ def fit_delay_classifier(
 
 @scratch_scope()
 def early_stopping(
-    spark: SparkSession,
-    data_dir: str,
-    output: str | None = None,
-    settings: Boosting = Boosting(round_limit=70),
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = Boosting()
 ) -> DataFrame:
     """Trace the validation loss until it stops improving, and publish the `model` at its best."""
     sets = _sets(spark, data_dir)
@@ -78,7 +78,7 @@ def early_stopping(
 
 @scratch_scope()
 def grid_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = Boosting()
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = _TRIALS
 ) -> DataFrame:
     """Tune learning rate and depth by two-fold cross-validation, and return each candidate's areas.
 
@@ -101,6 +101,20 @@ def feature_importance_ranking(
     return folder.publish_table("feature_importances", ranking)
 
 
+@scratch_scope()
+def explain_delay_predictions(
+    spark: SparkSession, data_dir: str, output: str | None = None, settings: Boosting = Boosting()
+) -> DataFrame:
+    """Tell how far each feature moves each validation flight's log-odds from the training mean.
+
+    Publishes `explanations`, in which `base_value` and a flight's contributions add up to the
+    log-odds of its `score`.
+    """
+    sets = _sets(spark, data_dir)
+    folder = output_folder(spark, output, "explain_delay_predictions")
+    return folder.publish_table("explanations", explain(sets.fit(settings), sets.validation))
+
+
 @scratch_scope()
 def noise_feature_elimination(
     spark: SparkSession,
@@ -173,7 +187,7 @@ def class_weighted_classifier(
 def rolling_backtest(
     spark: SparkSession,
     data_dir: str,
-    settings: Boosting = Boosting(),
+    settings: Boosting = Boosting(round_limit=100),
     percents: Sequence[int] = (40, 60, 80),
 ) -> DataFrame:
     """Train up to each of several dates and test on the period up to the next, to see drift.

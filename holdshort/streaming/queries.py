@@ -4,13 +4,10 @@ A job takes in everything that has arrived and stops; run it again with the same
 from there. Given an `interval`, such as "1 minute", it keeps running instead.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.models.spec import Boosting
-from holdshort.models.tuning import settings_grid
+from holdshort.models.spec import TRIAL_ROUND_LIMIT, Boosting
 from holdshort.operators.evaluation import classification_metrics
 from holdshort.operators.reshaping import drop_copies, stack_columns
 from holdshort.plans.cleaning.flights import Flights
@@ -19,7 +16,8 @@ from holdshort.plans.evaluation.scores import usable_scores
 from holdshort.plans.features.context import ROUTE_AVERAGES
 from holdshort.plans.features.sizes import by_entity
 from holdshort.plans.maintenance import corrections
-from holdshort.sources.keyed_table import KeyedTable
+from holdshort.plans.training.sets import candidates
+from holdshort.sources.keyed_table import AppendedTable, KeyedTable
 from holdshort.sources.outputs import output_folder
 from holdshort.sources.readers import stream_table
 from holdshort.streaming import feed
@@ -83,7 +81,7 @@ def stream_hourly_congestion(
             F.count_if(F.col("end") == "dest").alias("arrivals"),
         )
     )
-    table = KeyedTable(folder / "hourly_counts", dict(counts.dtypes), ["airport", *hour])
+    table = KeyedTable(folder / "hourly_counts", dict(counts.dtypes), ["airport", *hour], hour[0])
     return StreamRunner(folder, interval).maintain(table, counts)
 
 
@@ -94,7 +92,7 @@ def stream_route_competition(
     folder = output_folder(spark, output, "stream_route_competition")
     flights = feed.reported_flights(spark, data_dir)
     counts = flights.groupBy(*feed.SHARE_KEYS).agg(F.count("*").alias("carrier_flights"))
-    table = KeyedTable(folder / "shares", feed.SHARE_COLUMNS, feed.SHARE_KEYS)
+    table = KeyedTable(folder / "shares", feed.SHARE_COLUMNS, feed.SHARE_KEYS, "continuous_date")
     return StreamRunner(folder, interval).maintain(table, counts, feed.revise_shares)
 
 
@@ -121,7 +119,7 @@ def stream_previous_flight(
 ) -> DataFrame:
     """Give each reported flight its same-day carrier features, revised as late flights arrive."""
     folder = output_folder(spark, output, "stream_previous_flight")
-    table = KeyedTable(folder / "flights", feed.SAME_DAY_COLUMNS, ["row_id"])
+    table = KeyedTable(folder / "flights", feed.SAME_DAY_COLUMNS, ["row_id"], "flight_date")
     flights = feed.reported_flights(spark, data_dir)
     stored = StreamRunner(folder, interval).maintain(table, flights, feed.revise_carrier_days)
     return stored.select("row_id", *feed.SAME_DAY_FEATURES)
@@ -149,10 +147,12 @@ def stream_score_flights(
     folder = output_folder(spark, output, "stream_score_flights")
     shelf = ModelShelf(folder / "models")
     shelf.stock(Flights.read(spark, data_dir), settings)
-    table = KeyedTable(folder / "scores", SCORE_COLUMNS, ["row_id"])
-    flights = feed.reported_flights(spark, data_dir)
-    runner = StreamRunner(folder, interval)
-    return runner.maintain(table, flights, lambda new, _: shelf.score(new)).drop("model_version")
+    scores = AppendedTable(folder / "scores", SCORE_COLUMNS)
+    StreamRunner(folder, interval).for_each_batch(
+        feed.reported_flights(spark, data_dir),
+        lambda new_flights, batch: scores.append(shelf.score(new_flights), batch),
+    )
+    return scores.read().drop("model_version")
 
 
 def stream_periodic_retraining(
@@ -160,8 +160,7 @@ def stream_periodic_retraining(
     data_dir: str,
     output: str | None = None,
     interval: str | None = None,
-    settings: Boosting = Boosting(),
-    tree_depths: Sequence[int] = (4, 6),
+    settings: Boosting = Boosting(round_limit=TRIAL_ROUND_LIMIT),
     growth: float = 0.05,
 ) -> DataFrame:
     """Score the feed, retune as its labels pile up, and switch to a new model if it is better.
@@ -173,15 +172,13 @@ def stream_periodic_retraining(
     history = Flights.read(spark, data_dir)
     shelf = ModelShelf(folder / "models")
     shelf.stock(history, settings)
-    scores = KeyedTable(folder / "scores", SCORE_COLUMNS, ["row_id"])
-    collected = KeyedTable(folder / "flights", CLEAN_COLUMNS, ["row_id"])
-    candidates = settings_grid(settings, [settings.learning_rate], tree_depths)
-    retrainer = Retrainer(history, shelf, collected, candidates, growth)
-
-    def score_then_learn(new_flights: DataFrame, change: str) -> None:
-        if not scores.has_applied(change):
-            scores.upsert(shelf.score(new_flights), change)
-        retrainer.observe(new_flights, change)
+    scores = AppendedTable(folder / "scores", SCORE_COLUMNS)
+    collected = AppendedTable(folder / "flights", CLEAN_COLUMNS)
+    retrainer = Retrainer(history, shelf, collected, candidates(settings), growth)
+
+    def score_then_learn(new_flights: DataFrame, batch: Batch) -> None:
+        scores.append(shelf.score(new_flights), batch)
+        retrainer.observe(new_flights, batch)
 
     flights = feed.reported_flights(spark, data_dir)
     StreamRunner(folder, interval).for_each_batch(flights, score_then_learn)

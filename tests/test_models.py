@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdshort.models import boosting, tuning
+from holdshort.models import boosting, classifier, tuning
 from holdshort.models.classifier import Classifier, Trainer
 from holdshort.models.encoding import CategoryEncoder, TrainingCalendar
+from holdshort.models.explanation import explain
 from holdshort.models.selection import Pass, eliminate_features
 from holdshort.models.spec import Boosting, FeatureSpec
 from holdshort.sources.readers import small_table
@@ -112,12 +113,56 @@ def test_a_search_judges_every_candidate_on_every_fold(sides):
     assert max(tree.depth for tree in search.model.trees.trees) == search.best.settings.tree_depth
 
 
-def test_a_drift_in_the_label_rate_does_not_mislead_a_search(table):
+def test_each_trial_learns_from_exactly_the_rows_of_its_fold(table, monkeypatch):
     # Positives thin out over time, so their fold border comes well before that of the negatives.
-    chance = 0.55 + 0.35 * (F.col("size") > 0.5).cast("int") - 0.5 * F.col("row_id") / 1200
-    # A split sees only a third of the features; with many copies it always has both to pick from.
-    copies = {f"{name}_{n}": F.col(name) for name in ("size", "row_id") for n in range(15)}
-    drifting = table.withColumns({"target": (F.col("noise") < chance).cast("int"), **copies})
-    spec = FeatureSpec((), tuple(copies), "target", "day", "row_id")
-    stump = Boosting(tree_depth=1, round_limit=1, min_leaf_rows=5)
-    assert min(tuning.search(spec, drifting, None, [stump], ["row_id"]).best.fold_aucs) > 0.6
+    drifting = table.withColumn("target", F.expr("int(noise < 0.6 - row_id / 2000)"))
+    received = []
+
+    def recording_fit(training, *arguments):
+        received.append(sorted(row.features[1] for row in training.collect()))
+        return boosting.fit_trees(training, *arguments)
+
+    monkeypatch.setattr(classifier, "fit_trees", recording_fit)
+    tuning.search(SPEC, drifting, None, [SMALL], ["row_id"])
+    halves = [[], []]
+    for label in (0, 1):
+        sizes = column(drifting.where(F.col("target") == label), "size")
+        for place, size in enumerate(sizes):
+            halves[2 * place // len(sizes)].append(size)
+    assert sorted(received[:2]) == sorted(map(sorted, halves))
+    assert received[2:] == [sorted(column(drifting, "size"))]
+
+
+def test_a_search_without_any_area_is_refused():
+    with pytest.raises(tuning.UndecidedSearch):
+        tuning.best_trial([tuning.Trial(SMALL, (1, 1), (None, 0.9))])
+
+
+def test_default_settings_stop_by_patience(trainer):
+    model = trainer.fit()
+    assert model.last_round == model.trees.getNumTrees + 50 < Boosting().round_limit
+
+
+def test_a_wrong_guess_at_the_length_changes_no_result(trainer):
+    settings = Boosting(0.3, 1, patience=3)
+    short, long = (trainer.fit(settings, expected_best=guess) for guess in (1, 60))
+    assert short.validation_losses == pytest.approx(long.validation_losses)
+
+
+def test_the_second_guess_covers_a_curve_that_levels_out():
+    losses = [0.5 + 0.99**n + 1e-4 * n for n in range(1, 1001)]
+    assert boosting.best_round(losses) <= boosting.likely_best_round(losses[:130]) < 700
+
+
+def test_contributions_add_up_to_the_log_odds(sides):
+    spec = FeatureSpec((), ("size", "noise", "blank"), "target", "day", "row_id")
+    with Trainer(spec, sides[0]) as trainer:
+        model = trainer.fit(Boosting(tree_depth=3, round_limit=4, min_leaf_rows=5))
+    rows = explain(model, sides[0]).toPandas()
+    shares = rows.pivot(index="row_id", columns="feature", values="contribution")
+    scores = np.array(column(model.score(sides[0], ["row_id"]), "score"))
+    (base_value,) = set(rows.base_value)
+    assert base_value == pytest.approx(np.log(scores / (1 - scores)).mean())
+    assert list(base_value + shares.sum(axis=1)) == pytest.approx(np.log(scores / (1 - scores)))
+    assert not shares["blank"].any()
+    assert np.corrcoef(shares["size"], column(sides[0], "size"))[0, 1] > 0.7

@@ -62,15 +62,6 @@ def test_folds_are_consecutive_and_even_in_each_class(spark):
     assert column(folds, "fold") == [0, 0, 0, 1, 1, 2, 2, 0, 0, 1, 2]
 
 
-def test_the_stretch_between_the_cuts_of_two_classes(spark):
-    labels = [1, 1, 1, 0, 1, 0, 0, 0]
-    rows = small_table(spark, enumerate(labels), {"row_id": "bigint", "y": "int"})
-    folds = splits.stratified_folds(rows, "y", ["row_id"])
-    between = folds.where(splits.between_class_cuts(folds, "y", ["row_id"]))
-    assert column(between, "row_id") == [2, 3, 4, 5]
-    assert column(between, "fold") == column(between, "y")
-
-
 def test_only_numeric_gaps_are_filled(spark):
     columns = {"n": "int", "x": "double", "text": "string", "flag": "boolean"}
     gaps = small_table(spark, [(None, float("nan"), None, None)], columns)

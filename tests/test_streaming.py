@@ -5,11 +5,14 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from holdshort.models import tuning
 from holdshort.models.spec import Boosting
-from holdshort.sources.keyed_table import KeyedTable
+from holdshort.sources.keyed_table import AppendedTable, KeyedTable
 from holdshort.sources.outputs import OutputFolder
+from holdshort.sources.readers import stream_table
 from holdshort.streaming import queries
-from holdshort.streaming.scoring import SCORE_COLUMNS
+from holdshort.streaming.runner import StreamRunner
+from holdshort.streaming.scoring import SCORE_COLUMNS, ModelShelf
 from tests.support import (
     area_under_curve,
     assert_same_rows,
@@ -81,6 +84,15 @@ def test_a_stream_with_an_interval_keeps_taking_in_files(spark, odd_data, tmp_pa
     assert_same_rows(job.result(), run_definition("stream_model_metrics", odd_data))
 
 
+def test_a_table_refuses_the_batches_of_a_new_checkpoint(spark, odd_data, tmp_path):
+    folder = OutputFolder(spark, str(tmp_path))
+    counts = stream_table(spark, odd_data, "flight_scores").groupBy("row_id").count()
+    table = KeyedTable(folder / "counts", dict(counts.dtypes), ["row_id"])
+    StreamRunner(folder / "first").maintain(table, counts)
+    with pytest.raises(Exception, match="was filled by the stream"):
+        StreamRunner(folder / "second").maintain(table, counts)
+
+
 def test_scores_depend_on_neither_labels_nor_batches(spark, tmp_path):
     folder, output = tmp_path / "data", str(tmp_path / "output")
     history = [
@@ -109,7 +121,7 @@ def test_scores_rank_the_supplied_feed(spark, medium_data):
     assert 0.6 < area_under_curve(scored) < 0.9
 
 
-def test_retraining_follows_a_change_in_what_causes_delays(spark, tmp_path):
+def test_retraining_follows_a_change_in_what_causes_delays(spark, tmp_path, monkeypatch):
     def flights(ids, months, delayed_at):
         return [
             flight(n, months[n % len(months)], n // 8 % 28 + 1, origin=origin)
@@ -119,21 +131,36 @@ def test_retraining_follows_a_change_in_what_causes_delays(spark, tmp_path):
         ]
 
     def run():
-        log = queries.stream_periodic_retraining(
-            spark, data, output.path, settings=FEW_TREES, tree_depths=[2, 3]
-        )
+        log = queries.stream_periodic_retraining(spark, data, output.path, settings=FEW_TREES)
         return log.orderBy("model_version").collect()
 
+    searches = []
+
+    def search(spec, training, stopping, candidates, order, whole=tuning.search):
+        searches.append((len(candidates), max(column(stopping, "continuous_date"))))
+        if len(searches) == 1:
+            raise RuntimeError("stopped by the test")
+        return whole(spec, training, stopping, candidates, order)
+
+    monkeypatch.setattr(tuning, "search", search)
     folder, output = tmp_path / "data", OutputFolder(spark, str(tmp_path / "output"))
     data = write_rows(folder, "flights", flights(range(300), [1, 2, 3], "X"))
     write_rows(folder, "flight_feed", flights(range(1000, 3000), [4, 5, 6, 7], "Y"))
+    with pytest.raises(Exception, match="stopped by the test"):
+        run()
     first, second = run()
+    assert searches == [(6, second.judged_after)] * 2
     assert first.promoted and first.roc_auc > 0.9
     assert second.promoted and second.roc_auc > 0.9 and second.incumbent_auc < 0.6
     assert second.feed_rows == 2000 and second.split_date > first.split_date
 
     write_rows(folder, "flight_feed", flights(range(5000, 5021), [8], "Y"))
     assert run() == [first, second]
-    scores = KeyedTable(output / "scores", SCORE_COLUMNS, ["row_id"]).read()
+    scores = AppendedTable(output / "scores", SCORE_COLUMNS).read()
     assert column(scores, "model_version") == [1] * 2000 + [2] * 21
     assert area_under_curve(scores.where("model_version = 2")) > 0.9
+
+    write_rows(folder, "flight_feed", flights(range(6000, 6400), [9], "Y"))
+    *_, third = run()
+    assert not third.promoted and third.roc_auc <= third.incumbent_auc
+    assert ModelShelf(output / "models").serving()[0].number == 2
