@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdshort.operators import profiling, quantiles
+from holdshort.operators import drift, profiling, quantiles
 from holdshort.operators.evaluation import column_metrics
+from holdshort.operators.splits import TRAIN, VALIDATION
 from holdshort.plans.cleaning.flights import Flights
 from holdshort.plans.cleaning.rules import CODES
 from holdshort.plans.datasets.split import DateSplit
 from holdshort.plans.features import catalog
+from holdshort.plans.features.schedule import schedule_features
 from holdshort.plans.features.table import feature_table
-from holdshort.sources.folders import materialize
+from holdshort.sources.folders import materialize, scratch_scope
 from holdshort.sources.outputs import output_folder
-from holdshort.sources.readers import small_table
+from holdshort.sources.readers import read_table, small_table
 
 ONEWAY_FEATURES = (
     *CODES,
@@ -134,6 +136,45 @@ def approx_oneway_deciles(
     return profile.withColumnRenamed("row_count", "flight_count")
 
 
+@scratch_scope()
+def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each feature of the validation and scheduled flights has moved from training.
+
+    `drift` is the total variation distance of a categorical feature and, within 0.001, the largest
+    gap between the distribution functions of any other. `novel_rows` counts the flights with an
+    unseen category, or a number outside the training range. Both are null for an empty set.
+    """
+    flights = Flights.read(spark, data_dir)
+    features = [name for name in catalog.MODEL_FEATURES if name != catalog.NOISE]
+    flown = _filled(flights, ["continuous_date", *features])
+    planned = schedule_features(flights, read_table(spark, data_dir, "scheduled_flights"))
+    rows = flown.select(DateSplit(flights).name(), *features)
+    rows = materialize(rows.union(planned.select(F.lit("scheduled"), *features)), "features")
+
+    sizes, found = dict(rows.groupBy("split_name").count().collect()), {}
+    if TRAIN in sizes:
+        numeric = [name for name in features if name not in catalog.CATEGORICAL]
+        found |= drift.categorical_drift(rows, catalog.CATEGORICAL, "split_name", TRAIN, sizes)
+        found |= drift.numeric_drift(rows, numeric, "split_name", TRAIN)
+    return small_table(
+        spark,
+        [
+            (name, feature, sizes.get(TRAIN, 0), sizes.get(name, 0))
+            + found.get((name, feature), (None, None))
+            for name in (VALIDATION, "scheduled")
+            for feature in features
+        ],
+        {
+            "compared_set": "string",
+            "feature": "string",
+            "train_rows": "bigint",
+            "compared_rows": "bigint",
+            "novel_rows": "bigint",
+            "drift": "double",
+        },
+    )
+
+
 def _filled(flights: Flights, columns: Sequence[str]) -> DataFrame:
     return profiling.fill_numeric(feature_table(flights, columns))
 
