@@ -50,9 +50,10 @@ STAGES = [
 ]
 
 
+@staged
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the `STAGES` to `documents`, writing each result to shared storage as Parquet."""
     docs = queries.read_corpus_table(spark, sf_dir)
-    for _, function in STAGES:
+    for _, function in STAGES[:-1]:
         docs = staged(function)(spark, docs, sf_dir)
-    return docs
+    return STAGES[-1][1](spark, docs, sf_dir)

@@ -51,7 +51,7 @@ def annotate(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFra
 
 
 def one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the documents that `verdicts` has not `kept`, and all but one of the others' `n_rows`."""
+    """Drop the documents that `verdicts` has not `kept`, and of the others' `n_rows` keep one."""
     single = annotate(docs, verdicts.where("n_rows > 1 OR NOT kept").select(*KEY), "left_anti")
     repeated = verdicts.where("n_rows > 1 AND kept")
     if repeated.isEmpty():

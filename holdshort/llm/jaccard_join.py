@@ -6,22 +6,18 @@ tile at a time. Links are counted and merged where they are found; pairs never b
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.llm.arrays import Batches, in_slices, rows_with, run_bounds, whole_groups
+from holdshort.llm.arrays import Batches, in_slices, rows_with
 from holdshort.llm.chosen_path import PathSettings, candidate_links
-from holdshort.llm.components import connected_components, spanning_links
+from holdshort.llm.components import connected_components
 from holdshort.llm.documents import KEY, KEY_SCHEMA, annotate, id_of, keyed_texts, one_row_each
-from holdshort.llm.shingles import fingerprints, shingle_sets, signatures, similarities
-from holdshort.llm.staging import salted_join, shuffle_partitions, stage, staged
-
-# A set weighs at least this many shingles, which bounds the number of sets in a block.
-_MIN_WEIGHT = 512
+from holdshort.llm.neighbourhoods import exact_links
+from holdshort.llm.shingles import fingerprints, shingle_sets, signatures
+from holdshort.llm.staging import salted_join, stage, staged
 
 
 def similarity_classes(
@@ -63,7 +59,9 @@ def drop_near_copies(
 
 
 @staged
-def _classes(texts: DataFrame, width: int, settings: PathSettings, block_shingles: int) -> DataFrame:
+def _classes(
+    texts: DataFrame, width: int, settings: PathSettings, block_shingles: int
+) -> DataFrame:
     """The result for each document that has a link."""
     sketches = stage(_sketches(texts, width), "sketches")
     sets = sketches.groupBy("fingerprint", "size", "signature").agg(
@@ -74,7 +72,7 @@ def _classes(texts: DataFrame, width: int, settings: PathSettings, block_shingle
     members = sets.join(connected_components(candidate_links(sets, settings)), "node")
     members = stage(members.select("node", "component", "size", "copies", "earliest.*"), "members")
     members = stage(texts.join(members, KEY).distinct(), "member-texts")
-    found = _exact_links(members, width, settings.threshold, block_shingles)
+    found = exact_links(members, width, settings.threshold, block_shingles)
 
     components = connected_components(found.selectExpr("node AS a", "partner AS b"))
     nodes = (
@@ -90,7 +88,8 @@ def _classes(texts: DataFrame, width: int, settings: PathSettings, block_shingle
     )
     nodes = salted_join(nodes, stage(classes, "classes"), ["component"], "class_size", ["node"])
     documents = sketches.groupBy(*KEY, "fingerprint").agg(F.count("*").alias("n_rows"))
-    return salted_join(documents, stage(nodes, "classed-sets"), ["fingerprint"], "copies", KEY).select(
+    nodes = stage(nodes, "classed-sets")
+    return salted_join(documents, nodes, ["fingerprint"], "copies", KEY).select(
         *KEY,
         "n_rows",
         id_of("head.doc").alias("class_id"),
@@ -114,96 +113,5 @@ def _sketches(texts: DataFrame, width: int) -> DataFrame:
                     signature=signatures(sets),
                 )
 
-    return texts.mapInArrow(sketch, f"{KEY_SCHEMA}, fingerprint binary, size long, signature binary")
-
-
-@staged
-def _exact_links(members: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
-    """Rows of `node`, a number of rows that it links to, and a `partner` in the same class.
-
-    Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of
-    one centre, the *core*, are all linked and are merely counted. A huge group of close copies
-    therefore takes linear time. Every other member is compared with its whole neighbourhood.
-    """
-    weight = F.greatest("size", F.lit(_MIN_WEIGHT))
-    members = members.join(_cores(members, weight, width, threshold, block_shingles), "node", "left")
-    core = F.col("core").isNotNull()
-
-    def n_blocks(chosen: Column) -> Column:
-        needed = F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / block_shingles)
-        return F.least(needed, F.count_if(chosen))
-
-    plans = members.groupBy("component").agg(
-        F.count("*").alias("n_members"),
-        n_blocks(~core).alias("outer_blocks"),
-        n_blocks(core).alias("core_blocks"),
-        F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
-        F.min(F.when(core, F.col("node"))).alias("core_hub"),
-    )
-    members = salted_join(members, stage(plans, "tile-plans"), ["component"], "n_members", ["node"])
-    counted = members.where(core).selectExpr("node", "core_copies - copies", "core_hub")
-
-    lot, outer_blocks, core_blocks = F.xxhash64("node"), F.col("outer_blocks"), F.col("core_blocks")
-    block = F.when(core, outer_blocks + F.pmod(lot, core_blocks)).otherwise(F.pmod(lot, outer_blocks))
-    n_others = F.when(core, outer_blocks).otherwise(outer_blocks + core_blocks)
-    low, high = F.least("block", "other"), F.greatest("block", "other")
-    tiles = (
-        members.where(n_others > 0)
-        .withColumns({"block": block, "other": F.explode(F.sequence(F.lit(0), n_others - 1))})
-        .withColumns({"left": F.col("block") == low, "right": F.col("block") == high})
-        .withColumn("tile", F.concat_ws(":", "component", low, high))
-    )
-    return _compare_tiles(tiles, width, threshold).union(counted)
-
-
-@staged
-def _cores(
-    members: DataFrame, weight: Column, width: int, threshold: float, block_shingles: int
-) -> DataFrame:
-    """The nodes in the cores of those neighbourhoods that fill more than one block."""
-
-    def close_to_centre(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in in_slices(batches):
-            close = []
-            for own, centre in zip(*(shingle_sets(batch[n], width) for n in ("text", "centre"))):
-                common = len(np.intersect1d(own, centre, assume_unique=True))
-                close.append(common / (len(own) + len(centre) - common) > (1 + threshold) / 2)
-            yield batch.select(["node"]).filter(pa.array(close))
-
-    large = members.groupBy("component").agg(
-        F.min_by("node", "doc").alias("node"), F.count("*").alias("n"), F.sum(weight).alias("weight")
-    )
-    large = stage(large.where(F.col("weight") > block_shingles), "large-neighbourhoods")
-    centres = members.join(large, ["component", "node"]).selectExpr("component", "n", "text AS centre")
-    paired = salted_join(members, stage(centres, "centres"), ["component"], "n", ["node"])
-    close = paired.select("node", "text", "centre").mapInArrow(close_to_centre, "node long")
-    return close.withColumn("core", F.lit(True))
-
-
-def _compare_tiles(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Compare the `left` members of each `tile` with its `right` ones, which may be the same."""
-
-    def compare(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in whole_groups(in_slices(batches), "tile"):
-            sets = shingle_sets(batch["text"], width)
-            tile, node, copies, is_left, is_right = (
-                column.to_numpy(zero_copy_only=False) for column in batch.columns[:5]
-            )
-            n_links, partner = np.zeros_like(node), node.copy()
-            for low, high in pairwise(run_bounds(tile)):
-                left, right = (low + np.flatnonzero(side[low:high]) for side in (is_left, is_right))
-                linked = similarities([sets[i] for i in left], [sets[i] for i in right]) >= threshold
-                linked &= left[:, None] != right
-                n_links[left], n_links[right] = linked @ copies[right], copies[left] @ linked
-                a, b = np.nonzero(linked)
-                rows, smallest = spanning_links(left[a], right[b])
-                partner[rows] = node[smallest]
-            found = pa.record_batch({"node": node, "n_links": n_links, "partner": partner})
-            yield found.filter(n_links > 0)
-
-    return (
-        tiles.select("tile", "node", "copies", "left", "right", "text")
-        .repartition(shuffle_partitions(tiles), "tile")
-        .sortWithinPartitions("tile", "node")
-        .mapInArrow(compare, "node long, n_links long, partner long")
-    )
+    schema = f"{KEY_SCHEMA}, fingerprint binary, size long, signature binary"
+    return texts.mapInArrow(sketch, schema)

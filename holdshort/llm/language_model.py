@@ -202,7 +202,8 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
             lists = {name: pa.ListArray.from_arrays([0, len(batch)], rows[name]) for name in rows}
             yield pa.record_batch(lists | {name: [value] for name, value in block.items()})
 
-    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce(held_out, F.lit(True)), whole_text())
+    held_out = F.coalesce(held_out, F.lit(True))
+    rows = docs.select(F.col("doc_id").cast("long"), held_out, whole_text())
     blocks = rows.toDF("doc_id", "held_out", "text").mapInArrow(tokenize, _BLOCKS)
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
@@ -262,8 +263,9 @@ def _histogram(bucket: np.ndarray, estimates: np.ndarray) -> pa.Table:
     for estimate in estimates[1:]:
         cell = cell * _GRADES + np.where(estimate > 0, (3 - np.frexp(estimate)[1]) // 2, 0)
     cells, index = np.unique(cell, return_inverse=True)
-    sums = {f"sum_{length}": np.bincount(index, row) for length, row in enumerate(estimates)}
-    sums = {name: pa.array(s, pa.float64()) for name, s in ({"n": np.bincount(index)} | sums).items()}
+    sums = {"n": np.bincount(index).astype(np.float64)}
+    for length, estimate in enumerate(estimates):
+        sums[f"sum_{length}"] = np.bincount(index, estimate).astype(np.float64)
     return pa.table({"cell": cells, "bucket": cells // _GRADES ** (len(estimates) - 1)} | sums)
 
 

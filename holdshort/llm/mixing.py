@@ -140,8 +140,8 @@ def _prefix_cuts(
     """
     items = stage(items, "mixing-items").where("n_tokens > 0")
     tokens = F.col("n_tokens")
-    leaves = items.groupBy("leaf").agg(F.count("*").alias("n_docs"), F.sum(tokens).alias("n_tokens"))
-    leaves = stage(leaves, "leaves").withColumns(
+    totals = F.count("*").alias("n_docs"), F.sum(tokens).alias("n_tokens")
+    leaves = stage(items.groupBy("leaf").agg(*totals), "leaves").withColumns(
         {"path": F.from_json("leaf", "array<string>"), "capacity": F.floor(tokens * max_epochs)}
     )
     largest = leaves.agg(F.max("n_docs")).collect()[0][0] or 1
@@ -156,7 +156,9 @@ def _prefix_cuts(
 
     n_digits = largest.bit_length() // _DIGIT_BITS
     open_bits = [_RANK_BITS - _DIGIT_BITS * digits for digits in range(n_digits + 1)]
-    rank, wanted, before = _rank(F.col("lot"), F.col("last_epoch")), F.col("wanted"), F.col("before")
+    rank = _rank(F.col("lot"), F.col("last_epoch"))
+    wanted, before = F.col("wanted"), F.col("before")
+    in_order = Window.partitionBy("leaf").orderBy("cut")
     for bits, fewer_bits in zip(open_bits, [*open_bits[1:], 0]):
         cuts = (
             salted_join(items, stage(cuts, "cuts"), ["leaf"], "n_docs", ["lot"])
@@ -164,7 +166,7 @@ def _prefix_cuts(
             .withColumn("cut", F.shiftright(rank, fewer_bits))
             .groupBy(*cuts.columns)
             .agg(F.sum(tokens).alias("n_tokens"))
-            .withColumn("before", F.sum(tokens).over(Window.partitionBy("leaf").orderBy("cut")) - tokens)
+            .withColumn("before", F.sum(tokens).over(in_order) - tokens)
             .where((before < wanted) & (wanted <= before + tokens))
             .withColumn("wanted", wanted - before)
             .select(*cuts.columns)

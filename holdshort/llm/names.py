@@ -26,15 +26,15 @@ SCRIPTS = {
         {
             FEMALE: (
                 "alice amanda anna barbara camille carmen charlotte claire claudia elena elizabeth "
-                "emily emma fatima hannah isabel jane jennifer jessica julia karen laura linda lisa "
-                "lucía margaret maria maría marie mary monika nancy olivia patricia priya sabine "
-                "sarah sophie susan ursula"
+                "emily emma fatima hannah isabel jane jennifer jessica julia karen laura linda "
+                "lisa lucía margaret maria maría marie mary monika nancy olivia patricia priya "
+                "sabine sarah sophie susan ursula"
             ).split(),
             MALE: (
                 "ahmed andrew antonio bob carlos charles christopher daniel david françois george "
-                "hans jacques james javier john josé joseph juan jürgen kevin klaus louis luis manuel "
-                "matthew michael miguel mohammed pablo paul peter pierre rahul richard robert "
-                "stefan thomas william wolfgang"
+                "hans jacques james javier john josé joseph juan jürgen kevin klaus louis luis "
+                "manuel matthew michael miguel mohammed pablo paul peter pierre rahul richard "
+                "robert stefan thomas william wolfgang"
             ).split(),
         },
         "bdfgklmnprstvz",

@@ -71,7 +71,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """As many words as the corpus has, drawn to the target mixture: a row per document and epoch."""
+    """As many words as the corpus has, in the target mixture: a row per document and epoch."""
     return mix_to_targets(read_corpus_table(spark, data_dir))
 
 

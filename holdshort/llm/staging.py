@@ -1,13 +1,14 @@
 """Intermediate tables on shared storage, and joins against them that spread hot keys."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from contextvars import copy_context
 from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from holdshort.session import temporary_defaults
 from holdshort.sources.folders import materialize, scratch_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -15,18 +16,9 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 MIN_HOT_ROWS = 128
 
 
-@contextmanager
-def transient_shuffles(spark: SparkSession) -> Iterator[None]:
+def transient_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have each action in the block free its shuffle files as soon as it ends."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, None)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        if before is None:
-            spark.conf.unset(_SHUFFLE_CLEANUP)
-        else:
-            spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return temporary_defaults(spark, {_SHUFFLE_CLEANUP: "true"})
 
 
 def stage(df: DataFrame, purpose: str) -> DataFrame:

@@ -232,10 +232,11 @@ def _in_format_of(mention: Column, kind: Column, surrogate: Column) -> Column:
     punctuation = F.split(F.regexp_replace(mention, COUNTRY_CODE, ""), r"\d")
     number = F.concat(F.regexp_extract(mention, COUNTRY_CODE, 0), _interleaved(punctuation, chars))
     name = F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(F.initcap(surrogate))
+    email = F.array_join(F.zip_with(F.split(mention, ""), chars, _in_case_of), "")
     return (
         F.when(kind.isin("card", "ssn", "phone"), number)
         .when(kind == NAME, name)
-        .when(kind == "email", F.array_join(F.zip_with(F.split(mention, ""), chars, _in_case_of), ""))
+        .when(kind == "email", email)
         .otherwise(surrogate)
     )
 
@@ -245,4 +246,4 @@ def _in_case_of(model: Column, char: Column) -> Column:
 
 
 def _interleaved(gaps: Column, fillings: Column) -> Column:
-    return F.array_join(F.zip_with(gaps, fillings, lambda gap, fill: F.concat_ws("", gap, fill)), "")
+    return F.array_join(F.zip_with(gaps, fillings, lambda a, b: F.concat_ws("", a, b)), "")

@@ -109,7 +109,9 @@ def fit_toxicity(
     return ToxicityModel(features[used], np.array(weights)[used], float(bias))
 
 
-def proximal_weights(z: np.ndarray, n: np.ndarray, epoch: int, settings: FtrlSettings) -> np.ndarray:
+def proximal_weights(
+    z: np.ndarray, n: np.ndarray, epoch: int, settings: FtrlSettings
+) -> np.ndarray:
     """The weights of a state: exactly 0 wherever `z` is within the L1 penalty."""
     inverse_rate = (settings.beta + np.sqrt(n)) / settings.alpha + settings.l2 * epoch
     return -np.sign(z) * np.maximum(np.abs(z) - settings.l1 * epoch, 0) / inverse_rate

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Names that the operators use for their own working columns and results.
-CLASHING = "doc variant salt salts kept leaf lot cut tokens shard node count start key score".split()
+CLASHING = "doc variant salt salts kept leaf lot cut tokens shard node count key score".split()
 
 
 def documents(spark, rows, *more: str) -> DataFrame:
@@ -40,7 +40,7 @@ def repetitive_rows(seed: int) -> list[tuple[int | None, str | None]]:
     texts = [
         *(base for _ in range(4)),
         *(edited(rng, base, rng.randint(1, 6)) for _ in range(12)),
-        *(words(rng, rng.randrange(40)) + passage + words(rng, rng.randrange(40)) for _ in range(9)),
+        *(words(rng, 5 * n) + passage + words(rng, rng.randrange(40)) for n in range(9)),
         *(words(rng, 12, 3) + line + words(rng, 12, 3) for _ in range(40)),
         *(words(rng, 300, 2) for _ in range(3)),
         *(passage[:length] for length in (19, 20, 21)),

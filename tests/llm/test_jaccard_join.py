@@ -76,7 +76,8 @@ def test_dropping_leaves_one_row_of_each_class(spark):
     base = words(rng, 200)
     near, same = " ".join(edited(rng, base, 1)), " ".join(base)
     rows = [(1, same), (1, same), (2, near), (3, "another text"), (4, None), (5, "")]
-    assert sorted(row.doc_id for row in drop_near_copies(documents(spark, rows)).collect()) == [1, 3, 4, 5]
+    kept = drop_near_copies(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in kept) == [1, 3, 4, 5]
 
 
 def test_no_rows_give_no_rows(spark):
@@ -85,7 +86,8 @@ def test_no_rows_give_no_rows(spark):
 
 def test_signatures_agree_about_as_often_as_the_sets():
     rng = random.Random(2)
-    texts = [" ".join(text[:n]) for text in (words(rng, 104) for _ in range(300)) for n in (104, 84)]
+    wholes = [words(rng, 104) for _ in range(300)]
+    texts = [" ".join(text[:n]) for text in wholes for n in (104, 84)]
     tokens = [np.frombuffer(s, np.uint32) for s in signatures(shingle_sets(pa.array(texts), 5))]
     agreement = (np.array(tokens[::2]) == np.array(tokens[1::2])).mean(axis=1)
     assert agreement.mean() == pytest.approx(0.8, abs=0.01)

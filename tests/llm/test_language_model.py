@@ -68,7 +68,8 @@ def prose(rng: random.Random, length: int) -> str:
 def test_scores_match_brute_force(spark):
     rng = random.Random(0)
     rows = [(n, prose(rng, rng.randrange(120))) for n in range(90)]
-    rows += [(100, None), (101, ""), (106, prose(rng, 20_000)), (111, "é new"), rows[0], (None, "wÉ1")]
+    rows += [(100, None), (101, ""), (106, prose(rng, 20_000)), (111, "one\u00a0word")]
+    rows += [rows[0], (None, "wÉ1")]
     training = [text for doc_id, text in rows if doc_id is not None and doc_id % 5 != 1]
     docs = with_clashing_columns(documents(spark, rows))
     result = score_texts(docs, F.col("doc_id") % 5 == 1, block_bytes=4_000).collect()

@@ -29,7 +29,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, expected):
     capacities = {"en a": 50, "en b": 100, "en c": 200, "fr a": 900, "off a": 500}
     rows = [(path.split(), capacity) for path, capacity in capacities.items()]
     leaves = spark.createDataFrame(rows, "path array<string>, capacity long")
-    assert [row.budget for row in sorted(leaf_budgets(leaves, levels(), budget).collect())] == expected
+    funded = sorted(leaf_budgets(leaves, levels(), budget).collect())
+    assert [row.budget for row in funded] == expected
 
 
 def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):

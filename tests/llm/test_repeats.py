@@ -18,6 +18,8 @@ from holdshort.llm.repeats import anchor_runs
 from holdshort.llm.suffix_dedup import remove_repeated_bytes
 from tests.llm.corpora import documents, in_id_order, repetitive_rows, with_clashing_columns, words
 
+PARTS = st.sampled_from([b"a" * 30, b"b", b"\xff", b"\0"])
+
 
 def brute_force(rows, split, window: int) -> dict:
     """Per id: its symbols, and the places of those that a repeated window covers."""
@@ -68,13 +70,8 @@ def test_a_row_stored_twice_is_not_its_own_repeat(spark, remove):
     text, other = (" ".join(words(rng, 50)) for _ in range(2))
     rows = [(1, text), (1, text), (2, text), (3, f"{other} a"), (3, f"{other} b")]
     result = sorted(remove(documents(spark, rows)).collect(), key=lambda r: (r[0], r.n_removed))
-    assert [row[1] - row.n_removed if row.n_removed else None for row in result] == [
-        None,
-        None,
-        0,
-        None,
-        1,
-    ]
+    left = [row[1] - row.n_removed if row.n_removed else "all" for row in result]
+    assert left == ["all", "all", 0, "all", 1]
 
 
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
@@ -96,7 +93,7 @@ def test_colliding_edges_remove_nothing(spark, monkeypatch):
 
 
 @settings(max_examples=150, deadline=None)
-@given(st.lists(st.sampled_from([b"a" * 30, b"b", b"\xff", b"\0"]), max_size=30), st.integers(1, 70))
+@given(st.lists(PARTS, max_size=30), st.integers(1, 70))
 def test_deep_shallow_sorting_gives_the_suffix_array(parts, depth):
     text = b"".join(parts) + b"a" * depth
     starts = np.arange(len(text) - depth + 1)

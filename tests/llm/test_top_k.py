@@ -23,8 +23,9 @@ def brute_force(rows, k: int) -> list[tuple]:
 @pytest.mark.parametrize("k, shard_rows, largest", [(5, 8192, 2), (5, 7, 2**28), (200, 30, 2**62)])
 def test_hits_match_brute_force(spark, k, shard_rows, largest):
     rng = random.Random(k)
-    rows = [(n, [rng.choice([-largest, -1, 0, 1, largest - 1]) for _ in range(4)]) for n in range(90)]
-    rows += [(90, None), (93, [1, None]), (96, []), (99, [2, 2]), (102, [1] * 500), (None, [9]), rows[3]]
+    rows = [(n, rng.choices([-largest, -1, 0, 1, largest - 1], k=4)) for n in range(90)]
+    rows += [(90, None), (93, [1, None]), (96, []), (99, [2, 2]), (102, [1] * 500)]
+    rows += [(None, [9]), rows[3]]
     vectors = with_clashing_columns(spark.createDataFrame(rows, SCHEMA))
     found = top_k(vectors.where("vec_id % 3 = 0"), vectors, k, 10, shard_rows, fan_in=3)
     assert sorted(map(tuple, found.collect())) == brute_force(rows, k)
@@ -39,4 +40,5 @@ def test_quantizing_rounds_down_and_refuses_odd_components(spark):
 
 def test_an_empty_side_or_a_lone_row_gives_no_hits(spark):
     none, one = spark.createDataFrame([], SCHEMA), spark.createDataFrame([(1, [1])], SCHEMA)
-    assert [top_k(*sides, 3).count() for sides in [(none, one), (one, none), (one, one)]] == [0, 0, 0]
+    for sides in [(none, one), (one, none), (one, one)]:
+        assert top_k(*sides, 3).count() == 0

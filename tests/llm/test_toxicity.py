@@ -28,14 +28,16 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark):
     labels = [(n, int(n % 5 == 0)) for n in range(1_200)] + [(1, None), (None, 1), (2, 7), (5, 1)]
     long = " ".join(words(rng, 100_000))
     rows += [(-1, None), (-2, ""), (-3, long), (-5, f"{long} blorp"), (None, "harmless"), rows[5]]
-    docs, labels = with_clashing_columns(documents(spark, rows)), spark.createDataFrame(labels, LABELS)
+    docs = with_clashing_columns(documents(spark, rows))
+    labels = spark.createDataFrame(labels, LABELS)
     settings = FtrlSettings(shard_examples=600)
     model = fit_toxicity(docs, labels, settings)
     assert 3 <= len(model.weights) < 50
 
     found = scores(docs, model)
     assert len(found) == len(rows) and all(0 <= score <= 1 for _, score in found)
-    assert all((score >= 0.3) == (doc_id is not None and doc_id % 5 == 0) for doc_id, score in found)
+    for doc_id, score in found:
+        assert (score >= 0.3) == (doc_id is not None and doc_id % 5 == 0)
     again = fit_toxicity(docs.repartition(5), labels, settings)
     assert again.weights.tolist() == model.weights.tolist()
 
