@@ -8,6 +8,8 @@ A table of documents has an integer `doc_id` and a `text`. All operators agree o
 - Other columns may have any name. Where they are passed on, a result column replaces its namesake.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ KEY_SCHEMA = "doc long, variant long"
 WORD = r"[^\x20\x09-\x0D]+"
 
 _NULL_ID = -(2**63)
+_SIEVE_WORDS = 2**19
 
 
 def whole_text() -> Column:
@@ -50,12 +53,41 @@ def annotate(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFra
     return keyed.join(findings.withColumnsRenamed(dict(zip(KEY, names))), names, how).drop(*names)
 
 
+def texts_of(chosen: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join some documents with their `keyed_texts`, while shuffling few of the other texts."""
+    return _sieve(texts, KEY, chosen)[0].join(chosen, KEY)
+
+
 def one_row_each(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """Drop the documents that `verdicts` has not `kept`, and of the others' `n_rows` keep one."""
-    single = annotate(docs, verdicts.where("n_rows > 1 OR NOT kept").select(*KEY), "left_anti")
+    affected = verdicts.where("n_rows > 1 OR NOT kept").select(*KEY)
+    doubtful, unaffected = _sieve(docs, key_columns(), affected)
+    single = unaffected.union(annotate(doubtful, affected, "left_anti"))
     repeated = verdicts.where("n_rows > 1 AND kept")
     if repeated.isEmpty():
         return single
     key = unused_name(docs, "key")
     rows = annotate(docs, repeated.select(*KEY, F.struct(*KEY).alias(key)), "inner")
     return single.union(rows.dropDuplicates([key]).drop(key))
+
+
+def _sieve(
+    rows: DataFrame, key: Sequence[Column | str], table: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `key` may be a `KEY` of `table`, and those whose key certainly is not.
+
+    Only a bitmap of at most `_SIEVE_WORDS` numbers is broadcast. Beyond some tens of millions of
+    keys it fills up, and then simply lets every row through.
+    """
+    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+
+    def place(key: Sequence[Column | str]) -> tuple[Column, Column]:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash(*key), F.lit(64)))
+        return F.pmod(F.xxhash64(*key), F.lit(_SIEVE_WORDS)), bit
+
+    number, bit = place(KEY)
+    bitmap = table.groupBy(number.alias(word)).agg(F.bit_or(bit).alias(bits))
+    number, bit = place(key)
+    rows = rows.join(F.broadcast(bitmap), number == F.col(word), "left")
+    marked = F.coalesce(F.col(bits).bitwiseAND(bit) != 0, F.lit(False))
+    return rows.where(marked).drop(word, bits), rows.where(~marked).drop(word, bits)

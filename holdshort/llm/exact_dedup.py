@@ -14,7 +14,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.llm.arrays import Batches, in_slices
-from holdshort.llm.documents import KEY, KEY_SCHEMA, annotate, id_of, keyed_texts, one_row_each
+from holdshort.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    annotate,
+    id_of,
+    keyed_texts,
+    one_row_each,
+    texts_of,
+)
 from holdshort.llm.staging import salted_join, stage, staged
 
 CHUNK_BYTES = 2**16
@@ -117,7 +125,7 @@ def _compare_with_leaders(texts: DataFrame, pending: DataFrame, chunk_bytes: int
     )
     groups = stage(groups.where("suspects > 1"), "shared-fingerprints")
     members = stage(salted_join(pending, groups, _GROUP, "suspects", KEY), "suspects")
-    chunks = stage(_chunks(texts.join(members, KEY), chunk_bytes), "suspect-chunks")
+    chunks = stage(_chunks(texts_of(members, texts), chunk_bytes), "suspect-chunks")
     expected = (
         chunks.where(F.struct(*KEY) == F.col("leader"))
         .select("leader", "offset", "suspects", F.col("text").alias("expected"))

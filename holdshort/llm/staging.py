@@ -50,11 +50,6 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def hot_limit(df: DataFrame, n_rows: int) -> int:
-    """The rows above which a key is hot. At most four keys per shuffle partition can be."""
-    return max(MIN_HOT_ROWS, n_rows // (4 * shuffle_partitions(df)))
-
-
 def unused_name(df: DataFrame, name: str) -> str:
     """`name`, changed if necessary so that no column of `df` has it."""
     taken = {column.lower() for column in df.columns}
@@ -74,9 +69,13 @@ def salted_join(
     """Join `rows` to a staged `table` with one row per key, whose column `n_rows` counts them.
 
     The rows of a hot key are dealt over several tasks by a hash of `spread_by`. Only the hot keys
-    are broadcast, and `hot_limit` bounds their number.
+    are broadcast, and there are at most four of them per shuffle partition.
     """
-    limit = hot_limit(table, total(table, n_rows))
+    all_rows, most_rows = table.agg(F.sum(n_rows), F.max(n_rows)).collect()[0]
+    limit = max(MIN_HOT_ROWS, (all_rows or 0) // (4 * shuffle_partitions(table)))
+    if (most_rows or 0) <= limit:
+        return rows.join(table, list(keys), how)
+
     salt, salts = unused_name(rows, "salt"), unused_name(rows, "salts")
     needed = F.greatest(F.ceil(F.col(n_rows) / limit), F.lit(1))
     hot = table.where(F.col(n_rows) > limit).select(*keys, needed.alias(salts))
