@@ -24,6 +24,7 @@ from holdshort.llm.staging import salted_join, shuffle_partitions, stage, staged
 
 _EXPECTED_DEPTH, _MAX_DEPTH = 4, 24
 _PROBES = 4
+_DISTANCES_AT_ONCE = 32
 # The part of the allowed misses that may be due to unlucky signatures.
 _SIGNATURE_RISK = 0.01
 
@@ -34,7 +35,7 @@ class PathSettings:
 
     threshold: float = 0.8
     recall: float = 0.999
-    bucket_limit: int = 128
+    bucket_limit: int = 1024
     seed: int = 0
 
     def __post_init__(self):
@@ -91,15 +92,12 @@ def _grow_trees(sets: DataFrame, trees: range, settings: PathSettings) -> tuple[
     leaves, stars = [], []
     for depth in range(1, _MAX_DEPTH + 1):
         members = stage(members, "bucket-members")
-        large = members.groupBy("bucket").count().where(F.col("count") > settings.bucket_limit)
-        large = stage(large, "large-buckets")
+        large = stage(_probe(members, settings.bucket_limit), "large-buckets")
         sized = salted_join(members, large, ["bucket"], "count", ["node"], "left")
         leaves.append(sized.where("count IS NULL"))
         if large.isEmpty():
             break
         crowded = sized.where("count IS NOT NULL")
-        probed = stage(_probe(crowded), "probed-buckets")
-        crowded = salted_join(members, probed, ["bucket"], "count", ["node"])
         dense = (F.col("agreement") >= settings.least_agreement) | F.lit(depth == _MAX_DEPTH)
         stars.append(crowded.where(dense).select("node", "hub"))
         members = _split(crowded.where(~dense), settings)
@@ -116,8 +114,8 @@ def _split(members: DataFrame, settings: PathSettings) -> DataFrame:
     return members.withColumn("branch", branch).select("node", child.alias("bucket"), "signature")
 
 
-def _probe(members: DataFrame) -> DataFrame:
-    """Per bucket: its smallest node, and how far the signatures of a few random members agree."""
+def _probe(members: DataFrame, limit: int) -> DataFrame:
+    """Per bucket above the limit: its smallest node, and how far a few random members agree."""
 
     def tokens(probe: int) -> Column:
         sampled = F.min_by("signature", F.xxhash64("bucket", F.lit(probe), "signature"))
@@ -128,27 +126,32 @@ def _probe(members: DataFrame) -> DataFrame:
 
     agreements = [n_equal(a, b) for a, b in combinations(map(tokens, range(_PROBES)), 2)]
     agreement = sum(agreements) / (len(agreements) * SIGNATURE_TOKENS)
-    return members.groupBy("bucket", "count").agg(
-        F.min("node").alias("hub"), agreement.alias("agreement")
-    )
+    facts = F.count("*").alias("count"), F.min("node").alias("hub"), agreement.alias("agreement")
+    return members.groupBy("bucket").agg(*facts).where(F.col("count") > limit)
 
 
 def _brute_force(leaves: DataFrame, least_agreement: float) -> DataFrame:
-    """Compare all signatures within each small bucket, and connect those that agree enough."""
+    """Compare all signatures within each small bucket, and connect those that agree enough.
+
+    One byte of each token is compared, which can only make signatures look more alike.
+    """
 
     def search(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in whole_groups(batches, "bucket"):
             nodes, bounds = batch["node"].to_numpy(), run_bounds(batch["bucket"].to_numpy())
-            tokens = Bytes(batch["signature"]).data.view(np.uint32).reshape(len(nodes), -1)
+            tokens = Bytes(batch["signature"]).data[::4].reshape(len(nodes), -1).copy()
             later = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(nodes)) - 1
-            pairs = [(nodes[:0], nodes[:0])]
+            links = [(nodes[:0], nodes[:0])]
             for distance in range(1, later.max() + 1):
                 rows = np.flatnonzero(later >= distance)
-                agreement = (tokens[rows] == tokens[rows + distance]).mean(axis=1)
-                rows = rows[agreement >= least_agreement]
-                pairs.append((nodes[rows], nodes[rows + distance]))
-            yield pa.record_batch(list(spanning_links(*np.hstack(pairs))), ["a", "b"])
-
+                equal = tokens.take(rows, 0) == tokens.take(rows + distance, 0)
+                rows = rows[np.einsum("ij->i", equal.view(np.uint8)) >= least_equal]
+                links.append((nodes[rows], nodes[rows + distance]))
+                if len(links) > _DISTANCES_AT_ONCE:
+                    links = [spanning_links(*np.hstack(links))]
+            yield pa.record_batch(list(spanning_links(*np.hstack(links))), ["a", "b"])
+
+    least_equal = round(least_agreement * SIGNATURE_TOKENS)
     return (
         leaves.select("bucket", "node", "signature")
         .repartition(shuffle_partitions(leaves), "bucket")

@@ -1,24 +1,31 @@
 """Connected components of a table of links, by randomised contraction (Boegeholz et al., 2020)."""
 
+import math
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdshort.llm.arrays import Batches, joined
 from holdshort.llm.staging import salted_join, stage, staged
 
 
 @staged
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, links_per_task: int = 2**19) -> DataFrame:
     """For each `node` that a link from `a` to `b` joins to another: a node of its `component`.
 
-    In each round every node moves to the lowest-ranked among itself and its neighbours, and the
-    links move with it. The first round ranks by number, which collapses what `spanning_links`
-    gives; later ones rank at random, so even a chain takes only logarithmically many.
+    A round starts with each task thinning out its own links. Then every node moves to the lowest
+    ranked among itself and its neighbours, and the links move with it. Ranks are by number, which
+    collapses what a task has joined, and in every other round at random, so that even a chain
+    takes only logarithmically many rounds.
     """
-    links, moves = stage(_simple(links), "links"), []
-    while not moves or not links.isEmpty():
+    links, moves = stage(links.where("a != b"), "links"), []
+    while (n_links := links.count()) or not moves:
+        links = stage(_thinned(links, n_links, links_per_task), "spanning-links")
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, neighbour)")
-        rank = F.xxhash64(F.lit(len(moves)), "neighbour") if moves else F.col("neighbour")
+        rank = F.xxhash64(F.lit(len(moves)), "neighbour") if len(moves) % 2 else F.col("neighbour")
         target = F.min_by("neighbour", rank).alias("target")
         moves.append(stage(ends.groupBy("node").agg(target, F.count("*").alias("n")), "moves"))
         for _ in "ab":
@@ -50,5 +57,21 @@ def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return nodes[moved], nodes[root][moved]
 
 
+def _thinned(links: DataFrame, n_links: int, links_per_task: int) -> DataFrame:
+    """The `spanning_links` of one bounded share of the links after another."""
+
+    def thin(batches: Batches) -> Iterator[pa.RecordBatch]:
+        batches = filter(len, batches)
+        for first in batches:
+            held = [first]
+            while sum(map(len, held)) < links_per_task and (batch := next(batches, None)):
+                held.append(batch)
+            ends = spanning_links(*(column.to_numpy() for column in joined(held).columns))
+            yield pa.record_batch(list(ends), ["a", "b"])
+
+    n_tasks = max(1, math.ceil(n_links / links_per_task))
+    return links.coalesce(n_tasks).mapInArrow(thin, "a long, b long")
+
+
 def _simple(links: DataFrame) -> DataFrame:
     return links.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()

@@ -96,7 +96,8 @@ def test_signatures_agree_about_as_often_as_the_sets():
 
 def test_components_of_a_chain_and_a_hot_star(spark):
     links = [*((n, n + 1) for n in range(20)), *((1000, n) for n in range(100, 500)), (7000, 7000)]
-    found = dict(connected_components(spark.createDataFrame(links, "a long, b long")).collect())
+    scattered = spark.createDataFrame(links, "a long, b long").repartition(8)
+    found = dict(connected_components(scattered, links_per_task=4).collect())
     assert set(found) == {*range(21), *range(100, 500), 1000}
     assert all(found[node] == found[0 if node < 100 else 1000] for node in found)
     assert found[0] != found[1000]
