@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 from holdshort.llm.arrays import Batches, in_slices, rows_with
 from holdshort.llm.chosen_path import PathSettings, candidate_links
 from holdshort.llm.components import connected_components
-from holdshort.llm.documents import KEY, KEY_SCHEMA, annotate, id_of, keyed_texts, one_row_each
+from holdshort.llm.documents import (
+    KEY,
+    KEY_SCHEMA,
+    annotate,
+    id_of,
+    keyed_texts,
+    one_row_each,
+    texts_of,
+)
 from holdshort.llm.neighbourhoods import exact_links
 from holdshort.llm.shingles import fingerprints, shingle_sets, signatures
 from holdshort.llm.staging import salted_join, stage, staged
@@ -71,7 +79,7 @@ def _classes(
 
     members = sets.join(connected_components(candidate_links(sets, settings)), "node")
     members = stage(members.select("node", "component", "size", "copies", "earliest.*"), "members")
-    members = stage(texts.join(members, KEY).distinct(), "member-texts")
+    members = stage(texts_of(members, texts).distinct(), "member-texts")
     found = exact_links(members, width, settings.threshold, block_shingles)
 
     components = connected_components(found.selectExpr("node AS a", "partner AS b"))
