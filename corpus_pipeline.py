@@ -12,7 +12,7 @@ from holdshort.llm.exact_dedup import drop_copies
 from holdshort.llm.jaccard_join import drop_near_copies
 from holdshort.llm.staging import staged
 
-COLUMNS = list(queries.TABLES["documents"])
+COLUMNS = queries.TABLES["documents"]
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from holdshort.llm.names import FEMALE, MALE, SCRIPTS, SURNAME, TITLES
+from holdshort.llm.names import FEMALE, MALE, NOT_NAMES, SCRIPTS, SURNAME, TITLES
 
 NAME = "name"
 COUNTRY_CODE = r"^\+(?:[17]|\d{3}(?=[ .(-])|\d\d)"
 
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_NAME_WORD = r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,24}"
+_NAME_WORD = f"(?!(?i:{'|'.join(NOT_NAMES)}){_AFTER})" + r"\p{Lu}(?:['’]\p{Lu})?\p{L}{1,24}"
 
 # Entities that their form alone gives away. The first that matches decides the kind.
 FORMS = {
@@ -72,7 +72,7 @@ def name_words(text: Column) -> Column:
 
     def parts(person: Column) -> Column:
         words = F.regexp_extract_all(
-            F.regexp_replace(person, f"^(?:{_TITLE})+", ""), F.lit(_NAME_WORD), 0
+            F.regexp_replace(person, f"^(?:{_TITLE})+", ""), F.lit(_BEFORE + _NAME_WORD), 0
         )
 
         def described(word: Column, place: Column) -> Column:

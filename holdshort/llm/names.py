@@ -11,6 +11,9 @@ TITLES = {
     SURNAME: ["Dr", "Prof", "Mx"],
 }
 
+# Words that follow a name with a capital letter in headings, without being part of it.
+NOT_NAMES = "An And At By For From In Is Of On Or The To Was With".split()
+
 
 class Script(NamedTuple):
     """Common given names of a script, and the letters and endings of invented names."""

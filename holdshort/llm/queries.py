@@ -14,18 +14,12 @@ from holdshort.llm.suffix_dedup import remove_repeated_bytes
 from holdshort.llm.surrogates import replace_entities
 from holdshort.llm.top_k import quantize, top_k
 from holdshort.llm.toxicity import fit_toxicity
-from holdshort.sources.readers import read_source, table_source
+from holdshort.sources.readers import open_source, table_source
 
 TABLES = {
-    "documents": {
-        "doc_id": "bigint",
-        "text": "string",
-        "lang": "string",
-        "source": "string",
-        "n_chars": "bigint",
-    },
-    "labels": {"doc_id": "bigint", "toxic": "int"},
-    "embeddings": {"vec_id": "bigint", "embedding": "array<float>"},
+    "documents": ["doc_id", "text", "lang", "source", "n_chars"],
+    "labels": ["doc_id", "toxic"],
+    "embeddings": ["vec_id", "embedding"],
 }
 
 SECRET_SETTING = "spark.holdshort.surrogate.secret"
@@ -43,7 +37,7 @@ MAX_EPOCHS = 2
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    return read_source(spark, table_source(data_dir, name), TABLES[name])
+    return open_source(spark, table_source(data_dir, name)).select(TABLES[name])
 
 
 def pii_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:

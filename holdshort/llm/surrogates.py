@@ -154,9 +154,10 @@ def _rewritten(texts: DataFrame, secret: bytes) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.sort_array(F.collect_list(written))["text"].alias("replacements"))
     )
-    text = _interleaved(F.col("gaps"), F.col("replacements"))
-    return parsed.join(replacements, KEY).select(
-        *KEY, text.alias("text"), F.size("replacements").alias("n_replaced")
+    fillings = F.coalesce("replacements", "mentions")
+    text = _interleaved(F.col("gaps"), fillings)
+    return parsed.join(replacements, KEY, "left").select(
+        *KEY, text.alias("text"), F.size(fillings).alias("n_replaced")
     )
 
 
