@@ -44,9 +44,9 @@ def similarity_classes(
     rows are linked like any copies and all get the same result. Columns of the same names are
     replaced, and no rows give no rows. `block_shingles` only bounds the memory of tasks.
     """
-    classes = _classes(keyed_texts(docs), width, settings, block_shingles).drop("n_rows")
+    classes = _classes(keyed_texts(docs), width, settings, block_shingles, count_links=True)
     alone = F.col("kept").isNull()
-    return annotate(docs, classes).withColumns(
+    return annotate(docs, classes.drop("n_rows")).withColumns(
         {
             "class_id": F.when(alone, F.col("doc_id")).otherwise(F.col("class_id")),
             "class_size": F.coalesce("class_size", F.lit(1)),
@@ -63,12 +63,13 @@ def drop_near_copies(
     block_shingles: int = 2**18,
 ) -> DataFrame:
     """Exactly one row of each of the `similarity_classes`: the smallest id, with all columns."""
-    return one_row_each(docs, _classes(keyed_texts(docs), width, settings, block_shingles))
+    classes = _classes(keyed_texts(docs), width, settings, block_shingles, count_links=False)
+    return one_row_each(docs, classes)
 
 
 @staged
 def _classes(
-    texts: DataFrame, width: int, settings: PathSettings, block_shingles: int
+    texts: DataFrame, width: int, settings: PathSettings, block_shingles: int, count_links: bool
 ) -> DataFrame:
     """The result for each document that has a link."""
     sketches = stage(_sketches(texts, width), "sketches")
@@ -80,7 +81,7 @@ def _classes(
     members = sets.join(connected_components(candidate_links(sets, settings)), "node")
     members = stage(members.select("node", "component", "size", "copies", "earliest.*"), "members")
     members = stage(texts_of(members, texts).distinct(), "member-texts")
-    found = exact_links(members, width, settings.threshold, block_shingles)
+    found = exact_links(members, width, settings.threshold, block_shingles, count_links)
 
     components = connected_components(found.selectExpr("node AS a", "partner AS b"))
     nodes = (

@@ -22,7 +22,9 @@ _MIN_WEIGHT = 512
 
 
 @staged
-def exact_links(members: DataFrame, width: int, threshold: float, block_shingles: int) -> DataFrame:
+def exact_links(
+    members: DataFrame, width: int, threshold: float, block_shingles: int, count_links: bool
+) -> DataFrame:
     """Rows of `node`, a number of rows that it links to, and a `partner` in the same class.
 
     Each of the `members` has a `node`, its `component`, `size`, `copies` and one `text`.
@@ -30,9 +32,11 @@ def exact_links(members: DataFrame, width: int, threshold: float, block_shingles
     Jaccard distance obeys the triangle inequality, so the sets within half the allowed distance of
     one centre, the *core*, are all linked and are merely counted. A huge group of close copies
     therefore takes linear time. Every other member is compared with its whole neighbourhood.
+    Without `count_links` only the classes are exact, and the core is all that the centre links to.
     """
     weight = F.greatest("size", F.lit(_MIN_WEIGHT))
-    cores = _cores(members, weight, width, threshold, block_shingles)
+    closeness = (1 + threshold) / 2 if count_links else threshold
+    cores = _cores(members, weight, width, closeness, block_shingles)
     members, core = members.join(cores, "node", "left"), F.col("core").isNotNull()
 
     def n_blocks(chosen: Column) -> Column:
@@ -65,7 +69,7 @@ def exact_links(members: DataFrame, width: int, threshold: float, block_shingles
 
 @staged
 def _cores(
-    members: DataFrame, weight: Column, width: int, threshold: float, block_shingles: int
+    members: DataFrame, weight: Column, width: int, closeness: float, block_shingles: int
 ) -> DataFrame:
     """The nodes in the cores of those neighbourhoods that fill more than one block."""
 
@@ -74,7 +78,7 @@ def _cores(
             close = []
             for own, centre in zip(*(shingle_sets(batch[n], width) for n in ("text", "centre"))):
                 common = len(np.intersect1d(own, centre, assume_unique=True))
-                close.append(common / (len(own) + len(centre) - common) > (1 + threshold) / 2)
+                close.append(common / (len(own) + len(centre) - common) > closeness)
             yield batch.select(["node"]).filter(pa.array(close))
 
     large = members.groupBy("component").agg(

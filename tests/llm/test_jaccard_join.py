@@ -74,9 +74,10 @@ def test_classes_and_link_counts_match_brute_force(spark, bucket_limit, block_sh
 def test_dropping_leaves_one_row_of_each_class(spark):
     rng = random.Random(1)
     base = words(rng, 200)
-    near, same = " ".join(edited(rng, base, 1)), " ".join(base)
-    rows = [(1, same), (1, same), (2, near), (3, "another text"), (4, None), (5, "")]
-    kept = drop_near_copies(documents(spark, rows)).collect()
+    same, near = " ".join(base), [edited(rng, base, 3) for _ in range(12)]
+    rows = [(1, same), (1, same), (3, "another text"), (4, None), (5, "")]
+    rows += [(n, " ".join(text)) for n, text in enumerate([*near, edited(rng, near[0], 4)], 10)]
+    kept = drop_near_copies(documents(spark, rows), block_shingles=2048).collect()
     assert sorted(row.doc_id for row in kept) == [1, 3, 4, 5]
 
 
