@@ -22,7 +22,7 @@ _NAME_WORD = f"(?!(?i:{'|'.join(NOT_NAMES)}){_AFTER})" + r"\p{Lu}(?:['’]\p{Lu}
 FORMS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
     "ip": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
-    "card": r"[2-6]\d{3}(?:\d{10,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})",
+    "card": r"\d{4}(?:[ -]?\d{4}){3}|[2-6]\d{3}(?:\d{10,15}|[ -]\d{6}[ -]\d{4,5})",
     "ssn": r"\d{3}-\d\d-\d{4}",
     "phone": (
         r"(?=[+(\d])(?:(?:\+1[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[.-])\d{3}[ .-]\d{4}"
