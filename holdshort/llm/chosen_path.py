@@ -83,24 +83,21 @@ def _grow_trees(sets: DataFrame, trees: range, settings: PathSettings) -> tuple[
     sets = sets.select("node", "signature")
     roots = F.array(*(F.xxhash64(F.lit(settings.seed), F.lit(tree)) for tree in trees))
 
-    # Most sets are alone after the first split, so it is made without carrying signatures along.
-    first = _split(sets.withColumn("bucket", F.explode(roots)), settings).drop("signature")
-    shared = stage(first.groupBy("bucket").count().where("count > 1"), "shared-buckets")
-    members = salted_join(first, shared, ["bucket"], "count", ["node"]).drop("count")
-    members = members.join(sets, "node")
-
+    # Most sets are alone after the first split, so signatures join them only after that.
+    paths = _split(sets.withColumn("bucket", F.explode(roots)), settings).drop("signature")
     leaves, stars = [], []
     for depth in range(1, _MAX_DEPTH + 1):
-        members = stage(members, "bucket-members")
-        large = stage(_probe(members, settings.bucket_limit), "large-buckets")
-        sized = salted_join(members, large, ["bucket"], "count", ["node"], "left")
-        leaves.append(sized.where("count IS NULL"))
-        if large.isEmpty():
+        shared = stage(paths.groupBy("bucket").count().where("count > 1"), "shared-buckets")
+        members = salted_join(paths, shared, ["bucket"], "count", ["node"])
+        members = stage(members.join(sets, "node") if depth == 1 else members, "bucket-members")
+        small = F.col("count") <= settings.bucket_limit
+        leaves.append(members.where(small))
+        if shared.where(~small).isEmpty():
             break
-        crowded = sized.where("count IS NOT NULL")
+        crowded = _probed(members.where(~small))
         dense = (F.col("agreement") >= settings.least_agreement) | F.lit(depth == _MAX_DEPTH)
         stars.append(crowded.where(dense).select("node", "hub"))
-        members = _split(crowded.where(~dense), settings)
+        paths = _split(crowded.where(~dense), settings)
     searched = _brute_force(reduce(DataFrame.unionByName, leaves), settings.least_agreement)
     return reduce(DataFrame.union, stars, searched), depth
 
@@ -114,8 +111,9 @@ def _split(members: DataFrame, settings: PathSettings) -> DataFrame:
     return members.withColumn("branch", branch).select("node", child.alias("bucket"), "signature")
 
 
-def _probe(members: DataFrame, limit: int) -> DataFrame:
-    """Per bucket above the limit: its smallest node, and how far a few random members agree."""
+@staged
+def _probed(members: DataFrame) -> DataFrame:
+    """Add each bucket's smallest node as `hub`, and the `agreement` of a few random members."""
 
     def tokens(probe: int) -> Column:
         sampled = F.min_by("signature", F.xxhash64("bucket", F.lit(probe), "signature"))
@@ -126,8 +124,9 @@ def _probe(members: DataFrame, limit: int) -> DataFrame:
 
     agreements = [n_equal(a, b) for a, b in combinations(map(tokens, range(_PROBES)), 2)]
     agreement = sum(agreements) / (len(agreements) * SIGNATURE_TOKENS)
-    facts = F.count("*").alias("count"), F.min("node").alias("hub"), agreement.alias("agreement")
-    return members.groupBy("bucket").agg(*facts).where(F.col("count") > limit)
+    facts = F.min("node").alias("hub"), agreement.alias("agreement")
+    buckets = stage(members.groupBy("bucket", "count").agg(*facts), "probes")
+    return salted_join(members.drop("count"), buckets, ["bucket"], "count", ["node"])
 
 
 def _brute_force(leaves: DataFrame, least_agreement: float) -> DataFrame:

@@ -1,5 +1,6 @@
 """Intermediate tables on shared storage, and joins against them that spread hot keys."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 from contextvars import copy_context
@@ -68,19 +69,22 @@ def salted_join(
 ) -> DataFrame:
     """Join `rows` to a staged `table` with one row per key, whose column `n_rows` counts them.
 
-    The rows of a hot key are dealt over several tasks by a hash of `spread_by`. Only the hot keys
-    are broadcast, and there are at most four of them per shuffle partition.
+    The rows of a hot key are dealt over several tasks by a hash of `spread_by`. Only the hashes of
+    the hot keys are collected, and there are at most four of them per shuffle partition.
     """
     all_rows, most_rows = table.agg(F.sum(n_rows), F.max(n_rows)).collect()[0]
     limit = max(MIN_HOT_ROWS, (all_rows or 0) // (4 * shuffle_partitions(table)))
-    if (most_rows or 0) <= limit:
-        return rows.join(table, list(keys), how)
-
-    salt, salts = unused_name(rows, "salt"), unused_name(rows, "salts")
-    needed = F.greatest(F.ceil(F.col(n_rows) / limit), F.lit(1))
-    hot = table.where(F.col(n_rows) > limit).select(*keys, needed.alias(salts))
-    dealt = rows.join(F.broadcast(hot), list(keys), "left").withColumn(
-        salt, F.pmod(F.xxhash64(*spread_by), F.coalesce(salts, F.lit(1)))
-    )
-    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), needed - 1)))
-    return dealt.join(copies, [*keys, salt], how).drop(salt, salts)
+    key_hash, n_salts = f"xxhash64({', '.join(keys)})", F.lit(1)
+    if (most_rows or 0) > limit:
+        hot = table.where(F.col(n_rows) > limit).selectExpr(key_hash, n_rows).collect()
+        by_power = defaultdict(list)
+        for value, count in hot:
+            by_power[(count // limit).bit_length()].append(str(value))
+        for power, values in by_power.items():
+            listed = F.expr(f"{key_hash} IN ({', '.join(values)})")
+            n_salts = F.when(listed, 2**power).otherwise(n_salts)
+
+    salt = unused_name(rows, "salt")
+    dealt = rows.withColumn(salt, F.pmod(F.hash(*spread_by), n_salts))
+    copies = table.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return dealt.join(copies, [*keys, salt], how).drop(salt)
