@@ -17,7 +17,7 @@ from holdshort.plans.features.context import ROUTE_AVERAGES
 from holdshort.plans.features.sizes import by_entity
 from holdshort.plans.maintenance import corrections
 from holdshort.plans.training.sets import candidates
-from holdshort.sources.keyed_table import AppendedTable, KeyedTable
+from holdshort.sources.keyed_table import AppendedTable, Batch, KeyedTable
 from holdshort.sources.outputs import output_folder
 from holdshort.sources.readers import stream_table
 from holdshort.streaming import feed
