@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from holdshort.llm.arrays import Batches, Words, expand, gram_hashes, in_slices, rows_with
 from holdshort.llm.documents import KEY, KEY_SCHEMA, keyed_texts
 from holdshort.llm.repeats import cut_out, repeated_windows, suspect_regions
-from holdshort.llm.staging import stage, staged
+from holdshort.llm.staging import salted_join, stage, staged
 
 _REGION = [*KEY, "start"]
 _NO_EDGE = 0
@@ -49,13 +49,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 20) -> DataFrame:
 @staged
 def _repeated_word_windows(texts: DataFrame, window: int) -> DataFrame:
     regions = suspect_regions(texts, Words, window, gram=max(1, window * 2 // 5))
-    steps = walks(regions, window)
-    entries = (
-        steps.join(path_heads(steps), "edge", "left_semi")
-        .groupBy(*_REGION)
-        .agg(F.sort_array(F.collect_set("place")).alias("entries"))
-    )
-    passages = _read_paths(regions.join(stage(entries, "path-entries"), _REGION), window)
+    entries = _path_entries(walks(regions, window))
+    passages = _read_paths(regions.join(entries, _REGION), window)
     sources = passages.groupBy("digest").agg(F.min(F.struct(*KEY, "start", "stop")).alias("source"))
     return repeated_windows(regions, sources.select("source.*"))
 
@@ -76,18 +71,37 @@ def walks(regions: DataFrame, window: int) -> DataFrame:
 
 
 @staged
-def path_heads(steps: DataFrame) -> DataFrame:
+def graph_edges(steps: DataFrame) -> DataFrame:
+    """Each `edge`, its number of `walks`, and the `only_exit` if they all take the same."""
+    only_exit = F.when(F.min("next") == F.max("next"), F.min("next"))
+    return steps.groupBy("edge").agg(F.count("*").alias("walks"), only_exit.alias("only_exit"))
+
+
+@staged
+def path_heads(edges: DataFrame) -> DataFrame:
     """Compact the graph: of each nonbranching path, only the first `edge` is left.
 
     An edge is absorbed by another that always leads to it and is walked equally often.
     """
-    only_exit = F.when(F.min("next") == F.max("next"), F.min("next"))
-    edges = steps.groupBy("edge").agg(F.count("*").alias("walks"), only_exit.alias("only_exit"))
-    edges = stage(edges, "edges")
     exits = edges.where(F.col("only_exit") != _NO_EDGE).selectExpr("only_exit AS edge", "walks")
     return edges.join(exits.distinct(), ["edge", "walks"], "left_anti").select("edge")
 
 
+@staged
+def _path_entries(steps: DataFrame) -> DataFrame:
+    """Per region, the places of its `entries` into a path.
+
+    All edges of a much-copied passage are hot keys, not only the one that is left as its head.
+    """
+    edges = graph_edges(steps)
+    heads, spread_by = path_heads(edges), [*_REGION, "place"]
+    return (
+        salted_join(steps, heads, ["edge"], "walks", spread_by, "left_semi", counts=edges)
+        .groupBy(*_REGION)
+        .agg(F.sort_array(F.collect_set("place")).alias("entries"))
+    )
+
+
 def _read_paths(regions: DataFrame, window: int) -> DataFrame:
     """Read the words at the coordinates of each walk along a path, and take their SHA-256.
 

@@ -66,17 +66,20 @@ def salted_join(
     n_rows: str,
     spread_by: Sequence[str],
     how: str = "inner",
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join `rows` to a staged `table` with one row per key, whose column `n_rows` counts them.
 
     The rows of a hot key are dealt over several tasks by a hash of `spread_by`. Only the hashes of
-    the hot keys are collected, and there are at most four of them per shuffle partition.
+    the hot keys are collected, and there are at most four of them per shuffle partition. If `table`
+    may lack a hot key, give the `counts` of all keys; `n_rows` is then read from those.
     """
-    all_rows, most_rows = table.agg(F.sum(n_rows), F.max(n_rows)).collect()[0]
+    counts = table if counts is None else counts
+    all_rows, most_rows = counts.agg(F.sum(n_rows), F.max(n_rows)).collect()[0]
     limit = max(MIN_HOT_ROWS, (all_rows or 0) // (4 * shuffle_partitions(table)))
     key_hash, n_salts = f"xxhash64({', '.join(keys)})", F.lit(1)
     if (most_rows or 0) > limit:
-        hot = table.where(F.col(n_rows) > limit).selectExpr(key_hash, n_rows).collect()
+        hot = counts.where(F.col(n_rows) > limit).selectExpr(key_hash, n_rows).collect()
         by_power = defaultdict(list)
         for value, count in hot:
             by_power[(count // limit).bit_length()].append(str(value))

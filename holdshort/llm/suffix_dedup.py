@@ -23,7 +23,7 @@ from holdshort.llm.repeats import (
     stretches,
     suspect_regions,
 )
-from holdshort.llm.staging import shuffle_partitions, stage, staged
+from holdshort.llm.staging import salted_join, shuffle_partitions, stage, staged
 
 _PIECES_AT_ONCE = 2**14
 _SORTED_BYTES_AT_ONCE = 2**17
@@ -64,8 +64,9 @@ def _repeated_byte_windows(texts: DataFrame, window: int, bucket_pieces: int) ->
         crowded = stage(crowded, "crowded-buckets")
         if crowded.isEmpty():
             break
-        buckets.append(pieces.join(crowded, "anchor", "left_anti"))
-        pieces = _pieces(pieces.join(crowded, "anchor", "left_semi"), window, gram)
+        sized = salted_join(pieces, crowded, ["anchor"], "count", [*KEY, "start"], "left")
+        buckets.append(sized.where("count IS NULL").drop("count"))
+        pieces = _pieces(sized.where("count IS NOT NULL"), window, gram)
 
     firsts = _first_suffixes(reduce(DataFrame.unionByName, buckets, pieces), window)
     return repeated_windows(regions, firsts)

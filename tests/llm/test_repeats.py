@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from holdshort.llm import de_bruijn
 from holdshort.llm.arrays import Bytes, Words, gram_hashes, whole_groups
-from holdshort.llm.de_bruijn import path_heads, remove_repeated_words, walks
+from holdshort.llm.de_bruijn import graph_edges, path_heads, remove_repeated_words, walks
 from holdshort.llm.deep_shallow import sort_suffixes
 from holdshort.llm.documents import keyed_texts
 from holdshort.llm.repeats import anchor_runs
@@ -64,6 +64,15 @@ def test_repeated_bytes_match_brute_force(spark, window, bucket_pieces):
     assert_cut(result, brute_force(rows, bytes, window), bytes)
 
 
+def test_a_passage_in_every_document_matches_brute_force(spark):
+    rng = random.Random(2)
+    passage = words(rng, 30)
+    rows = [(n, " ".join([*words(rng, 25), *passage, *words(rng, 25)])) for n in range(600)]
+    docs = documents(spark, rows)
+    assert_cut(remove_repeated_words(docs), brute_force(rows, bytes.split, 20), join_words)
+    assert_cut(remove_repeated_bytes(docs, 100, 64), brute_force(rows, bytes, 100), bytes)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_words, remove_repeated_bytes])
 def test_a_row_stored_twice_is_not_its_own_repeat(spark, remove):
     rng = random.Random(1)
@@ -82,7 +91,7 @@ def test_no_rows_give_no_rows(spark, remove):
 def test_a_shared_passage_compacts_into_one_path(spark):
     rows = [(n, f"start{n} a b c d e f g h end{n}") for n in range(5)]
     regions = keyed_texts(documents(spark, rows)).withColumn("start", F.lit(0).cast("long"))
-    assert path_heads(walks(regions, 3)).count() == 5 + 1 + 5
+    assert path_heads(graph_edges(walks(regions, 3))).count() == 5 + 1 + 5
 
 
 def test_colliding_edges_remove_nothing(spark, monkeypatch):
