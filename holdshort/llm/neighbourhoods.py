@@ -5,6 +5,7 @@ blocks, or one with itself, and is all that a task needs to hold at a time.
 """
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 
 from holdshort.llm.arrays import Batches, in_slices, run_bounds, whole_groups
 from holdshort.llm.components import spanning_links
-from holdshort.llm.shingles import shingle_sets, similarities
+from holdshort.llm.documents import KEY
+from holdshort.llm.shingles import jaccard, shingle_sets, similarities
 from holdshort.llm.staging import salted_join, shuffle_partitions, stage, staged
 
 # A set weighs at least this many shingles, which bounds the number of sets in a block.
 _MIN_WEIGHT = 512
+# So many random members choose a centre. The choice affects the work to be done, never the result.
+_VOTERS = 7
 
 
 @staged
@@ -34,13 +38,11 @@ def exact_links(
     therefore takes linear time. Every other member is compared with its whole neighbourhood.
     Without `count_links` only the classes are exact, and the core is all that the centre links to.
     """
-    weight = F.greatest("size", F.lit(_MIN_WEIGHT))
-    closeness = (1 + threshold) / 2 if count_links else threshold
-    cores = _cores(members, weight, width, closeness, block_shingles)
+    cores = core_nodes(members, width, threshold, block_shingles, count_links)
     members, core = members.join(cores, "node", "left"), F.col("core").isNotNull()
 
     def n_blocks(chosen: Column) -> Column:
-        needed = F.ceil(F.sum(F.when(chosen, weight).otherwise(0)) / block_shingles)
+        needed = F.ceil(F.sum(F.when(chosen, _weight()).otherwise(0)) / block_shingles)
         return F.least(needed, F.count_if(chosen))
 
     plans = members.groupBy("component").agg(
@@ -68,32 +70,63 @@ def exact_links(
 
 
 @staged
-def _cores(
-    members: DataFrame, weight: Column, width: int, closeness: float, block_shingles: int
+def core_nodes(
+    members: DataFrame, width: int, threshold: float, block_shingles: int, count_links: bool
 ) -> DataFrame:
     """The nodes in the cores of those neighbourhoods that fill more than one block."""
+    closeness = (1 + threshold) / 2 if count_links else threshold
 
     def close_to_centre(batches: Batches) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            close = []
-            for own, centre in zip(*(shingle_sets(batch[n], width) for n in ("text", "centre"))):
-                common = len(np.intersect1d(own, centre, assume_unique=True))
-                close.append(common / (len(own) + len(centre) - common) > closeness)
-            yield batch.select(["node"]).filter(pa.array(close))
+            centres = (np.frombuffer(centre, np.uint64) for centre in batch["centre"].to_pylist())
+            nearness = map(jaccard, shingle_sets(batch["text"], width), centres)
+            yield batch.select(["node"]).filter(np.fromiter(nearness, float) > closeness)
 
-    large = members.groupBy("component").agg(
-        F.min_by("node", "doc").alias("node"),
-        F.count("*").alias("n"),
-        F.sum(weight).alias("weight"),
-    )
-    large = stage(large.where(F.col("weight") > block_shingles), "large-neighbourhoods")
-    centres = members.join(large, ["component", "node"])
-    centres = stage(centres.selectExpr("component", "n", "text AS centre"), "centres")
+    centres = _centres(members, width, block_shingles, among_members=not count_links)
     paired = salted_join(members, centres, ["component"], "n", ["node"])
     close = paired.select("node", "text", "centre").mapInArrow(close_to_centre, "node long")
     return close.withColumn("core", F.lit(True))
 
 
+@staged
+def _centres(members: DataFrame, width: int, block_shingles: int, among_members: bool) -> DataFrame:
+    """Per large neighbourhood, its size `n` and as `centre` the shingles that most `_VOTERS` have.
+
+    The vote recovers a template from its edited copies, which are only half as far from it as from
+    each other, and no outlier can sway it. `among_members` takes the voter nearest to the outcome.
+    """
+
+    def vote(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            centres = []
+            for texts in batch["texts"]:
+                voters = shingle_sets(texts.values, width)
+                shingles, votes = np.unique(np.concatenate(voters), return_counts=True)
+                centre = shingles[2 * votes > len(voters)]
+                if among_members:
+                    centre = max(voters, key=partial(jaccard, centre))
+                centres.append(centre.tobytes())
+            yield batch.drop_columns("texts").append_column("centre", pa.array(centres, "binary"))
+
+    drawn = (F.min_by("node", F.xxhash64(F.lit(draw), *KEY)) for draw in range(_VOTERS))
+    large = members.groupBy("component").agg(
+        F.array_distinct(F.array(*drawn)).alias("voters"),
+        F.count("*").alias("n"),
+        F.sum(_weight()).alias("weight"),
+    )
+    voters = large.where(F.col("weight") > block_shingles).selectExpr("explode(voters) node", "n")
+    return (
+        members.join(stage(voters, "voters"), "node")
+        .groupBy("component", "n")
+        .agg(F.collect_list("text").alias("texts"))
+        .mapInArrow(vote, "component long, n long, centre binary")
+    )
+
+
+def _weight() -> Column:
+    return F.greatest("size", F.lit(_MIN_WEIGHT))
+
+
 def _compare_tiles(tiles: DataFrame, width: int, threshold: float) -> DataFrame:
     """Compare the `left` members of each `tile` with its `right` ones, which may be the same."""
 

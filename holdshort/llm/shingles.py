@@ -47,6 +47,12 @@ def signatures(sets: list[np.ndarray]) -> list[bytes]:
     return [row.tobytes() for row in np.stack(least, axis=1)]
 
 
+def jaccard(a: np.ndarray, b: np.ndarray) -> float:
+    """The exact similarity of two sets, of which one may be empty."""
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return common / (len(a) + len(b) - common)
+
+
 def similarities(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """The exact Jaccard similarity of each left set with each right one, by matrix products.
 
