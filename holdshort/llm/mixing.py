@@ -47,13 +47,16 @@ def mix(
     """Draw `budget` tokens, by default as many as `docs` has, in the proportions of `levels`.
 
     No leaf is read more than `max_epochs` times. What it cannot supply goes to its siblings, and
-    to its parent's siblings only once all of those are exhausted too. Documents stay whole,
-    however long, so a leaf may pass its budget by part of its last one.
+    to its parent's siblings only once all of those are exhausted too.
 
-    Returns each chosen row once per `epoch` (from 0) that it is read in, with `n_tokens`; both
-    replace columns of the same name. A null value is a branch of its own, with the default weight.
-    Rows without tokens, or under a weight of 0, are never chosen. Rows of a leaf that share id and
-    text are chosen together. The result does not depend on partitioning; no rows give no rows.
+    Returns each chosen row whole, however long, once per `epoch` (from 0) that it is read in. Of
+    its `n_tokens` the first `n_drawn` lie within the leaf's budget: all of them, except in the
+    leaf's last document. These three replace columns of the same name.
+
+    A null value is a branch of its own, with the default weight. Rows without tokens, or under a
+    weight of 0, are never chosen. Rows of a leaf that share id and text are chosen together, and
+    if they come last they share the rest equally, rounded up. The result does not depend on
+    partitioning; no rows give no rows.
     """
     if not levels or max_epochs <= 0 or (budget or 0) < 0:
         raise ValueError("Mixing needs a level, positive epochs and a budget that is not negative")
@@ -72,12 +75,14 @@ def mix(
     cuts = cuts.withColumnsRenamed(names)
     rows = salted_join(rows.where(F.col(tokens) > 0), cuts, [leaf], names["n_docs"], [lot])
     last_epoch = F.col(names["last_epoch"])
-    missed_last = _rank(F.col(lot), last_epoch) > F.col(names["cut"])
+    last_rank, cut = _rank(F.col(lot), last_epoch), F.col(names["cut"])
+    missed_last, is_last = last_rank > cut, (last_rank == cut) & (F.col("epoch") == last_epoch)
     epochs = F.sequence(F.lit(0), last_epoch - missed_last.cast("int"))
     return (
         rows.where(~missed_last | (last_epoch > 0))
         .withColumn("epoch", F.explode(epochs))
         .withColumn("n_tokens", F.col(tokens))
+        .withColumn("n_drawn", F.least(F.when(is_last, F.col(names["rest"])), F.col(tokens)))
         .drop(*names.values())
     )
 
@@ -134,7 +139,7 @@ def _share_among_siblings(children: DataFrame) -> DataFrame:
 def _prefix_cuts(
     items: DataFrame, levels: Sequence[Level], budget: int | None, max_epochs: float
 ) -> DataFrame:
-    """Per leaf, its `last_epoch` and the rank at which that epoch is `cut`.
+    """Per leaf, its `last_epoch`, the rank at which that is `cut`, and the `rest` drawn there.
 
     The rank is found a digit at a time from token totals, so no leaf is ever sorted.
     """
@@ -159,19 +164,19 @@ def _prefix_cuts(
     rank = _rank(F.col("lot"), F.col("last_epoch"))
     wanted, before = F.col("wanted"), F.col("before")
     in_order = Window.partitionBy("leaf").orderBy("cut")
+    state = cuts.columns
     for bits, fewer_bits in zip(open_bits, [*open_bits[1:], 0]):
         cuts = (
-            salted_join(items, stage(cuts, "cuts"), ["leaf"], "n_docs", ["lot"])
+            salted_join(items, stage(cuts.select(state), "cuts"), ["leaf"], "n_docs", ["lot"])
             .where(F.shiftright(rank, bits) == F.col("cut"))
             .withColumn("cut", F.shiftright(rank, fewer_bits))
-            .groupBy(*cuts.columns)
-            .agg(F.sum(tokens).alias("n_tokens"))
+            .groupBy(state)
+            .agg(F.sum(tokens).alias("n_tokens"), F.count("*").alias("n_rows"))
             .withColumn("before", F.sum(tokens).over(in_order) - tokens)
             .where((before < wanted) & (wanted <= before + tokens))
             .withColumn("wanted", wanted - before)
-            .select(*cuts.columns)
         )
-    return cuts.drop("wanted")
+    return cuts.selectExpr(*state, "(wanted + n_rows - 1) div n_rows AS rest").drop("wanted")
 
 
 def _rank(lot: Column, epoch: Column) -> Column:

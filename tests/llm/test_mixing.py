@@ -50,9 +50,10 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark):
         for epoch in range(3):
             for row in sorted(ranked, key=lambda row: row.ranks[epoch]):
                 if left > 0 and (row.lang, row.source) == leaf:
-                    expected[row.doc_id, epoch, row.n, "mine"] += 1
+                    expected[row.doc_id, epoch, row.n, min(row.n, left), "mine"] += 1
                     left -= row.n
-    assert Counter(map(tuple, mixed["doc_id", "epoch", "n_tokens", "leaf"].collect())) == expected
+    found = mixed["doc_id", "epoch", "n_tokens", "n_drawn", "leaf"].collect()
+    assert Counter(map(tuple, found)) == expected
     assert max(epoch for _, epoch, *_ in expected) == 2
 
 
@@ -63,5 +64,11 @@ def test_one_epoch_of_everything_returns_every_row_and_runs_no_python(spark):
     assert "Python" not in mixed._jdf.queryExecution().executedPlan().toString()
 
 
+def test_repeated_rows_at_the_end_of_a_prefix_share_the_rest(spark):
+    docs = documents(spark, [(1, "a b c d e", "en", "a")] * 2, "lang", "source")
+    mixed = mix(docs.withColumn("rest", F.lit(0)), levels(), word_count(), 14, max_epochs=2)
+    assert sorted(mixed["epoch", "n_drawn", "rest"].collect()) == [(0, 5, 0)] * 2 + [(1, 2, 0)] * 2
+
+
 def test_no_rows_give_no_rows(spark):
     assert mix(documents(spark, [], "lang", "source"), levels(), word_count()).count() == 0
