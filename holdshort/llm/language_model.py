@@ -11,7 +11,6 @@ and gets the total back. However frequent an n-gram is, it costs one entry per b
 
 import math
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +20,16 @@ from pyspark.sql import functions as F
 
 from holdshort.llm.arrays import Batches, Words, chain, in_slices, offsets, run_bounds
 from holdshort.llm.documents import whole_text
+from holdshort.llm.packets import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from holdshort.llm.staging import shuffle_partitions, stage, staged, total, transient_shuffles
+from holdshort.session import temporary_defaults
 
 _START, _END = np.uint64(1), np.uint64(2)
 # Counts and estimates are graded on a logarithmic scale of fewer than this many steps.
 _GRADES = 64
 _EM_ROUNDS, _EM_TOLERANCE = 200, 1e-5
+# Counts are mostly small, which only an entropy coder makes use of.
+_COUNT_STORAGE = {"spark.sql.parquet.compression.codec": "zstd"}
 _BLOCKS = (
     "doc_id array<long>, held_out array<boolean>, n_tokens array<long>, words binary, "
     "tokens binary, size long, train_docs long, train_tokens long"
@@ -64,18 +67,20 @@ def score_texts(
     size, train_docs, train_tokens = (value or 0 for value in sums)
     n_shards = max(shuffle_partitions(docs), math.ceil(size / shard_tokens))
 
-    counts = _corpus_counts(blocks, 1, n_shards)
-    n_types = total(counts, "n_types") + 1
-    for length in range(2, order + 1):
-        counts = counts.union(_corpus_counts(blocks, length, n_shards))
+    with temporary_defaults(docs.sparkSession, _COUNT_STORAGE):
+        counts = _corpus_counts(blocks, 1, n_shards)
+        n_types = total(counts, "n_types") + 1
+        for length in range(2, order + 1):
+            counts = counts.union(_corpus_counts(blocks, length, n_shards))
 
     def per_block(work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         def run(stored: pa.Table, replies: pa.Table) -> pa.Table:
-            block, parts = Block(stored.to_pylist()[0]), [[] for _ in range(order)]
-            for reply in replies.sort_by("shard").to_pylist():
-                parts[reply["length"] - 1].append(_unpacked(reply["counts"]))
-            found = [np.concatenate(p)[block.distinct(n)[1]] for n, p in enumerate(parts, 1)]
-            return work(block, [count.astype(np.float64) for count in found])
+            block, found = Block(stored.to_pylist()[0]), []
+            for length in range(1, order + 1):
+                packets = replies.filter(pc.equal(replies["length"], length)).sort_by("shard")
+                totals, _ = unpack_counts(packets["counts"])
+                found.append(totals.astype(np.float64)[block.distinct(length)[1]])
+            return work(block, found)
 
         return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(run, schema)
 
@@ -221,33 +226,33 @@ def _corpus_counts(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
             grams, index = block.distinct(length)
             counts = np.bincount(index[block.training], minlength=len(grams))
             shard = (grams >> np.uint64(32)).view(np.int64) * n_shards >> 32
-            parts = [slice(*ends) for ends in pairwise(run_bounds(shard))]
+            bounds = run_bounds(shard)
+            high, low = pack_hashes(grams, bounds)
             yield pa.record_batch(
                 {
-                    "block": [stored["block"]] * len(parts),
-                    "shard": [shard[part.start] for part in parts],
-                    "grams": [_packed(grams[part]) for part in parts],
-                    "counts": [_packed(counts[part]) for part in parts],
+                    "block": np.full(len(high), stored["block"]),
+                    "shard": shard[bounds[:-1]],
+                    "high": high,
+                    "low": low,
+                    "counts": pack_counts(counts, bounds),
                 }
             )
 
     def answer(asked: pa.Table) -> pa.Table:
-        counts = [_unpacked(part.as_py()) for part in asked["counts"]]
-        grams = np.concatenate([_unpacked(part.as_py()) for part in asked["grams"]])
-        index = np.unique(grams, return_inverse=True)[1]
-        sums = np.bincount(index, np.concatenate(counts)).astype(np.int64)
-        parts = pairwise(offsets([len(part) for part in counts]))
+        counts, bounds = unpack_counts(asked["counts"])
+        index = np.unique(unpack_hashes(asked["high"], asked["low"]), return_inverse=True)[1]
+        sums = np.bincount(index, counts).astype(np.int64)
         return pa.table(
             {
                 "block": asked["block"],
                 "shard": asked["shard"],
-                "counts": [_packed(sums[index[low:high]]) for low, high in parts],
-                "n_types": [np.count_nonzero(sums)] + [0] * (len(asked) - 1),
+                "counts": pack_counts(sums[index], bounds),
+                "n_types": np.pad([np.count_nonzero(sums)], (0, len(asked) - 1)),
             }
         )
 
     return (
-        blocks.mapInArrow(ask, "block long, shard long, grams binary, counts binary")
+        blocks.mapInArrow(ask, "block long, shard long, high binary, low binary, counts binary")
         .groupBy("shard")
         .applyInArrow(answer, "block long, shard long, counts binary, n_types long")
         .withColumn("length", F.lit(length))
