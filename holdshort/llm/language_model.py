@@ -5,8 +5,8 @@ each order. The weights depend on a bucket: the longest context that was seen, a
 are learned by expectation-maximisation, with each training document in turn held out of the counts.
 
 The counts are never gathered in one place. Texts are stored as *blocks* of tokens. A block sends
-each of its distinct n-grams, with its own count, to the *shard* that owns that range of hashes,
-and gets the total back. However frequent an n-gram is, it costs one entry per block.
+each of its distinct n-grams, with its own count, up the tree of shards in `tallies`, and gets the
+total back. However frequent an n-gram is, no task sees more than a bounded number of its entries.
 """
 
 import math
@@ -18,10 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.llm.arrays import Batches, Words, chain, in_slices, offsets, run_bounds
+from holdshort.llm.arrays import Batches, Words, chain, in_slices, offsets
 from holdshort.llm.documents import whole_text
-from holdshort.llm.packets import pack_counts, pack_hashes, unpack_counts, unpack_hashes
 from holdshort.llm.staging import shuffle_partitions, stage, staged, total, transient_shuffles
+from holdshort.llm.tallies import REQUESTS, Tier, plan_tiers, replies_to, totals_in
 from holdshort.session import temporary_defaults
 
 _START, _END = np.uint64(1), np.uint64(2)
@@ -47,6 +47,7 @@ def score_texts(
     order: int = 3,
     block_bytes: int = 2**21,
     shard_tokens: int = 2**20,
+    fan_in: int = 2**14,
 ) -> DataFrame:
     """Learn from the rows that are not `held_out`, and score all rows.
 
@@ -57,32 +58,33 @@ def score_texts(
 
     A null or empty text is just its end mark, and a null `held_out` is true. Ids are only passed
     on, null ones too; repeated rows each count and are each returned. Without training rows both
-    scores are 0. Other columns are ignored, and no rows give no rows. `block_bytes` and
-    `shard_tokens` bound the memory of tasks, save that a longer text is a block of its own.
+    scores are 0. Other columns are ignored, and no rows give no rows. `block_bytes`,
+    `shard_tokens` and `fan_in` only bound the memory of tasks, save that a longer text is a block
+    of its own.
     """
     if not 1 <= order <= 4:
         raise ValueError("The order must be from 1 to 4")
     blocks = stage(_blocks(docs, held_out, block_bytes), "token-blocks")
-    sums = blocks.agg(*map(F.sum, ["size", "train_docs", "train_tokens"])).collect()[0]
-    size, train_docs, train_tokens = (value or 0 for value in sums)
+    sums = blocks.agg(F.count("*"), *map(F.sum, ["size", "train_docs", "train_tokens"])).first()
+    n_blocks, size, train_docs, train_tokens = (value or 0 for value in sums)
     n_shards = max(shuffle_partitions(docs), math.ceil(size / shard_tokens))
+    tiers = plan_tiers(n_blocks, n_shards, fan_in)
 
     with temporary_defaults(docs.sparkSession, _COUNT_STORAGE):
-        counts = _corpus_counts(blocks, 1, n_shards)
-        n_types = total(counts, "n_types") + 1
+        counts = _corpus_counts(blocks, 1, tiers)
+        n_types = total(counts, "n_counted") + 1
         for length in range(2, order + 1):
-            counts = counts.union(_corpus_counts(blocks, length, n_shards))
+            counts = counts.union(_corpus_counts(blocks, length, tiers))
 
     def per_block(work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str) -> DataFrame:
         def run(stored: pa.Table, replies: pa.Table) -> pa.Table:
             block, found = Block(stored.to_pylist()[0]), []
             for length in range(1, order + 1):
-                packets = replies.filter(pc.equal(replies["length"], length)).sort_by("shard")
-                totals, _ = unpack_counts(packets["counts"])
+                totals = totals_in(replies.filter(pc.equal(replies["length"], length)))
                 found.append(totals.astype(np.float64)[block.distinct(length)[1]])
             return work(block, found)
 
-        return blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(run, schema)
+        return blocks.groupBy("block").cogroup(counts.groupBy("sender")).applyInArrow(run, schema)
 
     def deleted(block: Block, found: list[np.ndarray]) -> pa.Table:
         others = [count - block.own_counts(length) for length, count in enumerate(found, 1)]
@@ -213,50 +215,17 @@ def _blocks(docs: DataFrame, held_out: Column, block_bytes: int) -> DataFrame:
     return blocks.withColumn("block", F.monotonically_increasing_id())
 
 
-@staged
-def _corpus_counts(blocks: DataFrame, length: int, n_shards: int) -> DataFrame:
-    """Per block and shard, the training counts of the block's distinct n-grams, in their order.
-
-    `n_types` adds up to the number of distinct n-grams in training.
-    """
+def _corpus_counts(blocks: DataFrame, length: int, tiers: list[Tier]) -> DataFrame:
+    """The replies that tell each block the training counts of its distinct n-grams."""
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
         for stored in (row for batch in batches for row in batch.to_pylist()):
-            block = Block(stored)
+            block, number = Block(stored), stored["block"]
             grams, index = block.distinct(length)
             counts = np.bincount(index[block.training], minlength=len(grams))
-            shard = (grams >> np.uint64(32)).view(np.int64) * n_shards >> 32
-            bounds = run_bounds(shard)
-            high, low = pack_hashes(grams, bounds)
-            yield pa.record_batch(
-                {
-                    "block": np.full(len(high), stored["block"]),
-                    "shard": shard[bounds[:-1]],
-                    "high": high,
-                    "low": low,
-                    "counts": pack_counts(counts, bounds),
-                }
-            )
-
-    def answer(asked: pa.Table) -> pa.Table:
-        counts, bounds = unpack_counts(asked["counts"])
-        index = np.unique(unpack_hashes(asked["high"], asked["low"]), return_inverse=True)[1]
-        sums = np.bincount(index, counts).astype(np.int64)
-        return pa.table(
-            {
-                "block": asked["block"],
-                "shard": asked["shard"],
-                "counts": pack_counts(sums[index], bounds),
-                "n_types": np.pad([np.count_nonzero(sums)], (0, len(asked) - 1)),
-            }
-        )
-
-    return (
-        blocks.mapInArrow(ask, "block long, shard long, high binary, low binary, counts binary")
-        .groupBy("shard")
-        .applyInArrow(answer, "block long, shard long, counts binary, n_types long")
-        .withColumn("length", F.lit(length))
-    )
+            yield tiers[0].requests(number, number, grams, counts)
+
+    return replies_to(blocks.mapInArrow(ask, REQUESTS), tiers).withColumn("length", F.lit(length))
 
 
 def _histogram(bucket: np.ndarray, estimates: np.ndarray) -> pa.Table:

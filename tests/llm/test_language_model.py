@@ -89,12 +89,12 @@ def test_scores_match_brute_force(spark):
     assert sum(row.score for row in held_out) > 0.8 * sum(row.base_score for row in held_out)
 
 
-def test_scores_are_the_same_with_more_shards_than_a_block_has_tokens(spark):
+def test_scores_are_the_same_with_tiny_shards_in_several_tiers(spark):
     rng = random.Random(1)
     docs = documents(spark, [(n, prose(rng, 60)) for n in range(40)])
     usual, scattered = (
         sorted(score_texts(docs, F.col("doc_id") % 5 == 1, **sizes).collect())
-        for sizes in ({}, {"block_bytes": 500, "shard_tokens": 8})
+        for sizes in ({}, {"block_bytes": 500, "shard_tokens": 8, "fan_in": 8})
     )
     assert np.array(scattered) == pytest.approx(np.array(usual))
 
