@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.llm.arrays import Batches, Words, chain, in_slices, offsets
+from holdshort.llm.arrays import Batches, Words, chain, in_slices, offsets, run_bounds
 from holdshort.llm.documents import whole_text
 from holdshort.llm.staging import shuffle_partitions, stage, staged, total, transient_shuffles
 from holdshort.llm.tallies import REQUESTS, Tier, plan_tiers, replies_to, totals_in
@@ -146,6 +146,7 @@ class Block:
         self.training = ~np.repeat(stored["held_out"], self.lengths)
         self.words = _unpacked(stored["words"])
         self.tokens = _unpacked(stored["tokens"]).view(np.int64)
+        self._distinct = {1: (self.words, self.tokens)}
 
     def grams(self, length: int) -> np.ndarray:
         """The hash of the n-gram that ends at each token; start marks pad each text's first."""
@@ -156,15 +157,22 @@ class Block:
 
     def distinct(self, length: int) -> tuple[np.ndarray, np.ndarray]:
         """The distinct n-grams, sorted, and which of them ends at each token."""
-        if length == 1:
-            return self.words, self.tokens
-        return np.unique(self.grams(length), return_inverse=True)
+        if length not in self._distinct:
+            self._distinct[length] = np.unique(self.grams(length), return_inverse=True)
+        return self._distinct[length]
 
     def own_counts(self, length: int) -> np.ndarray:
-        """How often the n-gram that ends at each token occurs in that token's own text."""
-        text = np.repeat(self.starts.view(np.uint64), self.lengths)
-        _, index, counts = np.unique(chain(text, self.grams(length)), False, True, True)
-        return counts[index]
+        """How often the n-gram that ends at each token occurs in that token's own text.
+
+        Sorted by n-gram and then by place, the occurrences within one text form a run.
+        """
+        ordered = np.sort(self.distinct(length)[1] << 32 | np.arange(len(self.tokens)))
+        place = ordered & (2**32 - 1)
+        text_start = np.repeat(self.starts, self.lengths)[place]
+        sizes = np.diff(run_bounds(ordered - place + text_start))
+        counts = np.empty_like(place)
+        counts[place] = np.repeat(sizes, sizes)
+        return counts
 
     def estimates(
         self, counts: list[np.ndarray], n_tokens: np.ndarray | int, n_texts: int, n_types: int
@@ -236,7 +244,8 @@ def _histogram(bucket: np.ndarray, estimates: np.ndarray) -> pa.Table:
     cell = bucket
     for estimate in estimates[1:]:
         cell = cell * _GRADES + np.where(estimate > 0, (3 - np.frexp(estimate)[1]) // 2, 0)
-    cells, index = np.unique(cell, return_inverse=True)
+    encoded = pc.dictionary_encode(cell)
+    cells, index = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     sums = {"n": np.bincount(index).astype(np.float64)}
     for length, estimate in enumerate(estimates):
         sums[f"sum_{length}"] = np.bincount(index, estimate).astype(np.float64)
