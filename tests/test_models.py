@@ -5,9 +5,10 @@ from datetime import date, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from holdshort.models import boosting, classifier, tuning
+from holdshort.models import blocks, boosting, classifier, thresholds, tuning
 from holdshort.models.classifier import Classifier, Trainer
 from holdshort.models.encoding import CategoryEncoder, TrainingCalendar
 from holdshort.models.explanation import explain
@@ -166,3 +167,38 @@ def test_contributions_add_up_to_the_log_odds(sides):
     assert list(base_value + shares.sum(axis=1)) == pytest.approx(np.log(scores / (1 - scores)))
     assert not shares["blank"].any()
     assert np.corrcoef(shares["size"], column(sides[0], "size"))[0, 1] > 0.7
+
+
+def test_each_tree_is_grown_once_and_none_after_the_stop(trainer, monkeypatch):
+    grown, grow_tree = [], boosting.grow_tree
+    monkeypatch.setattr(boosting, "grow_tree", lambda *given: grown.append(1) or grow_tree(*given))
+    model = trainer.fit(Boosting(0.3, 1, patience=3), expected_best=1)
+    assert len(grown) == model.last_round > 4
+
+
+def test_binned_rows_give_the_model_that_mllib_fits(spark, monkeypatch):
+    size = "pmod(xxhash64(id), 1000) / 1000D"
+    rows = spark.range(15_000).selectExpr(
+        "id AS row_id",
+        "date '2000-01-01' AS day",
+        f"{size} AS size",
+        "id % 7 AS weekday",
+        f"int(pmod(xxhash64(id, 1), 100) < 40 * {size} + 5 * (id % 7)) AS target",
+    )
+    expected = []
+
+    def fit_both(training, validation, settings, cache):
+        learner = GBTClassifier(weightCol="weight", maxDepth=3, maxIter=5, seed=settings.seed)
+        learner.setMinInstancesPerNode(100).setMinWeightFractionPerNode(0.05)
+        expected.append(learner.fit(thresholds.in_fixed_order(training, 15_000, 1)))
+        return boosting.fit_trees(training, validation, settings, cache)
+
+    monkeypatch.setattr(classifier, "fit_trees", fit_both)
+    monkeypatch.setattr(blocks, "MIN_TASK_ROWS", 5_000)
+    monkeypatch.setattr(blocks, "CHECKPOINT_STEPS", 1)
+    with Trainer(FeatureSpec((), ("size", "weekday"), "target", "day", "row_id"), rows) as trainer:
+        model = trainer.fit(Boosting(tree_depth=3, round_limit=5), class_weights={0: 0.75, 1: 1.5})
+    plain = Classifier(model.encoder, model.features, expected[0])
+    ours, theirs = (column(one.score(rows, ["row_id"]), "score") for one in (model, plain))
+    assert ours == pytest.approx(theirs, abs=1e-12)
+    assert model.importances() == pytest.approx(plain.importances())
