@@ -2,6 +2,7 @@
 
 import random
 from datetime import date, timedelta
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from holdshort.models.encoding import CategoryEncoder, TrainingCalendar
 from holdshort.models.explanation import explain
 from holdshort.models.selection import Pass, eliminate_features
 from holdshort.models.spec import Boosting, FeatureSpec
+from holdshort.sources.folders import shared_folder
 from holdshort.sources.readers import small_table
 from tests.support import area_under_curve, column
 
@@ -202,3 +204,14 @@ def test_binned_rows_give_the_model_that_mllib_fits(spark, monkeypatch):
     ours, theirs = (column(one.score(rows, ["row_id"]), "score") for one in (model, plain))
     assert ours == pytest.approx(theirs, abs=1e-12)
     assert model.importances() == pytest.approx(plain.importances())
+
+
+def test_a_fit_stores_no_feature_vectors_and_leaves_no_checkpoints(spark, sides):
+    def stored():
+        folder = Path(shared_folder(spark).removeprefix("file:"))
+        return {*folder.glob("holdshort/examples-*"), *folder.glob("**/rdd-*")}
+
+    before = stored()
+    with Trainer(SPEC, sides[0]) as trainer:
+        trainer.fit(Boosting(tree_depth=1, round_limit=blocks.CHECKPOINT_STEPS + 2))
+        assert stored() <= before
