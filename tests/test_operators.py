@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from holdshort.operators import evaluation, lookups, profiling, quantiles, splits
+from holdshort.operators import evaluation, lookups, profiling, quantiles, splits, value_counts
 from holdshort.sources.readers import small_table
 from tests.support import column
 
@@ -109,3 +109,17 @@ def test_approximate_areas_enclose_the_exact_ones(spark):
         assert bounds.usable_rows == 200
         assert bounds.auc_low <= min(exact, bounds.auc_estimate)
         assert max(exact, bounds.auc_estimate) <= bounds.auc_high <= bounds.auc_low + 0.005
+
+
+def test_column_areas_are_exact_across_packed_ranges(spark, monkeypatch):
+    monkeypatch.setattr(value_counts, "ROW_VALUES", 7)
+    monkeypatch.setattr(value_counts, "RANGE_VALUES", 100)
+    pick = random.Random(3)
+    rows = [(pick.randint(0, 1), pick.random(), pick.randint(0, 30), True) for _ in range(900)]
+    columns = {"fine": "double", "coarse": "int", "fixed": "boolean"}
+    table = small_table(spark, rows, {"target": "int", **columns})
+    areas = dict(evaluation.column_metrics(table, columns).select("feature", "roc_auc").collect())
+    for place, name in enumerate(columns, 1):
+        assert areas[name] == pytest.approx(area_by_pairs([(row[0], row[place]) for row in rows]))
+    ranges = column(value_counts.counts_by_range(table, ["fine"]).count(), "count", "part")
+    assert len(ranges) > 5 and sum(ranges) < len(rows) / 2
