@@ -182,3 +182,10 @@ def test_rows_are_numbered_within_groups(spark, tiny_slices):
     for row in numbered.collect():
         group = sorted(row_id for row_id, _, key, *_ in rows if key == row.a)
         assert (row.position, row.group_rows) == (group.index(row.row_id) + 1, len(group))
+
+
+def test_slices_stay_bounded_when_only_some_rows_tie(spark, monkeypatch):
+    monkeypatch.setattr(slicing, "SLICE_ROWS", 250)
+    rows = spark.range(1_000).selectExpr("if(id < 400, null, id) AS day")
+    slices = Slicer.fit(Sample(rows, 1_000, 8), ["day"]).cut(rows).select(RANGE, SLICE).collect()
+    assert max(Counter(slices).values()) == 250
