@@ -1,16 +1,29 @@
 """Measure how far the features of some sets of rows have moved from those of a baseline set."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Sequence
+from decimal import ROUND_HALF_UP, Decimal
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdshort.operators.reshaping import stack_columns
 
-# A numeric drift is off by at most 1 / _QUANTILES + 2 / _SKETCH_ACCURACY, which is 0.0009.
-_QUANTILES, _SKETCH_ACCURACY = 2_000, 5_000
+# Task code travels with the job, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A sketch is thinned three times, and each time the share at or below any value falls by less than
+# 1 / SKETCH_POINTS. A numeric drift is therefore off by at most 0.00075.
+SKETCH_POINTS = 4_000
+_SKETCH = "name string, feature int, points binary, weights binary"
+_BATCHES_SKETCHED_TOGETHER = 25
+_TASKS_MERGED_TOGETHER = 128
 _DECIMALS = 8
 
 
@@ -50,28 +63,91 @@ def numeric_drift(
 ) -> dict[tuple[str, str], Drift]:
     """Per set and feature: its values outside the baseline's range, and Kolmogorov's distance.
 
-    The features have no gaps. Floats are rounded first, so that rounding noise is no drift. The
-    counts are exact; the distance comes from a quantile sketch, so no value is shuffled.
+    The features have no gaps. Floats are compared rounded, so that rounding noise is no drift. The
+    counts are exact; the distance comes from quantile sketches, so no row is shuffled.
     """
     floats = {name for name, dtype in df.dtypes if dtype in ("float", "double")}
-    values = [f"round(`{n}`, {_DECIMALS})" if n in floats else f"bigint(`{n}`)" for n in features]
+    values = [f"`{name}`" if name in floats else f"bigint(`{name}`)" for name in features]
     df = df.selectExpr(by, *values).toDF(by, *features)
 
-    ends = (F.array(F.min(name), F.max(name)) for name in features)
-    ranges = zip(features, df.where(F.col(by) == baseline).agg(*ends).collect()[0], strict=True)
-    outside = (F.count_if(~F.col(name).between(*known)).alias(name) for name, known in ranges)
-    novel = {row[by]: row for row in df.groupBy(by).agg(*outside).collect()}
-
-    shares = ", ".join(f"{step / _QUANTILES}D" for step in range(1, _QUANTILES + 1))
-    sketch = F.expr(f"percentile_approx(value, array({shares}), {_SKETCH_ACCURACY})")
-    sketches = stack_columns(df, features, "double", [by]).groupBy(by, "feature").agg(sketch)
-    quantiles = {(name, feature): points for name, feature, points in sketches.collect()}
+    # Decimal rounding is slow but keeps the order, so it can wait until few values are left.
+    def rounded(name: str, value: Column) -> Column:
+        return F.round(value, _DECIMALS) if name in floats else value
+
+    def count_outside(name: str, known: list) -> Column:
+        inside = F.col(name).between(*known[:2]) | rounded(name, F.col(name)).between(*known[2:])
+        return F.count_if(~inside).alias(name)
+
+    ends = {name: (F.min(name), F.max(name)) for name in features}
+    ends = (F.array(*both, *(rounded(name, end) for end in both)) for name, both in ends.items())
+    ranges = df.where(F.col(by) == baseline).agg(*ends).collect()[0]
+    outside = df.where(F.col(by) != baseline).groupBy(by).agg(*map(count_outside, features, ranges))
+    novel = {baseline: dict.fromkeys(features, 0)} | {row[by]: row for row in outside.collect()}
+
+    nearby = (F.spark_partition_id() / _TASKS_MERGED_TOGETHER).cast("int")
+    merged = (
+        df.mapInArrow(_sketch, _SKETCH)
+        .withColumn("nearby", nearby)
+        .groupBy("name", "feature", "nearby")
+        .applyInArrow(_merge, _SKETCH)
+        .groupBy("name", "feature")
+        .applyInArrow(_merge, _SKETCH)
+    )
+    sketches = {
+        (name, features[number]): (_round(np.frombuffer(points)), np.frombuffer(weights))
+        for name, number, points, weights in merged.collect()
+    }
 
-    def distance(ours: list[float], theirs: list[float]) -> float:
-        below = [np.searchsorted(points, ours + theirs, "right") for points in (ours, theirs)]
-        return float(np.abs(below[0] - below[1]).max() / _QUANTILES)
+    def distance(*both: tuple[np.ndarray, np.ndarray]) -> float:
+        steps = np.concatenate([points for points, _ in both])
+        ours, theirs = (
+            np.append(0, weights.cumsum())[np.searchsorted(points, steps, "right")] / weights.sum()
+            for points, weights in both
+        )
+        return float(np.abs(ours - theirs).max())
 
     return {
-        (name, feature): Drift(novel[name][feature], distance(points, quantiles[baseline, feature]))
-        for (name, feature), points in quantiles.items()
+        (name, feature): Drift(novel[name][feature], distance(sketch, sketches[baseline, feature]))
+        for (name, feature), sketch in sketches.items()
     }
+
+
+def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketch each feature for each set, which the first column names."""
+    while some := list(islice(batches, _BATCHES_SKETCHED_TOGETHER)):
+        names, *columns = pa.Table.from_batches(some).columns
+        for name in pc.unique(names).to_pylist():
+            members = pc.equal(names, name)
+            for number, column in enumerate(columns):
+                counted = np.unique(column.filter(members).to_numpy(), return_counts=True)
+                yield from _thin(name, number, *counted).to_batches()
+
+
+def _merge(sketches: pa.Table) -> pa.Table:
+    points, weights = (
+        np.frombuffer(b"".join(sketches[field].to_pylist())) for field in ("points", "weights")
+    )
+    points, place = np.unique(points, return_inverse=True)
+    name, number = (sketches[field][0].as_py() for field in ("name", "feature"))
+    return _thin(name, number, points, np.bincount(place, weights))
+
+
+def _thin(name: str, number: int, points: np.ndarray, weights: np.ndarray) -> pa.Table:
+    """Keep at most `SKETCH_POINTS` ascending points, each with the weight since the one before."""
+    if len(points) > SKETCH_POINTS:
+        through = weights.cumsum()
+        kept = np.unique(through.searchsorted(np.linspace(0, through[-1], SKETCH_POINTS + 1)[1:]))
+        points, weights = points[kept], np.diff(through[kept], prepend=0)
+    packed = [[numbers.astype(float).tobytes()] for numbers in (points, weights)]
+    return pa.table([[name], np.int32([number]), *packed], ["name", "feature", "points", "weights"])
+
+
+def _round(points: np.ndarray) -> np.ndarray:
+    """Round as Spark does: the shortest decimal that stands for each number, halves away from 0."""
+    step = Decimal(10) ** -_DECIMALS
+    return np.array(
+        [
+            float(Decimal(repr(x)).quantize(step, ROUND_HALF_UP)) if abs(x) < 2**53 else x
+            for x in points.tolist()
+        ]
+    )

@@ -14,6 +14,7 @@ from holdshort.plans.datasets.split import DateSplit
 from holdshort.plans.features import catalog
 from holdshort.plans.features.schedule import schedule_features
 from holdshort.plans.features.table import feature_table
+from holdshort.session import short_methods
 from holdshort.sources.folders import materialize, scratch_scope
 from holdshort.sources.outputs import output_folder
 from holdshort.sources.readers import read_table, small_table
@@ -149,13 +150,14 @@ def feature_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     flown = _filled(flights, ["continuous_date", *features])
     planned = schedule_features(flights, read_table(spark, data_dir, "scheduled_flights"))
     rows = flown.select(DateSplit(flights).name(), *features)
-    rows = materialize(rows.union(planned.select(F.lit("scheduled"), *features)), "features")
-
-    sizes, found = dict(rows.groupBy("split_name").count().collect()), {}
-    if TRAIN in sizes:
-        numeric = [name for name in features if name not in catalog.CATEGORICAL]
-        found |= drift.categorical_drift(rows, catalog.CATEGORICAL, "split_name", TRAIN, sizes)
-        found |= drift.numeric_drift(rows, numeric, "split_name", TRAIN)
+    with short_methods(spark):
+        rows = materialize(rows.union(planned.select(F.lit("scheduled"), *features)), "features")
+
+        sizes, found = dict(rows.groupBy("split_name").count().collect()), {}
+        if TRAIN in sizes:
+            numeric = [name for name in features if name not in catalog.CATEGORICAL]
+            found |= drift.categorical_drift(rows, catalog.CATEGORICAL, "split_name", TRAIN, sizes)
+            found |= drift.numeric_drift(rows, numeric, "split_name", TRAIN)
     return small_table(
         spark,
         [

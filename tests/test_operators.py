@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from holdshort.operators import evaluation, lookups, profiling, quantiles, splits, value_counts
+from holdshort.operators.drift import numeric_drift
 from holdshort.sources.readers import small_table
 from tests.support import column
 
@@ -123,3 +124,16 @@ def test_column_areas_are_exact_across_packed_ranges(spark, monkeypatch):
         assert areas[name] == pytest.approx(area_by_pairs([(row[0], row[place]) for row in rows]))
     ranges = column(value_counts.counts_by_range(table, ["fine"]).count(), "count", "part")
     assert len(ranges) > 5 and sum(ranges) < len(rows) / 2
+
+
+def test_numeric_drift_is_exact_for_few_values_and_close_for_many(spark):
+    rows = spark.range(90_000).selectExpr(
+        "if(id < 60000, 'old', 'new') AS side",
+        "int(id >= 60000 AND id % 3 = 0) AS few",
+        "if(id < 60000, id, id - 45000) / 7D AS many",
+        "if(id < 60000, 0.3D, 0.1D + 0.2D) AS blurred",
+    )
+    found = numeric_drift(rows, ["few", "many", "blurred"], "side", "old")
+    assert found["new", "few"] == pytest.approx((10_000, 1 / 3), abs=1e-12)
+    assert found["new", "many"] == pytest.approx((0, 0.25), abs=0.00075)
+    assert found["new", "blurred"] == (0, 0.0)
