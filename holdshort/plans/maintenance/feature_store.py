@@ -42,7 +42,7 @@ def build_rows(raw: DataFrame, features: Sequence[str]) -> DataFrame:
     """The first rows of a table: all records, with the features of the usable ones."""
     flights = Flights(raw)
     usable = context.add_context(flights.usable.drop("distance"), features, sample=flights.sample)
-    others = typed_records(raw).where(~F.col("usable"))
+    others = typed_records(raw).where(~F.col("usable")).hint("rebalance", "flight_date")
     return usable.withColumn("usable", F.lit(True)).unionByName(others, allowMissingColumns=True)
 
 

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from holdshort.operators.lookups import rows_sharing_key
+from holdshort.operators.lookups import rows_sharing_key, with_ids, without_ids
 from holdshort.operators.slicing import Sample
 from holdshort.plans.cleaning.rules import ROUTE
 from holdshort.plans.features import context
@@ -35,12 +35,14 @@ class RouteHistory:
     def table(self) -> KeyedTable:
         change = {name: CHANGE_FIELDS[name] for name in CHANGE_ORDER}
         columns = {**RECORD_COLUMNS, **change, **feature_store.feature_columns(FEATURES)}
-        return KeyedTable(self.folder / "routes", columns, ["row_id"])
+        # With few buckets, every task can write a file of fair size to each of them.
+        return KeyedTable(self.folder / "routes", columns, ["row_id"], buckets=8)
 
     def build(self, raw: DataFrame) -> None:
         """Store the features of a raw flight table, unless the table exists already."""
         if not self.table.exists():
-            self.table.upsert(corrections.as_uncorrected(feature_store.build_rows(raw, FEATURES)))
+            rows = corrections.as_uncorrected(feature_store.build_rows(raw, FEATURES))
+            self.table.upsert(rows, clustered=True)
 
     @scratch_scope()
     def refresh(self, log: DataFrame) -> None:
@@ -57,16 +59,17 @@ class RouteHistory:
         if new.isEmpty():
             return
 
-        old = nearby.join(new, "row_id", "left_semi")
+        old = with_ids(nearby, new, ["row_id"])
         touched = old.unionByName(new, allowMissingColumns=True).where("usable")
         on_touched_routes = rows_sharing_key(stored.where("usable"), touched, ROUTE, "row_id")
-        neighbours = on_touched_routes.join(new, "row_id", "left_anti")
+        neighbours = without_ids(on_touched_routes, new, ["row_id"])
 
         arrivals = new.where("usable")
         rows = neighbours.unionByName(arrivals, allowMissingColumns=True)
         sample = Sample.draw(on_touched_routes.unionByName(arrivals, allowMissingColumns=True))
         revised = feature_store.revised_rows(rows, FEATURES, sample)
-        self.table.upsert(revised.unionByName(new.where("NOT usable"), allowMissingColumns=True))
+        revised = revised.unionByName(new.where("NOT usable"), allowMissingColumns=True)
+        self.table.upsert(revised, clustered=True)
 
     def read(self) -> DataFrame:
         """The features of every usable flight."""

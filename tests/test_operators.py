@@ -137,3 +137,13 @@ def test_numeric_drift_is_exact_for_few_values_and_close_for_many(spark):
     assert found["new", "few"] == pytest.approx((10_000, 1 / 3), abs=1e-12)
     assert found["new", "many"] == pytest.approx((0, 0.25), abs=0.00075)
     assert found["new", "blurred"] == (0, 0.0)
+
+
+@pytest.mark.parametrize("words", [1, 1024])
+def test_sifted_joins_are_exact_however_full_the_filter_is(spark, monkeypatch, words):
+    monkeypatch.setattr(lookups, "FILTER_WORDS", words)
+    rows = spark.range(400).selectExpr("id AS row_id", "nullif(id % 200, 3) AS key")
+    few = spark.range(0, 300, 3).selectExpr("int(nullif(id, 6)) AS key")
+    for sifted, kind in [(lookups.with_ids, "left_semi"), (lookups.without_ids, "left_anti")]:
+        expected = column(rows.join(few, "key", kind), "row_id")
+        assert column(sifted(rows, few, ["key"]), "row_id") == expected

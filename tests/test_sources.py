@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from holdshort.sources import keyed_table
 from holdshort.sources.folders import materialize, scratch_scope, shared_folder
 from holdshort.sources.keyed_table import AppendedTable, Batch, ForeignStream, KeyedTable
 from holdshort.sources.outputs import OutputFolder
@@ -104,3 +105,11 @@ def test_scratch_tables_are_shared_and_end_with_their_scope(spark):
         assert file.exists() and file.is_relative_to(shared_folder(spark).removeprefix("file:"))
     assert not file.parent.exists()
     assert outer.count() == 3
+
+
+def test_the_rest_of_a_mostly_replaced_layer_is_kept(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "MANY_CHANGES", 0)
+    table = KeyedTable(OutputFolder(spark, str(tmp_path)), PAIRS, ["key"], buckets=2)
+    table.upsert(small_table(spark, [(n, "old") for n in range(50)], PAIRS), clustered=True)
+    table.upsert(small_table(spark, [(n, "new") for n in range(5, 60)], PAIRS), clustered=True)
+    assert column(table.read(), "value", "key") == ["old"] * 5 + ["new"] * 55
