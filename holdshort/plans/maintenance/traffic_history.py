@@ -39,7 +39,8 @@ class TrafficHistory:
     def build(self, raw: DataFrame) -> None:
         """Store the features of a raw flight table, unless the table exists already."""
         if not self.table.exists():
-            self.table.upsert(feature_store.build_rows(raw, FEATURES))
+            # These features share no key, so they are worked out in slices of the time order.
+            self.table.upsert(feature_store.build_rows(raw, FEATURES), clustered=True)
 
     @scratch_scope()
     def append(self, reports: DataFrame) -> None:
@@ -54,7 +55,8 @@ class TrafficHistory:
         first_day = new.where("usable").agg(F.min("flight_date")).collect()[0][0]
 
         changes = stored.limit(0) if first_day is None else _replay(stored, new, first_day)
-        self.table.upsert(changes.unionByName(new.where("NOT usable"), allowMissingColumns=True))
+        others = new.where("NOT usable").hint("rebalance", "flight_date")
+        self.table.upsert(changes.unionByName(others, allowMissingColumns=True), clustered=True)
 
     def read(self) -> DataFrame:
         """The features of every usable flight."""

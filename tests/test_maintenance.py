@@ -5,7 +5,7 @@ import pytest
 from holdshort.plans.maintenance import queries
 from holdshort.plans.maintenance.route_history import RouteHistory
 from holdshort.plans.maintenance.traffic_history import TrafficHistory
-from holdshort.sources.outputs import OutputFolder
+from holdshort.sources.outputs import OutputFolder, Version
 from tests.support import (
     assert_same_rows,
     column,
@@ -57,3 +57,20 @@ def test_a_moved_flight_rewrites_what_follows_it_on_both_routes(spark, tmp_path)
     routes = queries.refresh_route_features(spark, data, output.path)
     assert column(routes, "route_popularity") == [0, 0, 1, 1, 0]
     assert column(RouteHistory(output).table.folder.latest().read("rows"), "row_id") == [2, 3, 4]
+
+
+@pytest.mark.parametrize("job", [queries.append_feed_to_history, queries.refresh_route_features])
+def test_features_are_written_without_another_shuffle(spark, tmp_path, monkeypatch, capsys, job):
+    write_rows(tmp_path, "flights", [flight(1, 1), flight(2, 3)])
+    write_rows(tmp_path, "flight_feed", [flight(3, 2)])
+    data = write_rows(tmp_path, "flight_corrections", [flight(3, 2, change_id=1)])
+    write = Version.write
+
+    def explain_and_write(version, name, rows, *more):
+        rows.explain()
+        return write(version, name, rows, *more)
+
+    monkeypatch.setattr(Version, "write", explain_and_write)
+    job(spark, data)
+    plans = capsys.readouterr().out
+    assert plans.count("== Physical Plan ==") == 2 and "hashpartitioning(part#" not in plans
