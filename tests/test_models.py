@@ -209,7 +209,8 @@ def test_binned_rows_give_the_model_that_mllib_fits(spark, monkeypatch):
 def test_a_fit_stores_no_feature_vectors_and_leaves_no_checkpoints(spark, sides):
     def stored():
         folder = Path(shared_folder(spark).removeprefix("file:"))
-        return {*folder.glob("holdshort/examples-*"), *folder.glob("**/rdd-*")}
+        own = Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+        return {*folder.glob("holdshort/examples-*"), *own.glob("rdd-*")}
 
     before = stored()
     with Trainer(SPEC, sides[0]) as trainer:
