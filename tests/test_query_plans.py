@@ -18,6 +18,16 @@ def executed_plan(df: DataFrame, capsys) -> str:
     return capsys.readouterr().out.split("== Initial Plan ==")[0]
 
 
+def longest_method(df: DataFrame, capsys) -> int:
+    df.collect()
+    df.explain("codegen")
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)))
+
+
+def test_the_jvm_can_compile_the_code_for_all_features(spark, odd_data, capsys):
+    assert longest_method(features.flight_features(spark, odd_data), capsys) <= 8000
+
+
 @pytest.mark.parametrize("job", [features.flight_features, features.route_delay_history])
 def test_flights_are_read_and_shuffled_once_however_they_are_sliced(
     spark, odd_data, tiny_slices, capsys, job
