@@ -216,3 +216,26 @@ def test_a_fit_stores_no_feature_vectors_and_leaves_no_checkpoints(spark, sides)
     with Trainer(SPEC, sides[0]) as trainer:
         trainer.fit(Boosting(tree_depth=1, round_limit=blocks.CHECKPOINT_STEPS + 2))
         assert stored() <= before
+
+
+def test_binning_builds_no_vectors(sides, trainer, monkeypatch):
+    def fit_without_vectors(training, validation, *arguments):
+        bare = (side.drop("features") for side in (training, validation))
+        return boosting.fit_trees(*bare, *arguments)
+
+    expected = trainer.fit(SMALL).validation_losses
+    monkeypatch.setattr(classifier, "fit_trees", fit_without_vectors)
+    with Trainer(SPEC, *sides) as fresh:
+        assert fresh.fit(SMALL).validation_losses == pytest.approx(expected, abs=1e-12)
+
+
+def test_the_sample_is_drawn_without_looking_up_categories(sides, monkeypatch, capsys):
+    in_fixed_order = thresholds.in_fixed_order
+    monkeypatch.setattr(thresholds, "SAMPLE_ROWS", 300)
+    monkeypatch.setattr(
+        thresholds, "in_fixed_order", lambda ids, *rest: ids.explain() or in_fixed_order(ids, *rest)
+    )
+    with Trainer(SPEC, sides[0]) as trainer:
+        trainer.fit(SMALL)
+    plan = capsys.readouterr().out
+    assert "row_id" in plan and "Join" not in plan

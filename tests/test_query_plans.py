@@ -10,6 +10,7 @@ from holdshort.plans.evaluation import queries as evaluation
 from holdshort.plans.events.queries import event_peer_features
 from holdshort.plans.features import queries as features
 from holdshort.plans.features.route_state import latest_flights
+from holdshort.plans.training.sets import FlightSets
 
 
 def executed_plan(df: DataFrame, capsys) -> str:
@@ -28,6 +29,12 @@ def test_the_jvm_can_compile_the_code_for_all_features(spark, odd_data, capsys):
     assert longest_method(features.flight_features(spark, odd_data), capsys) <= 8000
 
 
+def test_the_jvm_can_compile_the_code_that_encodes_stored_features(spark, odd_data, capsys):
+    sets = FlightSets.build(Flights.read(spark, odd_data))
+    with sets.trainer() as trainer:
+        assert longest_method(trainer.encoder.encode(sets.training, ["row_id"]), capsys) <= 8000
+
+
 @pytest.mark.parametrize("job", [features.flight_features, features.route_delay_history])
 def test_flights_are_read_and_shuffled_once_however_they_are_sliced(
     spark, odd_data, tiny_slices, capsys, job
