@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
-from holdshort.models import blocks, boosting, classifier, thresholds, tuning
+from holdshort.models import blocks, boosting, classifier, explanation, thresholds, tuning
 from holdshort.models.classifier import Classifier, Trainer
 from holdshort.models.encoding import CategoryEncoder, TrainingCalendar
 from holdshort.models.explanation import explain
@@ -239,3 +239,12 @@ def test_the_sample_is_drawn_without_looking_up_categories(sides, monkeypatch, c
         trainer.fit(SMALL)
     plan = capsys.readouterr().out
     assert "row_id" in plan and "Join" not in plan
+
+
+def test_each_step_of_a_path_is_credited_to_the_feature_that_it_tests():
+    nodes = [(1, 5.0, 1, 2, 1.0), (-1, np.nan, -1, -1, -2.0), (0, 0.5, 3, 4, 3.0)]
+    nodes += [(-1, np.nan, -1, -1, 2.5), (-1, np.nan, -1, -1, 7.0)]
+    tree, lone_leaf = (tuple(map(np.array, zip(*own, strict=True))) for own in (nodes, nodes[4:]))
+    inputs = np.array([[9.0, 5.0, 1.0], [0.5, 6.0, 1.0], [0.6, 6.0, 1.0]])
+    credits = explanation._credits([tree, lone_leaf, tree], inputs)
+    assert credits.tolist() == [[0, -6, 0], [-1, 4, 0], [8, 4, 0]]
