@@ -15,6 +15,7 @@ from holdshort.models.encoding import CategoryEncoder, TrainingCalendar
 from holdshort.models.explanation import explain
 from holdshort.models.selection import Pass, eliminate_features
 from holdshort.models.spec import Boosting, FeatureSpec
+from holdshort.operators.splits import reusable_folds, stratified_folds
 from holdshort.sources.folders import shared_folder
 from holdshort.sources.readers import small_table
 from tests.support import area_under_curve, column
@@ -248,3 +249,19 @@ def test_each_step_of_a_path_is_credited_to_the_feature_that_it_tests():
     inputs = np.array([[9.0, 5.0, 1.0], [0.5, 6.0, 1.0], [0.6, 6.0, 1.0]])
     credits = explanation._credits([tree, lone_leaf, tree], inputs)
     assert credits.tolist() == [[0, -6, 0], [-1, 4, 0], [8, 4, 0]]
+
+
+def test_folds_follow_from_their_borders_without_a_copy_of_the_table(table):
+    timed = table.withColumn("at", F.expr("to_timestamp_ntz(timestamp_micros(-row_id))"))
+    order = ["colour", "day", "at"]
+    folded = reusable_folds(timed, "target", order, 5)
+    assert column(folded, "fold") == column(stratified_folds(timed, "target", order, 5), "fold")
+    assert not folded.inputFiles()
+
+
+def test_rows_that_tie_at_a_border_are_still_divided_evenly(table):
+    def sizes(folded):
+        return sorted(folded.groupBy("target", "fold").count().collect())
+
+    expected = sizes(stratified_folds(table, "target", ["blank"]))
+    assert sizes(reusable_folds(table, "target", ["blank"])) == expected and len(expected) == 4
