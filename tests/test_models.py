@@ -265,3 +265,15 @@ def test_rows_that_tie_at_a_border_are_still_divided_evenly(table):
 
     expected = sizes(stratified_folds(table, "target", ["blank"]))
     assert sizes(reusable_folds(table, "target", ["blank"])) == expected and len(expected) == 4
+
+
+def test_a_fit_on_fewer_features_reuses_the_bins_and_gives_the_same_model(sides, monkeypatch):
+    some = ["size", "blank", "colour"]
+    with Trainer(SPEC, *sides) as fresh:
+        expected = fresh.fit(SMALL, some)
+    with Trainer(SPEC, *sides) as trainer:
+        trainer.fit(SMALL)
+        monkeypatch.setattr(blocks, "split_thresholds", lambda *_: pytest.fail("Binned again"))
+        model = trainer.fit(SMALL, some)
+    assert model.validation_losses == pytest.approx(expected.validation_losses, abs=1e-12)
+    assert model.importances() == pytest.approx(expected.importances())
