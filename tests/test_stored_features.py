@@ -7,10 +7,12 @@ import pytest
 
 from holdshort.operators.profiling import fill_numeric
 from holdshort.plans.cleaning.flights import Flights
+from holdshort.plans.datasets.queries import training_and_validation_sets
 from holdshort.plans.features.sizes import SizeBasis
 from holdshort.plans.features.table import feature_table
 from holdshort.plans.training.sets import FlightSets
 from holdshort.sources.folders import materialize, scratch_scope
+from holdshort.sources.outputs import Version
 
 
 def stored_bytes(df) -> int:
@@ -33,3 +35,15 @@ def test_stored_features_take_less_room_than_the_plain_table(spark, medium_data)
     with scratch_scope():
         features = FlightSets.build(Flights.read(spark, medium_data)).features
         assert stored_bytes(features) < 0.6 * stored_bytes(materialize(features, "plain"))
+
+
+def test_both_sets_are_written_at_once_and_the_session_is_restored(spark, odd_data, monkeypatch):
+    setting, write, writers = "spark.sql.maxConcurrentOutputFileWriters", Version.write, {}
+
+    def recording_write(version, name, *arguments, **options):
+        writers[name] = int(spark.conf.get(setting))
+        return write(version, name, *arguments, **options)
+
+    monkeypatch.setattr(Version, "write", recording_write)
+    training_and_validation_sets(spark, odd_data)
+    assert writers["sets"] > 2 and spark.conf.get(setting, None) is None
