@@ -13,6 +13,7 @@ from holdshort.plans.features.table import feature_table
 from holdshort.plans.training.sets import FlightSets
 from holdshort.sources.folders import materialize, scratch_scope
 from holdshort.sources.outputs import Version
+from holdshort.streaming.scoring import own_features, stored_own_features
 
 
 def stored_bytes(df) -> int:
@@ -47,3 +48,11 @@ def test_both_sets_are_written_at_once_and_the_session_is_restored(spark, odd_da
     monkeypatch.setattr(Version, "write", recording_write)
     training_and_validation_sets(spark, odd_data)
     assert writers["sets"] > 2 and spark.conf.get(setting, None) is None
+
+
+def test_retraining_stores_only_the_clean_flights(spark, odd_data):
+    clean = Flights.read(spark, odd_data).clean()
+    with scratch_scope():
+        features = stored_own_features(clean)
+        assert spark.read.parquet(*features.inputFiles()).columns == clean.columns
+        assert sorted(features.collect()) == sorted(own_features(clean).collect())
